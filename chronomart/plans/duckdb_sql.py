@@ -2,10 +2,11 @@
 
 They serve as test oracles: each reads the raw tables registered as views
 under their own names and computes the result by a different method from the
-Spark jobs.  Histories are derived by ranking the feed at every snapshot run
-and keeping the runs whose winner is newer than the previous run's winner;
-BRL conversion uses ``ASOF JOIN`` and integer arithmetic in cents and
-millionths, so DuckDB's floating-point decimal division never enters.
+Spark jobs.  A history is derived by ranking, for every run in which a key
+receives new candidates, all of the key's candidates visible at that run, and
+keeping the runs whose winner is newer than the previous run's winner.  BRL
+conversion uses ``ASOF JOIN`` and integer arithmetic in cents and millionths,
+so DuckDB's floating-point decimal division never enters.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from chronomart.plans.warehouse import STANDARD_SCHEDULE
 
 
-def _cycle_case(column: str) -> str:
+def _schedule_cycle(column: str) -> str:
+    """Index of the first standard-schedule run after an arrival; NULL after the last run."""
     whens = " ".join(
         f"WHEN {column} < TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00' THEN {i}"
         for i, t in enumerate(STANDARD_SCHEDULE.runs, start=1)
@@ -21,59 +23,71 @@ def _cycle_case(column: str) -> str:
     return f"CASE {whens} END"
 
 
-_N_RUNS = len(STANDARD_SCHEDULE.runs)
+def _daily_cycle(column: str) -> str:
+    """Daily cycles: the UTC day of arrival, as a day number (masters are cycle 0)."""
+    return f"CAST(date_diff('day', DATE '1970-01-01', CAST(timezone('UTC', {column}) AS DATE)) AS INTEGER)"
 
-_CUSTOMER_CANDIDATES = f"""
+
+def _customer_candidates(cycle: str, br_customers: str = "br_customers") -> str:
+    return f"""
 cust_cand AS (
     SELECT 'br' AS source_system, customer_id AS source_customer_id, 'br:' || customer_id AS customer_nk,
            customer_unique_id, customer_zip_code_prefix, customer_city, customer_state,
            coalesce(customer_city, '') || ', ' || coalesce(customer_state, '') || ', BRA' AS address_summary,
            loyalty_tier, marketing_segment AS segment_label, timezone('UTC', updated_at) AS updated_at,
-           CAST(NULL AS VARCHAR) AS event_id, 2 AS prio, 0 AS cyc
-    FROM br_customers
+           CAST(NULL AS VARCHAR) AS event_id, CAST(NULL AS TIMESTAMPTZ) AS loaded_at, 2 AS prio, 0 AS cyc
+    FROM {br_customers}
     UNION ALL
     SELECT 'us', customer_id, 'us:' || customer_id, NULL, NULL, NULL, state,
            coalesce(customer_name, '') || ' — ' || coalesce(region, '') || ', USA',
-           loyalty_tier, segment, timezone('UTC', updated_at), NULL, 1, 0
+           loyalty_tier, segment, timezone('UTC', updated_at), NULL, NULL, 1, 0
     FROM us_customers
     UNION ALL
     SELECT 'changes', coalesce(source_customer_id, split_part(customer_nk, ':', 2)), customer_nk,
            customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, address_summary,
-           loyalty_tier, segment_label, updated_at, event_id, 3, {_cycle_case('loaded_at')}
+           loyalty_tier, segment_label, updated_at, event_id, loaded_at, 3, {cycle.format(col='loaded_at')}
     FROM customer_changes
-    WHERE {_cycle_case('loaded_at')} IS NOT NULL
+    WHERE {cycle.format(col='loaded_at')} IS NOT NULL
 )"""
 
-_PRODUCT_CANDIDATES = f"""
+
+def _product_candidates(cycle: str) -> str:
+    return f"""
 prod_cand AS (
     SELECT 'br' AS source_system, product_id AS source_product_id, 'br:' || product_id AS product_nk,
            product_category_name AS category_name, product_name_length, list_price_brl AS list_price_local,
            'BRL' AS local_currency, timezone('UTC', updated_at) AS updated_at,
-           CAST(NULL AS VARCHAR) AS event_id, 2 AS prio, 0 AS cyc
+           CAST(NULL AS VARCHAR) AS event_id, CAST(NULL AS TIMESTAMPTZ) AS loaded_at, 2 AS prio, 0 AS cyc
     FROM br_products
     UNION ALL
     SELECT 'us', product_id, 'us:' || product_id, category, CAST(NULL AS INTEGER), list_price_usd, 'USD',
-           timezone('UTC', updated_at), NULL, 1, 0
+           timezone('UTC', updated_at), NULL, NULL, 1, 0
     FROM us_products
     UNION ALL
     SELECT 'changes', coalesce(source_product_id, split_part(product_nk, ':', 2)), product_nk,
-           category_name, product_name_length, list_price_local, local_currency, updated_at, event_id, 3,
-           {_cycle_case('loaded_at')}
+           category_name, product_name_length, list_price_local, local_currency, updated_at, event_id, loaded_at, 3,
+           {cycle.format(col='loaded_at')}
     FROM product_changes
-    WHERE {_cycle_case('loaded_at')} IS NOT NULL
+    WHERE {cycle.format(col='loaded_at')} IS NOT NULL
 )"""
 
 
+SCHEDULE = _schedule_cycle("{col}")
+DAILY = _daily_cycle("{col}")
+
+
 def _history(prefix: str, cand: str, key: str, cols: str) -> str:
-    """Per run, rank every visible candidate; a run opens a version when its winner is newer."""
+    """Rank a key's visible candidates at every run that brings it something new;
+    a run opens a version when its winner is newer than the previous run's."""
     return f"""
+{prefix}_runs AS (SELECT DISTINCT {key}, cyc AS run FROM {cand}),
 {prefix}_vis AS (
-    SELECT c.*, r.run FROM {cand} c JOIN (SELECT range AS run FROM range(0, {_N_RUNS + 1})) r ON c.cyc <= r.run
+    SELECT c.*, r.run FROM {cand} c JOIN {prefix}_runs r ON c.{key} = r.{key} AND c.cyc <= r.run
 ),
 {prefix}_win AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY {key}, run
-                                     ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST) AS rn
+                                     ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
         FROM {prefix}_vis
     ) WHERE rn = 1
 ),
@@ -90,16 +104,18 @@ def _history(prefix: str, cand: str, key: str, cols: str) -> str:
 )"""
 
 
-_CUSTOMER_COLS = (
+CUSTOMER_COLS = (
     "source_system, source_customer_id, customer_nk, customer_unique_id, customer_zip_code_prefix, "
     "customer_city, customer_state, address_summary, loyalty_tier, segment_label, updated_at"
 )
-_PRODUCT_COLS = (
+PRODUCT_COLS = (
     "source_system, source_product_id, product_nk, category_name, product_name_length, "
     "list_price_local, local_currency, updated_at"
 )
 
-_LINES = """
+
+def _lines(br_order_items: str = "br_order_items", us_orders: str = "us_orders") -> str:
+    return f"""
 br_lines AS (
     SELECT 'br:' || i.order_id || ':' || CAST(i.order_item_id AS VARCHAR) AS order_line_nk,
            'br' AS source_system, o.order_purchase_timestamp AS ordered_at,
@@ -107,7 +123,7 @@ br_lines AS (
            'br:' || o.customer_id AS customer_nk, 'br:' || i.product_id AS product_nk,
            'br_seller:' || i.seller_id AS store_nk, i.price + i.freight_value AS amount,
            CAST(1 AS BIGINT) AS quantity
-    FROM br_order_items i JOIN br_orders o ON i.order_id = o.order_id
+    FROM {br_order_items} i JOIN br_orders o ON i.order_id = o.order_id
 ),
 br_rated AS (
     SELECT l.*, r.rate_date, r.brl_per_usd
@@ -129,7 +145,25 @@ order_lines AS (
     SELECT 'us:' || order_id, 'us', CAST(order_date AS TIMESTAMPTZ), CAST(order_date AS TIMESTAMP),
            'us:' || customer_id, 'us:' || product_id, NULL,
            CAST(sales_usd * (1 - discount) AS DECIMAL(18, 6)), CAST(quantity AS BIGINT)
-    FROM us_orders
+    FROM {us_orders}
+)"""
+
+
+_CUSTOMER_PIT = """
+cust_pit AS (
+    SELECT l.order_line_nk, c.scd_id AS customer_sk, c.segment_label AS customer_segment_at_sale,
+           c.loyalty_tier AS customer_loyalty_tier_at_sale
+    FROM order_lines l JOIN cust_hist c ON l.customer_nk = c.customer_nk AND c.valid_from <= l.t
+                                     AND (c.valid_to IS NULL OR l.t < c.valid_to)
+)"""
+
+_PRODUCT_PIT = """
+prod_pit AS (
+    SELECT l.order_line_nk, p.scd_id AS product_sk, p.category_name AS product_category_at_sale,
+           p.list_price_local AS catalog_list_price_local_at_sale,
+           p.local_currency AS catalog_price_currency_at_sale
+    FROM order_lines l JOIN prod_hist p ON l.product_nk = p.product_nk AND p.valid_from <= l.t
+                                     AND (p.valid_to IS NULL OR l.t < p.valid_to)
 )"""
 
 _FACT = """
@@ -148,50 +182,251 @@ fact AS (
                      AND (p.valid_to IS NULL OR l.t < p.valid_to)
 )"""
 
-_WITH_ALL = (
-    "WITH "
-    + _CUSTOMER_CANDIDATES.strip()
-    + ",\n"
-    + _history("cust", "cust_cand", "customer_nk", _CUSTOMER_COLS).strip()
-    + ",\n"
-    + _PRODUCT_CANDIDATES.strip()
-    + ",\n"
-    + _history("prod", "prod_cand", "product_nk", _PRODUCT_COLS).strip()
-    + ",\n"
-    + _LINES.strip()
-    + ",\n"
-    + _FACT.strip()
-)
+_ROLLUP_SELECT = """
+SELECT customer_segment_at_sale, customer_loyalty_tier_at_sale,
+       CAST(date_trunc('month', CAST(t AS DATE)) AS DATE) AS order_month,
+       CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(quantity) AS BIGINT) AS units_sold
+FROM fact
+GROUP BY ALL"""
 
-ORDER_LINES_SQL = "WITH " + _LINES.strip() + """
+_FACT_SELECT = """
+SELECT sales_fact_sk, order_line_nk, source_system, ordered_at, order_date_id, customer_sk, product_sk,
+       store_nk, revenue_usd, quantity, customer_segment_at_sale, customer_loyalty_tier_at_sale,
+       product_category_at_sale, catalog_list_price_local_at_sale, catalog_price_currency_at_sale
+FROM fact"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",\n".join(p.strip() for p in parts)
+
+
+def _warehouse(cycle: str, **lines_args: str) -> str:
+    return _with(
+        _customer_candidates(cycle),
+        _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS),
+        _product_candidates(cycle),
+        _history("prod", "prod_cand", "product_nk", PRODUCT_COLS),
+        _lines(**lines_args),
+        _FACT,
+    )
+
+
+# --- order lines -----------------------------------------------------------------
+
+ORDER_LINES_SQL = _with(_lines()) + """
 SELECT order_line_nk, source_system, ordered_at, customer_nk, product_nk, store_nk, revenue_usd, quantity
 FROM order_lines"""
 
-ASOF_FX_RATE_SQL = "WITH " + _LINES.strip() + """
+HEADER_LINE_JOIN_SQL = _with(_lines()) + """
+SELECT order_line_nk, source_system, ordered_at, customer_nk, product_nk, store_nk,
+       CAST(amount AS DECIMAL(13, 2)) AS line_revenue_brl, quantity
+FROM br_lines"""
+
+ASOF_FX_RATE_SQL = _with(_lines()) + """
 SELECT order_line_nk, ordered_at, rate_date, CAST(coalesce(brl_per_usd, 5.000000) AS DECIMAL(12, 6)) AS brl_per_usd
 FROM br_money"""
 
-CUSTOMER_HISTORY_SQL = (
-    "WITH " + _CUSTOMER_CANDIDATES.strip() + ",\n"
-    + _history("cust", "cust_cand", "customer_nk", _CUSTOMER_COLS).strip()
-    + "\nSELECT * FROM cust_hist"
-)
+ORDER_DATE_BOUNDS_SQL = _with(_lines()) + """
+SELECT min(CAST(t AS DATE)) AS min_day, max(CAST(t AS DATE)) AS max_day FROM order_lines"""
 
-PRODUCT_HISTORY_SQL = (
-    "WITH " + _PRODUCT_CANDIDATES.strip() + ",\n"
-    + _history("prod", "prod_cand", "product_nk", _PRODUCT_COLS).strip()
-    + "\nSELECT * FROM prod_hist"
-)
+DIM_DATE_SQL = _with(_lines()) + """,
+bounds AS (SELECT min(CAST(t AS DATE)) AS lo, max(CAST(t AS DATE)) AS hi FROM order_lines),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM bounds
+         WHERE lo IS NOT NULL)
+SELECT date_day, CAST(year(date_day) AS INTEGER) AS year_number, CAST(quarter(date_day) AS INTEGER) AS quarter_of_year,
+       CAST(month(date_day) AS INTEGER) AS month_of_year, CAST(day(date_day) AS INTEGER) AS day_of_month,
+       CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_id, CAST(dayofweek(date_day) AS INTEGER) AS day_of_week
+FROM days"""
 
-FACT_SALES_SQL = _WITH_ALL + """
-SELECT sales_fact_sk, order_line_nk, source_system, ordered_at, order_date_id, customer_sk, product_sk,
-       store_nk, revenue_usd, quantity, customer_segment_at_sale, customer_loyalty_tier_at_sale,
-       product_category_at_sale, catalog_list_price_local_at_sale, catalog_price_currency_at_sale
-FROM fact"""
+DATE_KEY_JOIN_SQL = _with(_lines()) + """
+SELECT order_line_nk, CAST(strftime(CAST(t AS DATE), '%Y%m%d') AS INTEGER) AS order_date_id
+FROM order_lines WHERE t IS NOT NULL"""
 
-SALES_BY_SEGMENT_SQL = _WITH_ALL + """
-SELECT customer_segment_at_sale, customer_loyalty_tier_at_sale,
-       CAST(date_trunc('month', CAST(t AS DATE)) AS DATE) AS order_month,
-       CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(quantity) AS BIGINT) AS units_sold
-FROM fact
+CHECK_NOT_NULL_SQL = _with(_lines()) + """
+SELECT order_line_nk, source_system, ordered_at FROM order_lines WHERE revenue_usd IS NULL"""
+
+# --- feeds and histories -------------------------------------------------------------
+
+LATEST_CUSTOMER_PER_KEY_SQL = _with(_customer_candidates("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_nk
+                                 ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+    FROM cust_cand
+) WHERE rn = 1"""
+
+LATEST_PRODUCT_PER_KEY_SQL = _with(_product_candidates("0")) + f"""
+SELECT {PRODUCT_COLS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_nk
+                                 ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
+    FROM prod_cand
+) WHERE rn = 1"""
+
+SCD2_INITIAL_LOAD_SQL = _with(_customer_candidates("0")) + f"""
+SELECT md5(customer_nk || '|' || CAST(updated_at AS VARCHAR)) AS scd_id, {CUSTOMER_COLS},
+       updated_at AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM cust_cand WHERE source_system <> 'changes'"""
+
+CUSTOMER_HISTORY_SQL = _with(
+    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+) + "\nSELECT * FROM cust_hist"
+
+PRODUCT_HISTORY_SQL = _with(
+    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS)
+) + "\nSELECT * FROM prod_hist"
+
+LATE_CHANGE_EVENTS_SQL = _with(
+    _customer_candidates(DAILY), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+) + "\nSELECT * FROM cust_hist"
+
+DIM_CUSTOMERS_SQL = _with(
+    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+) + """
+SELECT scd_id AS customer_sk, customer_nk, source_system, source_customer_id, segment_label, loyalty_tier,
+       address_summary, customer_city, customer_state, valid_from, valid_to
+FROM cust_hist"""
+
+DIM_PRODUCTS_SQL = _with(
+    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS)
+) + """
+SELECT scd_id AS product_sk, product_nk, source_system, source_product_id, category_name, list_price_local,
+       local_currency, valid_from, valid_to
+FROM prod_hist"""
+
+CUSTOMER_CHANGE_INGEST_SQL = """
+SELECT event_id, customer_nk, source_customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
+       customer_state, address_summary, loyalty_tier, segment_label, updated_at, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) AS rn FROM customer_changes)
+WHERE rn = 1"""
+
+PRODUCT_CHANGE_INGEST_SQL = """
+SELECT event_id, product_nk, source_product_id, category_name, product_name_length, list_price_local,
+       local_currency, updated_at, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) AS rn FROM product_changes)
+WHERE rn = 1"""
+
+CUSTOMER_CHANGE_WINNERS_SQL = """
+SELECT customer_nk, event_id, source_customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
+       customer_state, address_summary, loyalty_tier, segment_label, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_nk ORDER BY updated_at DESC, event_id DESC, loaded_at ASC) AS rn
+      FROM customer_changes)
+WHERE rn = 1"""
+
+PRODUCT_CHANGE_WINNERS_SQL = """
+SELECT product_nk, event_id, source_product_id, category_name, product_name_length, list_price_local,
+       local_currency, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, event_id DESC, loaded_at ASC) AS rn
+      FROM product_changes)
+WHERE rn = 1"""
+
+# --- fact, point-in-time joins, rollups ---------------------------------------------------
+
+FACT_SALES_SQL = _warehouse(SCHEDULE) + _FACT_SELECT
+
+SALES_BY_SEGMENT_SQL = _warehouse(SCHEDULE) + _ROLLUP_SELECT
+
+RECURRING_REFRESH_SQL = _warehouse(DAILY) + _ROLLUP_SELECT
+
+PIT_JOIN_CUSTOMERS_SQL = _with(
+    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS), _lines(),
+    _CUSTOMER_PIT,
+) + "\nSELECT * FROM cust_pit"
+
+PIT_JOIN_PRODUCTS_SQL = _with(
+    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS), _lines(),
+    _PRODUCT_PIT,
+) + "\nSELECT * FROM prod_pit"
+
+PIT_UNMATCHED_LINES_SQL = _warehouse(SCHEDULE) + ",\n" + _CUSTOMER_PIT.strip() + ",\n" + _PRODUCT_PIT.strip() + """
+SELECT l.order_line_nk,
+       CASE WHEN l.ordered_at IS NULL THEN 'no_time'
+            WHEN NOT EXISTS (SELECT 1 FROM cust_pit c WHERE c.order_line_nk = l.order_line_nk) THEN 'customer'
+            ELSE 'product' END AS reason,
+       l.source_system, l.ordered_at, l.customer_nk, l.product_nk, l.revenue_usd, l.quantity
+FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_line_nk = l.order_line_nk)"""
+
+SALES_BY_CURRENT_SEGMENT_SQL = _warehouse(SCHEDULE) + """
+SELECT cur.segment_label AS current_segment, cur.loyalty_tier AS current_loyalty_tier,
+       CAST(date_trunc('month', CAST(f.t AS DATE)) AS DATE) AS order_month,
+       CAST(sum(f.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(f.quantity) AS BIGINT) AS units_sold
+FROM fact f
+JOIN cust_hist v ON v.scd_id = f.customer_sk
+JOIN cust_hist cur ON cur.customer_nk = v.customer_nk AND cur.valid_to IS NULL
 GROUP BY ALL"""
+
+RECONCILE_ROLLUP_SQL = _warehouse(SCHEDULE) + """,
+unmatched AS (SELECT * FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_line_nk = l.order_line_nk)),
+rollup AS (""" + _ROLLUP_SELECT + """)
+SELECT 'order_lines' AS stage, source_system, count(*) AS line_count, count(*) FILTER (WHERE revenue_usd IS NULL)
+       AS null_revenue_count, CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM order_lines GROUP BY source_system
+UNION ALL
+SELECT 'fact', source_system, count(*), count(*) FILTER (WHERE revenue_usd IS NULL),
+       CAST(sum(revenue_usd) AS DECIMAL(28, 6)), CAST(sum(quantity) AS BIGINT)
+FROM fact GROUP BY source_system
+UNION ALL
+SELECT 'unmatched', source_system, count(*), count(*) FILTER (WHERE revenue_usd IS NULL),
+       CAST(sum(revenue_usd) AS DECIMAL(28, 6)), CAST(sum(quantity) AS BIGINT)
+FROM unmatched GROUP BY source_system
+UNION ALL
+SELECT 'rollup', 'all', NULL, NULL, CAST(sum(revenue_usd) AS DECIMAL(28, 6)), CAST(sum(units_sold) AS BIGINT)
+FROM rollup"""
+
+# --- data checks ---------------------------------------------------------------------
+
+CHECK_UNIQUE_SQL = """
+SELECT 'customer_changes' AS table_name, event_id, count(*) AS n FROM customer_changes
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'product_changes', event_id, count(*) FROM product_changes
+WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1"""
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT 'br_order_items' AS table_name,
+       coalesce(order_id, '') || '|' || coalesce(CAST(order_item_id AS VARCHAR), '') AS key_value, count(*) AS n
+FROM br_order_items GROUP BY order_id, order_item_id
+HAVING count(*) > 1 OR order_id IS NULL OR order_item_id IS NULL
+UNION ALL
+SELECT 'customer_changes', coalesce(event_id, ''), count(*) FROM customer_changes GROUP BY event_id
+HAVING count(*) > 1 OR event_id IS NULL
+UNION ALL
+SELECT 'product_changes', coalesce(event_id, ''), count(*) FROM product_changes GROUP BY event_id
+HAVING count(*) > 1 OR event_id IS NULL"""
+
+CHECK_FOREIGN_KEY_SQL = """
+SELECT 'customer_changes' AS table_name, event_id, customer_nk AS nk, loaded_at FROM customer_changes e
+WHERE NOT EXISTS (SELECT 1 FROM br_customers m WHERE 'br:' || m.customer_id = e.customer_nk)
+  AND NOT EXISTS (SELECT 1 FROM us_customers m WHERE 'us:' || m.customer_id = e.customer_nk)
+UNION ALL
+SELECT 'product_changes', event_id, product_nk, loaded_at FROM product_changes e
+WHERE NOT EXISTS (SELECT 1 FROM br_products m WHERE 'br:' || m.product_id = e.product_nk)
+  AND NOT EXISTS (SELECT 1 FROM us_products m WHERE 'us:' || m.product_id = e.product_nk)"""
+
+SOURCE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in (
+        "br_customers", "us_customers", "br_sellers", "br_products", "us_products", "br_orders",
+        "br_order_items", "us_orders", "exchange_rates", "customer_changes", "product_changes",
+    )
+)
+
+# --- staging ---------------------------------------------------------------------------
+
+STAGE_SELLERS_SQL = """
+SELECT 'br_seller:' || seller_id AS store_nk, 'br' AS source_system, seller_id, seller_zip_code_prefix,
+       seller_city, seller_state,
+       coalesce(seller_city, '') || ', ' || coalesce(seller_state, '') || ', BRA' AS store_label
+FROM br_sellers"""
+
+UNION_CUSTOMERS_SQL = _with(_customer_candidates("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system <> 'changes'"""
+
+UNION_PRODUCTS_SQL = _with(_product_candidates("0")) + f"""
+SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system <> 'changes'"""
+
+UNION_CUSTOMER_CHANGES_SQL = _with(_customer_candidates("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM cust_cand"""
+
+UNION_PRODUCT_CHANGES_SQL = _with(_product_candidates("0")) + f"""
+SELECT {PRODUCT_COLS} FROM prod_cand"""

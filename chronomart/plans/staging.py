@@ -168,8 +168,17 @@ def with_ranking_columns(df: DataFrame) -> DataFrame:
 
 
 def feed_order():
-    """Newest change time first, then source priority, then the greatest event id."""
-    return [F.col("updated_at"), source_priority("source_system", SOURCE_PRIORITY), F.col("event_id")]
+    """Newest change time first, then source priority, then the greatest event id.
+
+    Arrivals of one event normally carry equal values; should two differ, the
+    first arrival wins, as it is the one the log stores.
+    """
+    return [
+        F.col("updated_at"),
+        source_priority("source_system", SOURCE_PRIORITY),
+        F.col("event_id"),
+        -F.unix_micros(F.col("loaded_at")),
+    ]
 
 
 def latest_customers(candidates: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def run_schedule(
     because the log is append-only.  A re-run of a run reads the previous
     run's stored folders and rewrites its own, so it changes nothing.
     """
-    extra = ["event_id"]
+    extra = ["event_id", "loaded_at"]
     winners = materialize(entity.latest(masters, extra), f"{out_dir}/winners/run=0")
     history = materialize(
         initial_load(winners.select(*entity.feed), entity.key), f"{out_dir}/history/run=0"

@@ -112,7 +112,8 @@ def change_winners(
     """Newest event per key over a change-log stream, kept in streaming state.
 
     A streaming aggregation holds, per key, the greatest (updated_at,
-    event_id) seen so far.  Event time decides, with no watermark, so a late
+    event_id) seen so far; two arrivals of one event that differ resolve to
+    the first arrival.  Event time decides, with no watermark, so a late
     event that is older than its key's winner changes nothing whenever it
     arrives, and a repeated arrival is a no-op.  State is checkpointed, so a
     restart continues from the last committed batch.  Each batch writes the
@@ -126,7 +127,12 @@ def change_winners(
     stream = read_change_stream(spark, location, table, max_files_per_trigger)
     best = stream.groupBy(key).agg(
         F.max(
-            F.struct(F.col("updated_at"), F.col("event_id"), F.struct(*[F.col(c) for c in payload]).alias("_row"))
+            F.struct(
+                F.col("updated_at"),
+                F.col("event_id"),
+                (-F.unix_micros(F.col("loaded_at"))).alias("_first"),
+                F.struct(*[F.col(c) for c in payload]).alias("_row"),
+            )
         ).alias("_w")
     )
 
