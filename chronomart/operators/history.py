@@ -130,6 +130,7 @@ def advance_cycles(
     order_by: Sequence[Column],
     updated_at: str = "updated_at",
     has_closed_versions: bool = True,
+    run_columns: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Apply a sequence of snapshot runs whose feeds only ever gain rows.
 
@@ -142,6 +143,10 @@ def advance_cycles(
     with a map-side combined ``max``; the survivors (at most one per key and
     run) are stacked after the key's open version and ranked in one window.
     Closed versions pass through untouched.
+
+    With ``run_columns=(opened, closed)`` the result also names, for every
+    version this call touches, the cycle that opened it (NULL for versions
+    opened earlier) and the cycle that closed it (NULL while open).
     """
     cols = history.columns
     fcols = feed_columns(history)
@@ -187,7 +192,7 @@ def advance_cycles(
         | (F.col("_mark") > F.greatest(prev_mark, F.col("_last_to")))
     )
     kept = stacked.withColumn("_accepted", accepted).where(F.col("_accepted"))
-    start =F.when(F.col("_kind") == 0, F.col("_v.valid_from")).otherwise(
+    start = F.when(F.col("_kind") == 0, F.col("_v.valid_from")).otherwise(
         F.greatest(F.col("_mark"), F.col("_last_to"))
     )
     kept = kept.withColumn("_start", start)
@@ -197,8 +202,19 @@ def advance_cycles(
         *[F.col(f"_v.{c}").alias(c) for c in fcols],
         F.col("_start").alias("valid_from"),
         F.lead("_start").over(w2).alias("valid_to"),
+        F.col("_cycle").alias("_opened"),
+        F.lead("_cycle").over(w2).alias("_closed"),
+    )
+    if run_columns is None:
+        return closed_rows.unionByName(out.select(*cols))
+    opened, closed = run_columns
+    untouched = closed_rows.select(
+        *cols, F.lit(None).cast(best.schema["_cycle"].dataType).alias(opened),
+        F.lit(None).cast(best.schema["_cycle"].dataType).alias(closed),
+    )
+    return untouched.unionByName(
+        out.select(*cols, F.col("_opened").alias(opened), F.col("_closed").alias(closed))
     )
-    return closed_rows.unionByName(out.select(*cols))
 
 
 def cycle_of(loaded_at: Column, run_times: Sequence[dt.datetime]) -> Column:

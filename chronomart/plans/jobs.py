@@ -32,6 +32,7 @@ from chronomart.plans.warehouse import (
     product_masters,
     replay_history,
     run_schedule,
+    stored_schedule,
 )
 from chronomart.session import configure, work_dir
 from chronomart.sources.raw import RawTables
@@ -167,18 +168,33 @@ def initial_customer_history(spark: SparkSession, root: str) -> DataFrame:
 def customer_history_by_schedule(spark: SparkSession, root: str) -> DataFrame:
     """Customer history from the standard schedule, every run stored as its own version."""
     r = _raw(spark, root)
-    return run_schedule(
+    return stored_schedule(
         CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, work_dir(spark, "customer-history")
     )
 
 
 def product_history_by_schedule(spark: SparkSession, root: str) -> DataFrame:
     r = _raw(spark, root)
-    return run_schedule(
+    return stored_schedule(
         PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, work_dir(spark, "product-history")
     )
 
 
+def customer_history_run_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The same history, merging one stored run after another as a live schedule would."""
+    r = _raw(spark, root)
+    return run_schedule(
+        CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, work_dir(spark, "customer-runs")
+    )
+
+
+def product_history_run_by_run(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root)
+    return run_schedule(
+        PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, work_dir(spark, "product-runs")
+    )
+
+
 def customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, _raw(spark, root)).dim_customers
 
@@ -356,8 +372,8 @@ def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     r = _raw(spark, root)
     out = out or work_dir(spark, "warehouse-build")
-    ch = run_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, f"{out}/history/customers")
-    ph = run_schedule(PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, f"{out}/history/products")
+    ch = stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, f"{out}/customers")
+    ph = stored_schedule(PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, f"{out}/products")
     wh = Warehouse(spark, r, work=out, customer_history=ch, product_history=ph)
     lines = wh.stored_order_lines
     storage.write_version(wh.dim_date, f"{out}/dim_date")

@@ -98,20 +98,56 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def replay_history(
-    entity: Entity, masters: DataFrame, events: DataFrame, run_times: Sequence[dt.datetime]
+    entity: Entity,
+    masters: DataFrame,
+    events: DataFrame,
+    run_times: Sequence[dt.datetime],
+    run_columns: tuple[str, str] | None = None,
 ) -> DataFrame:
     """History after a schedule of runs, computed in one pass.
 
     Masters are fixed and the log only grows, so no key ever leaves the feed;
     ``advance_cycles`` then gives exactly what the runs give one by one.  Each
     event joins the first run whose time is after its arrival; events that
-    arrive after the last run are not seen.
+    arrive after the last run are not seen.  ``run_columns`` names columns for
+    the run that opened and the run that closed each version (see
+    ``advance_cycles``).
     """
     h0 = initial_load(entity.latest(masters), entity.key)
     arrivals = events.withColumn("_cycle", cycle_of(F.col("loaded_at"), run_times)).where(
         F.col("_cycle").isNotNull()
     )
-    return advance_cycles(h0, arrivals, entity.key, "_cycle", S.feed_order(), has_closed_versions=False)
+    return advance_cycles(
+        h0, arrivals, entity.key, "_cycle", S.feed_order(), has_closed_versions=False, run_columns=run_columns
+    )
+
+
+def stored_schedule(
+    entity: Entity,
+    masters: DataFrame,
+    events: DataFrame,
+    schedule: Schedule,
+    out_dir: str,
+) -> DataFrame:
+    """Every run's history of a schedule, stored as ``history/run=i``, from one pass.
+
+    Each version is written to every run from the one that opened it to the
+    last, open until the run that closed it.  The stored folders equal what
+    ``run_schedule`` writes run by run, but one shuffle by key replaces a job
+    per run.  Returns the last run's history.
+    """
+    n = len(schedule.runs)
+    history = replay_history(entity, masters, events, schedule.runs, run_columns=("_opened", "_closed"))
+    per_run = (
+        history.withColumn("run", F.explode(F.sequence(F.coalesce(F.col("_opened"), F.lit(0)), F.lit(n))))
+        .withColumn(
+            "valid_to",
+            F.when(F.col("_closed").isNotNull() & (F.col("_closed") <= F.col("run")), F.col("valid_to")),
+        )
+        .drop("_opened", "_closed")
+    )
+    per_run.write.mode("overwrite").partitionBy("run").parquet(f"{out_dir}/history")
+    return history.sparkSession.read.parquet(f"{out_dir}/history/run={n}")
 
 
 def run_schedule(

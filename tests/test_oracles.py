@@ -68,6 +68,11 @@ def test_job_matches_oracle_on_odd_rows(spark, odd, name, job, statement):
     assert_same_rows(job(spark, odd), statement, odd)
 
 
-def test_stored_schedule_equals_oracle(spark, sf0001):
-    assert_same_rows(jobs.customer_history_by_schedule(spark, sf0001), sql.CUSTOMER_HISTORY_SQL, sf0001)
-    assert_same_rows(jobs.product_history_by_schedule(spark, sf0001), sql.PRODUCT_HISTORY_SQL, sf0001)
+def test_schedule_histories_equal_oracle(spark, sf001):
+    assert_same_rows(jobs.customer_history_by_schedule(spark, sf001), sql.CUSTOMER_HISTORY_SQL, sf001)
+    assert_same_rows(jobs.product_history_by_schedule(spark, sf001), sql.PRODUCT_HISTORY_SQL, sf001)
+
+
+def test_run_by_run_schedule_equals_oracle(spark, sf0001):
+    assert_same_rows(jobs.customer_history_run_by_run(spark, sf0001), sql.CUSTOMER_HISTORY_SQL, sf0001)
+    assert_same_rows(jobs.product_history_run_by_run(spark, sf0001), sql.PRODUCT_HISTORY_SQL, sf0001)
