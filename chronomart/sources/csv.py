@@ -31,10 +31,10 @@ def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, ti
             timestampFormat=time_format, enforceSchema=True,
         )
         .csv(list(files))
-        .withColumn("_file", F.col("_metadata.file_path"))
+        .withColumn("_file", F.expr("parse_url(_metadata.file_path, 'PATH')"))
     )
-    # Files are matched by their qualified path; the file list is a small
-    # driver-side argument, so its order table is broadcast.
+    # Files are matched by the path part of their URI; the file list is a
+    # small driver-side argument, so its order table is broadcast.
     qualified = [_qualify(spark, f) for f in files]
     order = spark.createDataFrame(
         [(q, i) for i, q in enumerate(qualified)], "_file string, _file_idx int"
@@ -44,7 +44,7 @@ def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, ti
 
 def _qualify(spark: SparkSession, path: str) -> str:
     fs, p = storage._fs_path(spark, path)
-    return str(fs.makeQualified(p).toUri().toString())
+    return str(fs.makeQualified(p).toUri().getRawPath())
 
 
 def resolve_drops(rows: DataFrame, stored_ids: DataFrame, n_files: int, work: str) -> DataFrame:
