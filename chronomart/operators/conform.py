@@ -19,24 +19,41 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def row_ordering(order_by: Sequence[Column], columns: Sequence[str]) -> Column:
+    """A struct that orders rows by ``order_by`` left to right, then by a hash of the row.
+
+    The hash only separates rows that tie on every ordering field yet differ,
+    so the choice among them is deterministic.
+    """
+    fields = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
+    fields.append(F.xxhash64(*[F.col(c) for c in columns]).alias("_row_hash"))
+    return F.struct(*fields)
+
+
+def best_per_group(
+    df: DataFrame, groups: Sequence[Column], order_by: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
+    """One row per group: the values of ``columns`` from the group's greatest row.
+
+    Each column is its own ``max_by`` over the same row ordering, so every
+    output column comes from the same row, and Catalyst drops the aggregates
+    whose columns no consumer reads.  ``max_by`` is combined map-side before
+    the shuffle, so a group holding a third of all rows sends at most one row
+    per map task; a window with ``row_number`` would send the whole group to
+    one task.
+    """
+    ordering = row_ordering(order_by, columns).alias("_ord")
+    return df.groupBy(*groups).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in columns])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column],
     columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Keep one whole row per key: the greatest by ``order_by``, compared left to right.
-
-    This is a top-1 per group written as ``max`` of a struct whose leading
-    fields are the ordering and whose last field is the row.  ``max`` is
-    combined map-side before the shuffle, so a key holding a third of all
-    rows sends at most one row per map task; a window with ``row_number``
-    would send the whole group to one task.  Rows still tied on the ordering
-    are resolved by comparing the row itself, so the result is deterministic.
-    """
+    """Keep one whole row per key: the greatest by ``order_by``, compared left to right."""
     cols = list(columns) if columns is not None else list(df.columns)
-    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    best = df.groupBy(*keys).agg(
-        F.max(F.struct(*ordering, F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
-    )
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    others = [c for c in cols if c not in keys]
+    best = best_per_group(df, [F.col(k) for k in keys], order_by, others)
+    return best.select(*cols)

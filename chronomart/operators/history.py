@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import version_id
+from chronomart.operators.conform import best_per_group
 
 VERSION_COLUMNS = ("scd_id", "valid_from", "valid_to")
 
@@ -140,9 +141,10 @@ def advance_cycles(
     stays in the feed, each run's feed row is the running best, and a run
     opens a version exactly when the best arrival of that run is newer than
     everything the key has seen.  Per key and run, the best arrival is picked
-    with a map-side combined ``max``; the survivors (at most one per key and
+    with map-side combined ``max_by``; the survivors (at most one per key and
     run) are stacked after the key's open version and ranked in one window.
-    Closed versions pass through untouched.
+    Closed versions pass through untouched.  Columns stay flat all the way, so
+    Catalyst drops the ones no consumer reads before the shuffle.
 
     With ``run_columns=(opened, closed)`` the result also names, for every
     version this call touches, the cycle that opened it (NULL for versions
@@ -150,71 +152,58 @@ def advance_cycles(
     """
     cols = history.columns
     fcols = feed_columns(history)
-    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    best = (
-        arrivals.groupBy(F.col(key).alias("_k"), F.col(cycle).alias("_cycle"))
-        .agg(F.max(F.struct(*ordering, F.struct(*[F.col(c) for c in fcols]).alias("_row"))).alias("_b"))
-        .select(
-            "_k",
-            F.lit(1).alias("_kind"),
-            "_cycle",
-            F.col(f"_b._row.{updated_at}").alias("_mark"),
-            F.struct(
-                F.lit(None).cast("string").alias("scd_id"),
-                *[F.col(f"_b._row.{c}").alias(c) for c in fcols],
-                F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-                F.lit(None).cast("timestamp_ntz").alias("valid_to"),
-            ).alias("_v"),
-        )
+    others = [c for c in fcols if c != key]
+    best = best_per_group(arrivals, [F.col(key), F.col(cycle).alias("_cycle")], order_by, others)
+    cycle_type = best.schema["_cycle"].dataType
+    candidates = best.select(
+        F.lit(None).cast("string").alias("scd_id"),
+        *[F.col(c) for c in fcols],
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(1).alias("_kind"),
+        "_cycle",
+        F.col(updated_at).alias("_mark"),
     )
     open_rows = history.where(F.col("valid_to").isNull())
     closed_rows = history.where(F.col("valid_to").isNotNull())
     current = open_rows.select(
-        F.col(key).alias("_k"),
+        *[F.col(c) for c in cols],
         F.lit(0).alias("_kind"),
-        F.lit(None).cast(best.schema["_cycle"].dataType).alias("_cycle"),
+        F.lit(None).cast(cycle_type).alias("_cycle"),
         F.col("valid_from").alias("_mark"),
-        F.struct(*[F.col(c) for c in cols]).alias("_v"),
     )
-    stacked = current.unionByName(best)
+    stacked = current.unionByName(candidates)
     if has_closed_versions:
-        last_to = closed_rows.groupBy(F.col(key).alias("_k")).agg(F.max("valid_to").alias("_last_to"))
-        stacked = stacked.join(last_to, "_k", "left")
+        last_to = closed_rows.groupBy(key).agg(F.max("valid_to").alias("_last_to"))
+        stacked = stacked.join(last_to, key, "left")
     else:
         stacked = stacked.withColumn("_last_to", F.lit(None).cast("timestamp_ntz"))
 
-    w = Window.partitionBy("_k").orderBy(F.col("_kind"), F.col("_cycle").asc_nulls_first())
+    w = Window.partitionBy(key).orderBy(F.col("_kind"), F.col("_cycle").asc_nulls_first())
     prev_mark = F.max("_mark").over(w.rowsBetween(Window.unboundedPreceding, -1))
     first_row = F.row_number().over(w) == 1
-    accepted = (
-        (F.col("_kind") == 0)
-        | first_row
-        | (F.col("_mark") > F.greatest(prev_mark, F.col("_last_to")))
-    )
-    kept = stacked.withColumn("_accepted", accepted).where(F.col("_accepted"))
-    start = F.when(F.col("_kind") == 0, F.col("_v.valid_from")).otherwise(
-        F.greatest(F.col("_mark"), F.col("_last_to"))
+    accepted = (F.col("_kind") == 0) | first_row | (F.col("_mark") > F.greatest(prev_mark, F.col("_last_to")))
+    start = F.when(F.col("_kind") == 0, F.col("valid_from")).otherwise(F.greatest(F.col("_mark"), F.col("_last_to")))
+    kept = (
+        stacked.withColumn("_accepted", accepted)
+        .where(F.col("_accepted"))
+        .withColumn("valid_from", start)
     )
-    kept = kept.withColumn("_start", start)
-    w2 = Window.partitionBy("_k").orderBy(F.col("_kind"), F.col("_cycle").asc_nulls_first())
     out = kept.select(
-        F.when(F.col("_kind") == 0, F.col("_v.scd_id")).otherwise(version_id(F.col("_k"), F.col("_start"))).alias("scd_id"),
-        *[F.col(f"_v.{c}").alias(c) for c in fcols],
-        F.col("_start").alias("valid_from"),
-        F.lead("_start").over(w2).alias("valid_to"),
+        F.when(F.col("_kind") == 0, F.col("scd_id")).otherwise(version_id(F.col(key), F.col("valid_from"))).alias("scd_id"),
+        *[F.col(c) for c in fcols],
+        "valid_from",
+        F.lead("valid_from").over(w).alias("valid_to"),
         F.col("_cycle").alias("_opened"),
-        F.lead("_cycle").over(w2).alias("_closed"),
+        F.lead("_cycle").over(w).alias("_closed"),
     )
     if run_columns is None:
         return closed_rows.unionByName(out.select(*cols))
     opened, closed = run_columns
     untouched = closed_rows.select(
-        *cols, F.lit(None).cast(best.schema["_cycle"].dataType).alias(opened),
-        F.lit(None).cast(best.schema["_cycle"].dataType).alias(closed),
-    )
-    return untouched.unionByName(
-        out.select(*cols, F.col("_opened").alias(opened), F.col("_closed").alias(closed))
+        *cols, F.lit(None).cast(cycle_type).alias(opened), F.lit(None).cast(cycle_type).alias(closed)
     )
+    return untouched.unionByName(out.select(*cols, F.col("_opened").alias(opened), F.col("_closed").alias(closed)))
 
 
 def cycle_of(loaded_at: Column, run_times: Sequence[dt.datetime]) -> Column:
