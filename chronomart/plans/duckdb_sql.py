@@ -14,7 +14,7 @@ from __future__ import annotations
 from chronomart.plans.warehouse import STANDARD_SCHEDULE
 
 
-def _schedule_cycle(column: str) -> str:
+def schedule_cycle(column: str) -> str:
     """Index of the first standard-schedule run after an arrival; NULL after the last run."""
     whens = " ".join(
         f"WHEN {column} < TIMESTAMPTZ '{t:%Y-%m-%d %H:%M:%S}+00' THEN {i}"
@@ -23,12 +23,12 @@ def _schedule_cycle(column: str) -> str:
     return f"CASE {whens} END"
 
 
-def _daily_cycle(column: str) -> str:
+def daily_cycle(column: str) -> str:
     """Daily cycles: the UTC day of arrival, as a day number (masters are cycle 0)."""
     return f"CAST(date_diff('day', DATE '1970-01-01', CAST(timezone('UTC', {column}) AS DATE)) AS INTEGER)"
 
 
-def _customer_candidates(cycle: str, br_customers: str = "br_customers") -> str:
+def customer_candidates_sql(cycle: str, br_customers: str = "br_customers") -> str:
     return f"""
 cust_cand AS (
     SELECT 'br' AS source_system, customer_id AS source_customer_id, 'br:' || customer_id AS customer_nk,
@@ -51,7 +51,7 @@ cust_cand AS (
 )"""
 
 
-def _product_candidates(cycle: str) -> str:
+def product_candidates_sql(cycle: str) -> str:
     return f"""
 prod_cand AS (
     SELECT 'br' AS source_system, product_id AS source_product_id, 'br:' || product_id AS product_nk,
@@ -72,11 +72,11 @@ prod_cand AS (
 )"""
 
 
-SCHEDULE = _schedule_cycle("{col}")
-DAILY = _daily_cycle("{col}")
+SCHEDULE = schedule_cycle("{col}")
+DAILY = daily_cycle("{col}")
 
 
-def _history(prefix: str, cand: str, key: str, cols: str) -> str:
+def history_sql(prefix: str, cand: str, key: str, cols: str) -> str:
     """Rank a key's visible candidates at every run that brings it something new;
     a run opens a version when its winner is newer than the previous run's."""
     return f"""
@@ -114,7 +114,7 @@ PRODUCT_COLS = (
 )
 
 
-def _lines(br_order_items: str = "br_order_items", us_orders: str = "us_orders") -> str:
+def lines_sql(br_order_items: str = "br_order_items", us_orders: str = "us_orders") -> str:
     return f"""
 br_lines AS (
     SELECT 'br:' || i.order_id || ':' || CAST(i.order_item_id AS VARCHAR) AS order_line_nk,
@@ -149,7 +149,7 @@ order_lines AS (
 )"""
 
 
-_CUSTOMER_PIT = """
+CUSTOMER_PIT = """
 cust_pit AS (
     SELECT l.order_line_nk, c.scd_id AS customer_sk, c.segment_label AS customer_segment_at_sale,
            c.loyalty_tier AS customer_loyalty_tier_at_sale
@@ -157,7 +157,7 @@ cust_pit AS (
                                      AND (c.valid_to IS NULL OR l.t < c.valid_to)
 )"""
 
-_PRODUCT_PIT = """
+PRODUCT_PIT = """
 prod_pit AS (
     SELECT l.order_line_nk, p.scd_id AS product_sk, p.category_name AS product_category_at_sale,
            p.list_price_local AS catalog_list_price_local_at_sale,
@@ -166,7 +166,7 @@ prod_pit AS (
                                      AND (p.valid_to IS NULL OR l.t < p.valid_to)
 )"""
 
-_FACT = """
+FACT = """
 fact AS (
     SELECT md5(l.order_line_nk) AS sales_fact_sk, l.order_line_nk, l.source_system, l.ordered_at,
            CAST(year(CAST(l.t AS DATE)) * 10000 + month(CAST(l.t AS DATE)) * 100 + day(CAST(l.t AS DATE)) AS INTEGER)
@@ -182,54 +182,54 @@ fact AS (
                      AND (p.valid_to IS NULL OR l.t < p.valid_to)
 )"""
 
-_ROLLUP_SELECT = """
+ROLLUP_SELECT = """
 SELECT customer_segment_at_sale, customer_loyalty_tier_at_sale,
        CAST(date_trunc('month', CAST(t AS DATE)) AS DATE) AS order_month,
        CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(quantity) AS BIGINT) AS units_sold
 FROM fact
 GROUP BY ALL"""
 
-_FACT_SELECT = """
+FACT_SELECT = """
 SELECT sales_fact_sk, order_line_nk, source_system, ordered_at, order_date_id, customer_sk, product_sk,
        store_nk, revenue_usd, quantity, customer_segment_at_sale, customer_loyalty_tier_at_sale,
        product_category_at_sale, catalog_list_price_local_at_sale, catalog_price_currency_at_sale
 FROM fact"""
 
 
-def _with(*parts: str) -> str:
+def with_sql(*parts: str) -> str:
     return "WITH " + ",\n".join(p.strip() for p in parts)
 
 
-def _warehouse(cycle: str, **lines_args: str) -> str:
-    return _with(
-        _customer_candidates(cycle),
-        _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS),
-        _product_candidates(cycle),
-        _history("prod", "prod_cand", "product_nk", PRODUCT_COLS),
-        _lines(**lines_args),
-        _FACT,
+def warehouse_sql(cycle: str, **lines_args: str) -> str:
+    return with_sql(
+        customer_candidates_sql(cycle),
+        history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS),
+        product_candidates_sql(cycle),
+        history_sql("prod", "prod_cand", "product_nk", PRODUCT_COLS),
+        lines_sql(**lines_args),
+        FACT,
     )
 
 
 # --- order lines -----------------------------------------------------------------
 
-ORDER_LINES_SQL = _with(_lines()) + """
+ORDER_LINES_SQL = with_sql(lines_sql()) + """
 SELECT order_line_nk, source_system, ordered_at, customer_nk, product_nk, store_nk, revenue_usd, quantity
 FROM order_lines"""
 
-HEADER_LINE_JOIN_SQL = _with(_lines()) + """
+HEADER_LINE_JOIN_SQL = with_sql(lines_sql()) + """
 SELECT order_line_nk, source_system, ordered_at, customer_nk, product_nk, store_nk,
        CAST(amount AS DECIMAL(13, 2)) AS line_revenue_brl, quantity
 FROM br_lines"""
 
-ASOF_FX_RATE_SQL = _with(_lines()) + """
+ASOF_FX_RATE_SQL = with_sql(lines_sql()) + """
 SELECT order_line_nk, ordered_at, rate_date, CAST(coalesce(brl_per_usd, 5.000000) AS DECIMAL(12, 6)) AS brl_per_usd
 FROM br_money"""
 
-ORDER_DATE_BOUNDS_SQL = _with(_lines()) + """
+ORDER_DATE_BOUNDS_SQL = with_sql(lines_sql()) + """
 SELECT min(CAST(t AS DATE)) AS min_day, max(CAST(t AS DATE)) AS max_day FROM order_lines"""
 
-DIM_DATE_SQL = _with(_lines()) + """,
+DIM_DATE_SQL = with_sql(lines_sql()) + """,
 bounds AS (SELECT min(CAST(t AS DATE)) AS lo, max(CAST(t AS DATE)) AS hi FROM order_lines),
 days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date_day FROM bounds
          WHERE lo IS NOT NULL)
@@ -238,55 +238,55 @@ SELECT date_day, CAST(year(date_day) AS INTEGER) AS year_number, CAST(quarter(da
        CAST(strftime(date_day, '%Y%m%d') AS INTEGER) AS date_id, CAST(dayofweek(date_day) AS INTEGER) AS day_of_week
 FROM days"""
 
-DATE_KEY_JOIN_SQL = _with(_lines()) + """
+DATE_KEY_JOIN_SQL = with_sql(lines_sql()) + """
 SELECT order_line_nk, CAST(strftime(CAST(t AS DATE), '%Y%m%d') AS INTEGER) AS order_date_id
 FROM order_lines WHERE t IS NOT NULL"""
 
-CHECK_NOT_NULL_SQL = _with(_lines()) + """
+CHECK_NOT_NULL_SQL = with_sql(lines_sql()) + """
 SELECT order_line_nk, source_system, ordered_at FROM order_lines WHERE revenue_usd IS NULL"""
 
 # --- feeds and histories -------------------------------------------------------------
 
-LATEST_CUSTOMER_PER_KEY_SQL = _with(_customer_candidates("0")) + f"""
+LATEST_CUSTOMER_PER_KEY_SQL = with_sql(customer_candidates_sql("0")) + f"""
 SELECT {CUSTOMER_COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY customer_nk
                                  ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
     FROM cust_cand
 ) WHERE rn = 1"""
 
-LATEST_PRODUCT_PER_KEY_SQL = _with(_product_candidates("0")) + f"""
+LATEST_PRODUCT_PER_KEY_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM (
     SELECT *, row_number() OVER (PARTITION BY product_nk
                                  ORDER BY updated_at DESC, prio DESC, event_id DESC NULLS LAST, loaded_at ASC NULLS LAST) AS rn
     FROM prod_cand
 ) WHERE rn = 1"""
 
-SCD2_INITIAL_LOAD_SQL = _with(_customer_candidates("0")) + f"""
+SCD2_INITIAL_LOAD_SQL = with_sql(customer_candidates_sql("0")) + f"""
 SELECT md5(customer_nk || '|' || CAST(updated_at AS VARCHAR)) AS scd_id, {CUSTOMER_COLS},
        updated_at AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
 FROM cust_cand WHERE source_system <> 'changes'"""
 
-CUSTOMER_HISTORY_SQL = _with(
-    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+CUSTOMER_HISTORY_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
 ) + "\nSELECT * FROM cust_hist"
 
-PRODUCT_HISTORY_SQL = _with(
-    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS)
+PRODUCT_HISTORY_SQL = with_sql(
+    product_candidates_sql(SCHEDULE), history_sql("prod", "prod_cand", "product_nk", PRODUCT_COLS)
 ) + "\nSELECT * FROM prod_hist"
 
-LATE_CHANGE_EVENTS_SQL = _with(
-    _customer_candidates(DAILY), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+LATE_CHANGE_EVENTS_SQL = with_sql(
+    customer_candidates_sql(DAILY), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
 ) + "\nSELECT * FROM cust_hist"
 
-DIM_CUSTOMERS_SQL = _with(
-    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+DIM_CUSTOMERS_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
 ) + """
 SELECT scd_id AS customer_sk, customer_nk, source_system, source_customer_id, segment_label, loyalty_tier,
        address_summary, customer_city, customer_state, valid_from, valid_to
 FROM cust_hist"""
 
-DIM_PRODUCTS_SQL = _with(
-    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS)
+DIM_PRODUCTS_SQL = with_sql(
+    product_candidates_sql(SCHEDULE), history_sql("prod", "prod_cand", "product_nk", PRODUCT_COLS)
 ) + """
 SELECT scd_id AS product_sk, product_nk, source_system, source_product_id, category_name, list_price_local,
        local_currency, valid_from, valid_to
@@ -320,23 +320,23 @@ WHERE rn = 1"""
 
 # --- fact, point-in-time joins, rollups ---------------------------------------------------
 
-FACT_SALES_SQL = _warehouse(SCHEDULE) + _FACT_SELECT
+FACT_SALES_SQL = warehouse_sql(SCHEDULE) + FACT_SELECT
 
-SALES_BY_SEGMENT_SQL = _warehouse(SCHEDULE) + _ROLLUP_SELECT
+SALES_BY_SEGMENT_SQL = warehouse_sql(SCHEDULE) + ROLLUP_SELECT
 
-RECURRING_REFRESH_SQL = _warehouse(DAILY) + _ROLLUP_SELECT
+RECURRING_REFRESH_SQL = warehouse_sql(DAILY) + ROLLUP_SELECT
 
-PIT_JOIN_CUSTOMERS_SQL = _with(
-    _customer_candidates(SCHEDULE), _history("cust", "cust_cand", "customer_nk", CUSTOMER_COLS), _lines(),
-    _CUSTOMER_PIT,
+PIT_JOIN_CUSTOMERS_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS), lines_sql(),
+    CUSTOMER_PIT,
 ) + "\nSELECT * FROM cust_pit"
 
-PIT_JOIN_PRODUCTS_SQL = _with(
-    _product_candidates(SCHEDULE), _history("prod", "prod_cand", "product_nk", PRODUCT_COLS), _lines(),
-    _PRODUCT_PIT,
+PIT_JOIN_PRODUCTS_SQL = with_sql(
+    product_candidates_sql(SCHEDULE), history_sql("prod", "prod_cand", "product_nk", PRODUCT_COLS), lines_sql(),
+    PRODUCT_PIT,
 ) + "\nSELECT * FROM prod_pit"
 
-PIT_UNMATCHED_LINES_SQL = _warehouse(SCHEDULE) + ",\n" + _CUSTOMER_PIT.strip() + ",\n" + _PRODUCT_PIT.strip() + """
+PIT_UNMATCHED_LINES_SQL = warehouse_sql(SCHEDULE) + ",\n" + CUSTOMER_PIT.strip() + ",\n" + PRODUCT_PIT.strip() + """
 SELECT l.order_line_nk,
        CASE WHEN l.ordered_at IS NULL THEN 'no_time'
             WHEN NOT EXISTS (SELECT 1 FROM cust_pit c WHERE c.order_line_nk = l.order_line_nk) THEN 'customer'
@@ -345,7 +345,7 @@ SELECT l.order_line_nk,
 FROM order_lines l
 WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_line_nk = l.order_line_nk)"""
 
-SALES_BY_CURRENT_SEGMENT_SQL = _warehouse(SCHEDULE) + """
+SALES_BY_CURRENT_SEGMENT_SQL = warehouse_sql(SCHEDULE) + """
 SELECT cur.segment_label AS current_segment, cur.loyalty_tier AS current_loyalty_tier,
        CAST(date_trunc('month', CAST(f.t AS DATE)) AS DATE) AS order_month,
        CAST(sum(f.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(f.quantity) AS BIGINT) AS units_sold
@@ -354,9 +354,9 @@ JOIN cust_hist v ON v.scd_id = f.customer_sk
 JOIN cust_hist cur ON cur.customer_nk = v.customer_nk AND cur.valid_to IS NULL
 GROUP BY ALL"""
 
-RECONCILE_ROLLUP_SQL = _warehouse(SCHEDULE) + """,
+RECONCILE_ROLLUP_SQL = warehouse_sql(SCHEDULE) + """,
 unmatched AS (SELECT * FROM order_lines l WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.order_line_nk = l.order_line_nk)),
-rollup AS (""" + _ROLLUP_SELECT + """)
+rollup AS (""" + ROLLUP_SELECT + """)
 SELECT 'order_lines' AS stage, source_system, count(*) AS line_count, count(*) FILTER (WHERE revenue_usd IS NULL)
        AS null_revenue_count, CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd,
        CAST(sum(quantity) AS BIGINT) AS units
@@ -419,14 +419,14 @@ SELECT 'br_seller:' || seller_id AS store_nk, 'br' AS source_system, seller_id,
        coalesce(seller_city, '') || ', ' || coalesce(seller_state, '') || ', BRA' AS store_label
 FROM br_sellers"""
 
-UNION_CUSTOMERS_SQL = _with(_customer_candidates("0")) + f"""
+UNION_CUSTOMERS_SQL = with_sql(customer_candidates_sql("0")) + f"""
 SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system <> 'changes'"""
 
-UNION_PRODUCTS_SQL = _with(_product_candidates("0")) + f"""
+UNION_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system <> 'changes'"""
 
-UNION_CUSTOMER_CHANGES_SQL = _with(_customer_candidates("0")) + f"""
+UNION_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0")) + f"""
 SELECT {CUSTOMER_COLS} FROM cust_cand"""
 
-UNION_PRODUCT_CHANGES_SQL = _with(_product_candidates("0")) + f"""
+UNION_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand"""

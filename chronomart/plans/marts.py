@@ -189,9 +189,13 @@ def segment_report(rollup: DataFrame) -> DataFrame:
     return rollup.orderBy(F.col("order_month").asc(), F.col("customer_segment_at_sale").asc_nulls_last())
 
 
-def sales_preview(fact: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` fact rows; the limit is the point of a preview."""
-    return fact.limit(n)
+def sales_preview(fact: DataFrame, n: int = 20, scan: int = 1000) -> DataFrame:
+    """Any ``n`` distinct fact rows; the limit is the point of a preview.
+
+    Distinct rows are taken from the first ``scan`` rows, so the preview never
+    de-duplicates the whole fact.
+    """
+    return fact.limit(scan).distinct().limit(n)
 
 
 def reconcile(lines_classified: DataFrame, rollup: DataFrame) -> DataFrame:
