@@ -430,3 +430,99 @@ SELECT {CUSTOMER_COLS} FROM cust_cand"""
 
 UNION_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand"""
+
+STAGE_BR_CUSTOMERS_SQL = with_sql(customer_candidates_sql("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'br'"""
+
+STAGE_US_CUSTOMERS_SQL = with_sql(customer_candidates_sql("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'us'"""
+
+STAGE_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0")) + f"""
+SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'changes'"""
+
+STAGE_BR_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
+SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'br'"""
+
+STAGE_US_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
+SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'us'"""
+
+STAGE_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0")) + f"""
+SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'changes'"""
+
+STAGE_BR_ORDERS_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_estimated_delivery_date FROM br_orders"""
+
+STAGE_BR_ORDER_ITEMS_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, price, freight_value FROM br_order_items"""
+
+STAGE_US_ORDERS_SQL = """
+SELECT order_id, customer_id, product_id, order_date, ship_mode, quantity, sales_usd, discount FROM us_orders"""
+
+US_ORDER_LINES_SQL = with_sql(lines_sql()) + """
+SELECT order_line_nk, source_system, ordered_at, customer_nk, product_nk, store_nk, revenue_usd, quantity
+FROM order_lines WHERE source_system = 'us'"""
+
+CUSTOMER_HISTORY_REPORT_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+) + """
+SELECT customer_nk, valid_from, valid_to, loyalty_tier, segment_label, address_summary FROM cust_hist"""
+
+REVENUE_AT_PURCHASE_SQL = warehouse_sql(SCHEDULE) + """
+SELECT order_line_nk, ordered_at, customer_segment_at_sale, customer_loyalty_tier_at_sale, revenue_usd FROM fact"""
+
+SALES_DETAIL_SQL = warehouse_sql(SCHEDULE) + """
+SELECT order_line_nk, source_system, CAST(t AS DATE) AS ordered_day, revenue_usd, quantity,
+       customer_segment_at_sale, customer_loyalty_tier_at_sale, product_category_at_sale,
+       catalog_list_price_local_at_sale
+FROM fact"""
+
+DECLARED_CHECKS_SQL = warehouse_sql(SCHEDULE) + """,
+cust_feed AS (SELECT DISTINCT customer_nk FROM cust_cand),
+prod_feed AS (SELECT DISTINCT product_nk FROM prod_cand)
+SELECT 'customer_feed' AS relation, 'customer_nk' AS column_name, 'unique' AS "check", CAST(0 AS BIGINT) AS failures
+UNION ALL SELECT 'customer_feed', 'customer_nk', 'not_null', count(*) FILTER (WHERE customer_nk IS NULL) FROM cust_feed
+UNION ALL SELECT 'product_feed', 'product_nk', 'unique', CAST(0 AS BIGINT)
+UNION ALL SELECT 'product_feed', 'product_nk', 'not_null', count(*) FILTER (WHERE product_nk IS NULL) FROM prod_feed
+UNION ALL SELECT 'order_lines', 'order_line_nk', 'unique',
+    (SELECT count(*) FROM (SELECT order_line_nk FROM order_lines WHERE order_line_nk IS NOT NULL
+                           GROUP BY order_line_nk HAVING count(*) > 1))
+UNION ALL SELECT 'order_lines', 'order_line_nk', 'not_null', count(*) FILTER (WHERE order_line_nk IS NULL) FROM order_lines
+UNION ALL SELECT 'order_lines', 'revenue_usd', 'not_null', count(*) FILTER (WHERE revenue_usd IS NULL) FROM order_lines
+UNION ALL SELECT 'fact_sales', 'sales_fact_sk', 'unique',
+    (SELECT count(*) FROM (SELECT sales_fact_sk FROM fact GROUP BY sales_fact_sk HAVING count(*) > 1))
+UNION ALL SELECT 'fact_sales', 'order_line_nk', 'unique',
+    (SELECT count(*) FROM (SELECT order_line_nk FROM fact GROUP BY order_line_nk HAVING count(*) > 1))
+UNION ALL SELECT 'fact_sales', 'sales_fact_sk', 'not_null', count(*) FILTER (WHERE sales_fact_sk IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'order_line_nk', 'not_null', count(*) FILTER (WHERE order_line_nk IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'customer_sk', 'not_null', count(*) FILTER (WHERE customer_sk IS NULL) FROM fact
+UNION ALL SELECT 'fact_sales', 'product_sk', 'not_null', count(*) FILTER (WHERE product_sk IS NULL) FROM fact"""
+
+
+def _pk_violations(table: str, keys: tuple[str, ...]) -> str:
+    nulls = " OR ".join(f"{k} IS NULL" for k in keys)
+    cols = ", ".join(keys)
+    return (
+        f"SELECT '{table}' AS table_name, 'pk' AS constraint_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations "
+        f"FROM (SELECT count(*) AS n, bool_or({nulls}) AS has_null FROM {table} GROUP BY {cols}) "
+        f"WHERE n > 1 OR has_null"
+    )
+
+
+def _raw_constraints() -> str:
+    from chronomart.sources.schemas import FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS
+
+    parts = [_pk_violations(t, keys) for t, keys in PRIMARY_KEYS.items()]
+    for t, cols in NOT_NULL.items():
+        for c in cols:
+            parts.append(
+                f"SELECT '{t}', 'not_null:{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM {t}"
+            )
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        parts.append(
+            f"SELECT '{child}', 'fk:{col}', CAST(count(*) AS BIGINT) FROM {child} c "
+            f"WHERE c.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{pcol} = c.{col})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_CONSTRAINTS_REPORT_SQL = _raw_constraints()

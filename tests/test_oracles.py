@@ -44,6 +44,21 @@ CASES = [
     ("product_change_winners", jobs.product_event_winners, sql.PRODUCT_CHANGE_WINNERS_SQL),
     ("late_change_events", jobs.customer_history_from_arrivals, sql.LATE_CHANGE_EVENTS_SQL),
     ("recurring_refresh", jobs.refreshed_rollup, sql.RECURRING_REFRESH_SQL),
+    ("stage_br_customers", jobs.br_customer_feed, sql.STAGE_BR_CUSTOMERS_SQL),
+    ("stage_us_customers", jobs.us_customer_feed, sql.STAGE_US_CUSTOMERS_SQL),
+    ("stage_customer_changes", jobs.customer_change_feed, sql.STAGE_CUSTOMER_CHANGES_SQL),
+    ("stage_br_products", jobs.br_product_feed, sql.STAGE_BR_PRODUCTS_SQL),
+    ("stage_us_products", jobs.us_product_feed, sql.STAGE_US_PRODUCTS_SQL),
+    ("stage_product_changes", jobs.product_change_feed, sql.STAGE_PRODUCT_CHANGES_SQL),
+    ("stage_br_orders", jobs.br_order_headers, sql.STAGE_BR_ORDERS_SQL),
+    ("stage_br_order_items", jobs.br_order_items, sql.STAGE_BR_ORDER_ITEMS_SQL),
+    ("stage_us_orders", jobs.us_flat_orders, sql.STAGE_US_ORDERS_SQL),
+    ("us_order_lines", jobs.us_lines, sql.US_ORDER_LINES_SQL),
+    ("customer_history", jobs.customer_versions_report, sql.CUSTOMER_HISTORY_REPORT_SQL),
+    ("revenue_at_purchase", jobs.revenue_in_time_order, sql.REVENUE_AT_PURCHASE_SQL),
+    ("sales_detail", jobs.daily_sales_detail, sql.SALES_DETAIL_SQL),
+    ("declared_checks", jobs.declared_checks, sql.DECLARED_CHECKS_SQL),
+    ("raw_constraints_report", jobs.raw_constraint_violations, sql.RAW_CONSTRAINTS_REPORT_SQL),
 ]
 
 
@@ -60,6 +75,11 @@ ODD_CASES = [
     ("sales_by_segment", jobs.monthly_segment_revenue, sql.SALES_BY_SEGMENT_SQL),
     ("check_primary_key", jobs.key_violations, sql.CHECK_PRIMARY_KEY_SQL),
     ("late_change_events", jobs.customer_history_from_arrivals, sql.LATE_CHANGE_EVENTS_SQL),
+    ("raw_constraints_report", jobs.raw_constraint_violations, sql.RAW_CONSTRAINTS_REPORT_SQL),
+    ("declared_checks", jobs.declared_checks, sql.DECLARED_CHECKS_SQL),
+    ("check_unique", jobs.repeated_event_ids, sql.CHECK_UNIQUE_SQL),
+    ("check_foreign_key", jobs.events_without_master, sql.CHECK_FOREIGN_KEY_SQL),
+    ("reconcile_rollup", jobs.revenue_reconciliation, sql.RECONCILE_ROLLUP_SQL),
 ]
 
 
