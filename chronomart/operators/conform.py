@@ -19,30 +19,37 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def row_ordering(order_by: Sequence[Column], columns: Sequence[str]) -> Column:
-    """A struct that orders rows by ``order_by`` left to right, then by a hash of the row.
+def row_ordering(order_by: Sequence[Column], columns: Sequence[str], tie_break_on_row: bool = False) -> Column:
+    """A struct that orders rows by ``order_by`` left to right.
 
-    The hash only separates rows that tie on every ordering field yet differ,
-    so the choice among them is deterministic.
+    With ``tie_break_on_row`` a hash of the row follows, separating rows that
+    tie on every ordering field yet differ.  It reads every column, so it is
+    only worth it when the ordering is not unique up to identical rows.
     """
     fields = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
-    fields.append(F.xxhash64(*[F.col(c) for c in columns]).alias("_row_hash"))
+    if tie_break_on_row:
+        fields.append(F.xxhash64(*[F.col(c) for c in columns]).alias("_row_hash"))
     return F.struct(*fields)
 
 
 def best_per_group(
-    df: DataFrame, groups: Sequence[Column], order_by: Sequence[Column], columns: Sequence[str]
+    df: DataFrame,
+    groups: Sequence[Column],
+    order_by: Sequence[Column],
+    columns: Sequence[str],
+    tie_break_on_row: bool = False,
 ) -> DataFrame:
     """One row per group: the values of ``columns`` from the group's greatest row.
 
     Each column is its own ``max_by`` over the same row ordering, so every
-    output column comes from the same row, and Catalyst drops the aggregates
-    whose columns no consumer reads.  ``max_by`` is combined map-side before
-    the shuffle, so a group holding a third of all rows sends at most one row
-    per map task; a window with ``row_number`` would send the whole group to
-    one task.
+    output column comes from the same row as long as the ordering is unique
+    within a group up to identical rows (else pass ``tie_break_on_row``).
+    Catalyst drops the aggregates, and the scanned columns, that no consumer
+    reads.  ``max_by`` is combined map-side before the shuffle, so a group
+    holding a third of all rows sends at most one row per map task; a window
+    with ``row_number`` would send the whole group to one task.
     """
-    ordering = row_ordering(order_by, columns).alias("_ord")
+    ordering = row_ordering(order_by, columns, tie_break_on_row).alias("_ord")
     return df.groupBy(*groups).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in columns])
 
 
@@ -51,9 +58,10 @@ def latest_per_key(
     keys: Sequence[str],
     order_by: Sequence[Column],
     columns: Sequence[str] | None = None,
+    tie_break_on_row: bool = False,
 ) -> DataFrame:
     """Keep one whole row per key: the greatest by ``order_by``, compared left to right."""
     cols = list(columns) if columns is not None else list(df.columns)
     others = [c for c in cols if c not in keys]
-    best = best_per_group(df, [F.col(k) for k in keys], order_by, others)
+    best = best_per_group(df, [F.col(k) for k in keys], order_by, others, tie_break_on_row)
     return best.select(*cols)
