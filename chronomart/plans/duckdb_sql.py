@@ -526,3 +526,28 @@ def _raw_constraints() -> str:
 
 
 RAW_CONSTRAINTS_REPORT_SQL = _raw_constraints()
+
+PRODUCT_HISTORY_REPORT_SQL = with_sql(
+    product_candidates_sql(SCHEDULE), history_sql("prod", "prod_cand", "product_nk", PRODUCT_COLS)
+) + """
+SELECT product_nk, valid_from, valid_to, category_name, list_price_local, local_currency FROM prod_hist"""
+
+SALES_BY_STORE_SQL = warehouse_sql(SCHEDULE) + """
+SELECT f.store_nk, s.store_label, s.store_nk IS NOT NULL AS known_store,
+       CAST(date_trunc('month', CAST(f.t AS DATE)) AS DATE) AS order_month, count(*) AS line_count,
+       CAST(sum(f.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(f.quantity) AS BIGINT) AS units_sold
+FROM fact f
+LEFT JOIN (SELECT 'br_seller:' || seller_id AS store_nk,
+                  coalesce(seller_city, '') || ', ' || coalesce(seller_state, '') || ', BRA' AS store_label
+           FROM br_sellers) s ON s.store_nk = f.store_nk
+WHERE f.store_nk IS NOT NULL
+GROUP BY ALL"""
+
+FX_RATE_BASIS_SQL = with_sql(lines_sql()) + """
+SELECT CAST(date_trunc('month', CAST(m.t AS DATE)) AS DATE) AS order_month,
+       CASE WHEN m.rate_date IS NULL THEN 'fallback' WHEN m.brl_per_usd = 0 THEN 'zero_rate' ELSE 'published' END
+           AS rate_basis,
+       count(*) AS line_count, CAST(sum(m.amount) AS DECIMAL(28, 2)) AS revenue_brl,
+       CAST(sum(l.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd
+FROM br_money m JOIN order_lines l ON l.order_line_nk = m.order_line_nk AND l.source_system = 'br'
+GROUP BY ALL"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart import storage
+from chronomart.functions.columns import convert_currency
 from chronomart.operators import quality as Q
 from chronomart.operators.conform import union_sources
 from chronomart.operators.history import initial_load, scd2_merge
@@ -267,7 +268,23 @@ def unmatched_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return M.reconcile(wh.classified_lines, wh.sales_by_segment)
+    return M.reconcile(wh.classified_lines)
+
+
+def product_versions_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.product_history_report(Warehouse(spark, _raw(spark, root)).dim_products)
+
+
+def monthly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, _raw(spark, root))
+    return M.sales_by_store(wh.fact_sales, wh.dim_stores)
+
+
+def rate_basis_report(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root)
+    rated = L.with_fx_rate(L.header_line_join(r.br_orders, r.br_order_items), r.exchange_rates)
+    rated = rated.withColumn("revenue_usd", convert_currency("line_revenue_brl", "brl_per_usd"))
+    return M.fx_rate_basis(rated)
 
 
 # --- data checks ---------------------------------------------------------------

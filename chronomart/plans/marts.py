@@ -198,19 +198,43 @@ def sales_preview(fact: DataFrame, n: int = 20, scan: int = 1000) -> DataFrame:
     return fact.limit(scan).distinct().limit(n)
 
 
-def reconcile(lines_classified: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Revenue and units per stage and system; fact plus unmatched must equal the lines."""
-    kept = F.col("reason").isNull()
+def kept_lines(classified: DataFrame) -> DataFrame:
+    """The fact rows of classified lines: those every point-in-time join matched.
 
-    def stage_totals(name: str, rows: DataFrame) -> DataFrame:
+    A line with a time always finds its day, since the calendar spans every
+    order day, so these are exactly the rows of ``fact_sales``.
+    """
+    return classified.where(F.col("reason").isNull()).select(
+        surrogate_key("order_line_nk").alias("sales_fact_sk"), "order_line_nk", "source_system", "ordered_at",
+        "customer_sk", "product_sk", "store_nk", "revenue_usd", "quantity",
+        "customer_segment_at_sale", "customer_loyalty_tier_at_sale", "product_category_at_sale",
+        "catalog_list_price_local_at_sale", "catalog_price_currency_at_sale",
+    )
+
+
+def reconcile(classified: DataFrame) -> DataFrame:
+    """Revenue and units per stage and system; fact plus unmatched must equal the lines.
+
+    ``classified`` should be stored: the stage totals come from one aggregate
+    over it per system and kept flag (a handful of rows), and the rollup stage
+    sums the segment rollup built from its kept lines.
+    """
+    totals = classified.groupBy("source_system", F.col("reason").isNull().alias("_kept")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("revenue_usd").isNull()).alias("null_revenue_count"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+        F.sum("quantity").alias("units"),
+    )
+
+    def stage(name: str, rows: DataFrame) -> DataFrame:
         return rows.groupBy("source_system").agg(
-            F.count(F.lit(1)).alias("line_count"),
-            F.count_if(F.col("revenue_usd").isNull()).alias("null_revenue_count"),
+            F.sum("line_count").cast("long").alias("line_count"),
+            F.sum("null_revenue_count").cast("long").alias("null_revenue_count"),
             F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"),
-            F.sum("quantity").alias("units"),
+            F.sum("units").cast("long").alias("units"),
         ).select(F.lit(name).alias("stage"), "*")
 
-    rollup_row = rollup.agg(
+    rollup_row = sales_by_segment(kept_lines(classified)).agg(
         F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"), F.sum("units_sold").alias("units")
     ).select(
         F.lit("rollup").alias("stage"), F.lit("all").alias("source_system"),
@@ -218,8 +242,57 @@ def reconcile(lines_classified: DataFrame, rollup: DataFrame) -> DataFrame:
         "revenue_usd", "units",
     )
     return (
-        stage_totals("order_lines", lines_classified)
-        .unionByName(stage_totals("fact", lines_classified.where(kept)))
-        .unionByName(stage_totals("unmatched", lines_classified.where(~kept)))
+        stage("order_lines", totals)
+        .unionByName(stage("fact", totals.where(F.col("_kept"))))
+        .unionByName(stage("unmatched", totals.where(~F.col("_kept"))))
         .unionByName(rollup_row)
     )
+
+
+def product_history_report(dim_p: DataFrame) -> DataFrame:
+    """Every product version with its window, category and list price, by key then start."""
+    return dim_p.select(
+        "product_nk", "valid_from", "valid_to", "category_name", "list_price_local", "local_currency"
+    ).orderBy("product_nk", "valid_from")
+
+
+def sales_by_store(fact: DataFrame, stores: DataFrame) -> DataFrame:
+    """Monthly revenue, lines and units per store, with the store's label.
+
+    The fact carries store keys without checking them, so a key may name no
+    store: it is kept with a NULL label and ``known_store`` false.  The fact
+    is combined per store and month before it meets the store dimension.
+    """
+    per_store = (
+        fact.where(F.col("store_nk").isNotNull())
+        .groupBy("store_nk", month_bucket("ordered_at").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("line_count"),
+            F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"),
+            F.sum("quantity").alias("units_sold"),
+        )
+    )
+    labels = stores.select("store_nk", "store_label", F.lit(True).alias("_known"))
+    return per_store.join(labels, "store_nk", "left").select(
+        "store_nk", "store_label", F.coalesce(F.col("_known"), F.lit(False)).alias("known_store"),
+        "order_month", "line_count", "revenue_usd", "units_sold",
+    )
+
+
+def fx_rate_basis(rated_lines: DataFrame) -> DataFrame:
+    """BR lines per order month by how their rate was found: published, fallback or zero.
+
+    ``rated_lines`` are BR lines with ``rate_date``, ``brl_per_usd`` and the
+    BRL amount.  Fallback lines had no rate on or before their day (or no
+    time); zero-rate lines have NULL USD revenue.
+    """
+    basis = (
+        F.when(F.col("rate_date").isNull(), F.lit("fallback"))
+        .when(F.col("brl_per_usd") == 0, F.lit("zero_rate"))
+        .otherwise(F.lit("published"))
+    )
+    return rated_lines.groupBy(month_bucket("ordered_at").alias("order_month"), basis.alias("rate_basis")).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("line_revenue_brl").cast(DecimalType(28, 2)).alias("revenue_brl"),
+        F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"),
+    )

@@ -259,4 +259,8 @@ class Warehouse:
 
     @cached_property
     def classified_lines(self) -> DataFrame:
-        return M.classify_lines(self.stored_order_lines, self.dim_customers, self.dim_products)
+        """Order lines with their at-sale attributes and drop reason, stored once."""
+        return materialize(
+            M.classify_lines(self.stored_order_lines, self.dim_customers, self.dim_products),
+            f"{self.work}/classified_lines",
+        )

@@ -59,6 +59,9 @@ CASES = [
     ("sales_detail", jobs.daily_sales_detail, sql.SALES_DETAIL_SQL),
     ("declared_checks", jobs.declared_checks, sql.DECLARED_CHECKS_SQL),
     ("raw_constraints_report", jobs.raw_constraint_violations, sql.RAW_CONSTRAINTS_REPORT_SQL),
+    ("product_history", jobs.product_versions_report, sql.PRODUCT_HISTORY_REPORT_SQL),
+    ("sales_by_store", jobs.monthly_store_revenue, sql.SALES_BY_STORE_SQL),
+    ("fx_rate_basis", jobs.rate_basis_report, sql.FX_RATE_BASIS_SQL),
 ]
 
 
