@@ -43,9 +43,9 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
 def read_source(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read one raw table with its declared schema; fail on a missing or mistyped column."""
     declared = schema or RAW_SCHEMAS[name]
-    path = table_path(root, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(table_path(root, name))
+    check_schema(name, stored.schema, declared)
+    return stored.select(*declared.fieldNames())
 
 
 class RawTables:
