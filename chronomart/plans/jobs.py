@@ -389,14 +389,18 @@ def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
     """
     r = _raw(spark, root)
     out = out or work_dir(spark, "warehouse-build")
-    ch = stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, f"{out}/customers")
-    ph = stored_schedule(PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, f"{out}/products")
+    ch, ph, _ = storage.run_together(
+        lambda: stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, f"{out}/customers"),
+        lambda: stored_schedule(PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, f"{out}/products"),
+        lambda: storage.write_version(S.stage_sellers(r.br_sellers), f"{out}/dim_stores"),
+    )
     wh = Warehouse(spark, r, work=out, customer_history=ch, product_history=ph)
     lines = wh.stored_order_lines
-    storage.write_version(wh.dim_date, f"{out}/dim_date")
-    dim_c = storage.write_version(wh.dim_customers, f"{out}/dim_customers")
-    dim_p = storage.write_version(wh.dim_products, f"{out}/dim_products")
-    storage.write_version(wh.dim_stores, f"{out}/dim_stores")
+    _, dim_c, dim_p = storage.run_together(
+        lambda: storage.write_version(wh.dim_date, f"{out}/dim_date"),
+        lambda: storage.write_version(wh.dim_customers, f"{out}/dim_customers"),
+        lambda: storage.write_version(wh.dim_products, f"{out}/dim_products"),
+    )
     fact = M.fact_sales(lines, dim_c, dim_p, wh.dim_date)
     fact = materialize(
         fact.withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month")), f"{out}/fact_sales", ["order_month"]

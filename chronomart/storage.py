@@ -7,6 +7,8 @@ readers pick folders by id, so a stop at any point leaves a consistent state.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,3 +49,17 @@ def write_version(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` with ``df`` and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def run_together(*jobs):
+    """Run independent Spark jobs from separate threads and return their results in order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    small jobs that cannot fill the cluster on their own overlap instead of
+    queueing.  The first failure is raised after every job has finished.
+    """
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
