@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart import storage
+from chronomart.operators.conform import latest_per_key
 from chronomart.session import configure
 from chronomart.sources.raw import table_path
 from chronomart.sources.schemas import RAW_SCHEMAS
@@ -116,8 +117,9 @@ def change_winners(
     the first arrival.  Event time decides, with no watermark, so a late
     event that is older than its key's winner changes nothing whenever it
     arrives, and a repeated arrival is a no-op.  State is checkpointed, so a
-    restart continues from the last committed batch.  Each batch writes the
-    full winner table to its own folder; the newest folder is the answer.
+    restart continues from the last committed batch.  Each batch writes only
+    the keys whose winner changed (update mode) to its own folder; the
+    current winners are the newest row per key across those folders.
     """
     configure(spark)
     schema = RAW_SCHEMAS[table]
@@ -142,15 +144,20 @@ def change_winners(
         )
 
     query = (
-        best.writeStream.outputMode("complete")
+        best.writeStream.outputMode("update")
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    ids = storage.batch_ids(spark, out_path)
-    if not ids:
-        out_schema = StructType([schema[c] for c in ordered])
-        return spark.createDataFrame([], out_schema)
-    return spark.read.parquet(f"{out_path}/batch={ids[-1]}")
+    return current_winners(spark, out_path, key, StructType([schema[c] for c in ordered]))
+
+
+def current_winners(spark: SparkSession, out_path: str, key: str, schema: StructType) -> DataFrame:
+    """The newest written row per key across the per-batch update folders."""
+    if not storage.batch_ids(spark, out_path):
+        return spark.createDataFrame([], schema)
+    updates = spark.read.parquet(out_path)
+    cols = schema.fieldNames()
+    return latest_per_key(updates, [key], [F.col("batch")], cols)
