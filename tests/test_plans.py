@@ -62,3 +62,43 @@ def test_publishing_twice_keeps_one_copy(spark, sf001):
     published = jobs.published_fact(spark, sf001)
     assert published.count() == jobs.sales_fact(spark, sf001).count()
     assert spark.table("fact_sales").count() == published.count()
+
+
+def test_hot_key_in_point_in_time_join_is_split(spark):
+    from pyspark.sql import functions as F
+
+    from chronomart.operators.temporal import point_in_time_join
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up facts: a third of them carry one key, as a best-selling product would.
+        facts = spark.range(300_000).select(
+            F.when(F.col("id") % 3 == 0, F.lit("hot"))
+            .otherwise(F.concat(F.lit("k"), (F.col("id") % 5000).cast("string"))).alias("nk"),
+            (F.lit("2024-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.col("id") % 300)).alias("at"),
+        )
+        versions = spark.range(5001).select(
+            F.when(F.col("id") == 5000, F.lit("hot")).otherwise(F.concat(F.lit("k"), F.col("id").cast("string"))).alias("nk"),
+            F.lit("2023-01-01").cast("timestamp_ntz").alias("valid_from"),
+            F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+            F.col("id").alias("sk"),
+        )
+        joined = point_in_time_join(facts, versions, "nk", F.col("at"), {"sk": "sk"})
+        qe = joined._jdf.queryExecution()
+        assert qe.toRdd().count() == 300_000
+        assert "SortMergeJoin(skew=true)" in spark._jvm.PythonSQLUtils.explainString(qe, "formatted")
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
