@@ -19,7 +19,7 @@ RATE = DecimalType(12, 6)
 LOCAL_PRICE = DecimalType(12, 2)
 
 # Text written in place of a NULL part when a surrogate key is hashed.
-NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
+NULL_KEY_PART = "_null_key_part_"
 
 
 def _col(c: Column | str) -> Column:
