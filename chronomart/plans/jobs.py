@@ -469,13 +469,15 @@ def restated_rollup(
     The customer history of the standard schedule is built from ``before``;
     a further run at ``customer_run_at`` takes as feed the latest row per key
     of the changed masters in ``after`` plus the whole log.  The fact and the
-    rollup are then rebuilt on ``after``.
+    rollup are then rebuilt on ``after`` and stored in full.
     """
     base = replay_history(CUSTOMER, customer_masters(before), customer_events(before), STANDARD_SCHEDULE.runs)
     feed = CUSTOMER.latest(union_sources(customer_masters(after), customer_events(after)))
     w = work_dir(spark, "restatement")
     history = materialize(scd2_merge(base, feed, CUSTOMER.key, customer_run_at), f"{w}/history/customers")
-    return Warehouse(spark, after, work=w, customer_history=history).sales_by_segment
+    wh = Warehouse(spark, after, work=w, customer_history=history)
+    fact = storage.write_version(wh.fact_sales, f"{w}/fact_sales")
+    return storage.write_version(M.sales_by_segment(fact), f"{w}/sales_by_segment")
 
 
 def history_after_deletes(
