@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pyarrow.compute as pc
+import pytest
 import pyarrow.parquet as pq
 
 from chronomart.plans import duckdb_sql as sql
@@ -71,3 +72,28 @@ def test_refresh_in_many_batches_with_a_restart(spark, sf0001):
     rollup = R.latest_output(spark, f"{work}/wh/marts", "sales_by_segment")
     assert_same_rows(rollup, sql.RECURRING_REFRESH_SQL, sf0001)
     assert_same_rows(R.latest_output(spark, f"{work}/wh/history/customers"), sql.LATE_CHANGE_EVENTS_SQL, sf0001)
+
+
+def test_refresh_replays_a_failed_batch_exactly_once(spark, sf0001, monkeypatch):
+    landing, work = folder(), folder()
+    raw = RawTables(spark, sf0001)
+    stage_days(sf0001, "customer_changes", landing)
+    stage_days(sf0001, "product_changes", landing)
+    real_build = R.build_marts
+    failures = []
+
+    def build_then_fail(spark_, raw_, histories, out):
+        # The first attempt at the second batch stops after its events and histories are written.
+        if out.endswith("batch=1") and not failures:
+            failures.append(out)
+            raise RuntimeError("stopped mid-batch")
+        return real_build(spark_, raw_, histories, out)
+
+    monkeypatch.setattr(R, "build_marts", build_then_fail)
+    with pytest.raises(Exception, match="stopped mid-batch"):
+        R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=raw, max_files_per_trigger=60)
+    R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=raw, max_files_per_trigger=60)
+    assert failures
+    logs = spark.read.parquet(f"{work}/wh/logs/customer_changes")
+    assert logs.count() == logs.select("event_id").distinct().count()
+    assert_same_rows(R.latest_output(spark, f"{work}/wh/marts", "sales_by_segment"), sql.RECURRING_REFRESH_SQL, sf0001)
