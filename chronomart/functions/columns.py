@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, DecimalType
 # Money types used throughout the warehouse.
 USD = DecimalType(18, 6)
 RATE = DecimalType(12, 6)
-LOCAL_PRICE = DecimalType(12, 2)
 
 # Text written in place of a NULL part when a surrogate key is hashed.
 NULL_KEY_PART = "_null_key_part_"

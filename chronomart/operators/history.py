@@ -51,10 +51,6 @@ def feed_columns(history: DataFrame) -> list[str]:
     return [c for c in history.columns if c not in VERSION_COLUMNS]
 
 
-def history_columns(feed_cols: Sequence[str]) -> list[str]:
-    return ["scd_id", *feed_cols, "valid_from", "valid_to"]
-
-
 def initial_load(feed: DataFrame, key: str, updated_at: str = "updated_at") -> DataFrame:
     """First run: every feed row becomes one open version starting at its change time."""
     return feed.select(

@@ -23,7 +23,6 @@ FACT_COLUMNS = [
     "customer_segment_at_sale", "customer_loyalty_tier_at_sale", "product_category_at_sale",
     "catalog_list_price_local_at_sale", "catalog_price_currency_at_sale",
 ]
-ROLLUP_KEYS = ["customer_segment_at_sale", "customer_loyalty_tier_at_sale", "order_month"]
 
 CUSTOMER_AT_SALE = {
     "customer_sk": "customer_sk",
