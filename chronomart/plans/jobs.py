@@ -321,40 +321,44 @@ def events_without_master(spark: SparkSession, root: str) -> DataFrame:
     return cust.unionByName(prod)
 
 
+DECLARED_CHECKS = (
+    ("customer_feed", ("customer_nk",), ("customer_nk",)),
+    ("product_feed", ("product_nk",), ("product_nk",)),
+    ("order_lines", ("order_line_nk",), ("order_line_nk", "revenue_usd")),
+    ("fact_sales", ("sales_fact_sk", "order_line_nk"), ("sales_fact_sk", "order_line_nk", "customer_sk", "product_sk")),
+)
+
+
 def declared_check_counts(
     customer_feed_df: DataFrame, product_feed_df: DataFrame, lines: DataFrame, fact: DataFrame
 ) -> DataFrame:
-    """The warehouse's 13 declared checks with their failure counts (0 passes)."""
-    checks = [
-        ("customer_feed", customer_feed_df, "customer_nk", "unique"),
-        ("customer_feed", customer_feed_df, "customer_nk", "not_null"),
-        ("product_feed", product_feed_df, "product_nk", "unique"),
-        ("product_feed", product_feed_df, "product_nk", "not_null"),
-        ("order_lines", lines, "order_line_nk", "unique"),
-        ("order_lines", lines, "order_line_nk", "not_null"),
-        ("order_lines", lines, "revenue_usd", "not_null"),
-        ("fact_sales", fact, "sales_fact_sk", "unique"),
-        ("fact_sales", fact, "order_line_nk", "unique"),
-        ("fact_sales", fact, "sales_fact_sk", "not_null"),
-        ("fact_sales", fact, "order_line_nk", "not_null"),
-        ("fact_sales", fact, "customer_sk", "not_null"),
-        ("fact_sales", fact, "product_sk", "not_null"),
-    ]
+    """The warehouse's 13 declared checks with their failure counts (0 passes).
+
+    Per relation, every NOT NULL check is one ``count_if`` of a single
+    aggregate and every uniqueness check one grouping; pass stored relations
+    so each is scanned rather than recomputed.
+    """
+    frames = {"customer_feed": customer_feed_df, "product_feed": product_feed_df, "order_lines": lines, "fact_sales": fact}
     rows = []
-    for relation, df, column, check in checks:
-        counted = Q.unique_failures(df, column) if check == "unique" else Q.not_null_failures(df, column)
-        rows.append(counted.select(
-            F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), F.lit(check).alias("check"),
-            F.col("failures").cast("long").alias("failures"),
-        ))
+    for relation, unique_cols, not_null_cols in DECLARED_CHECKS:
+        df = frames[relation]
+        for column in unique_cols:
+            rows.append(Q.unique_failures(df, column).select(
+                F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), F.lit("unique").alias("check"),
+                F.col("failures").cast("long").alias("failures"),
+            ))
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null_cols])
+        stacked = ", ".join(f"'{c}', `{c}`" for c in not_null_cols)
+        rows.append(counts.selectExpr(
+            f"'{relation}' AS relation", f"stack({len(not_null_cols)}, {stacked}) AS (column_name, failures)"
+        ).select("relation", "column_name", F.lit("not_null").alias("check"), F.col("failures").cast("long")))
     return union_sources(*rows)
 
 
 def declared_checks(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return declared_check_counts(
-        customer_feed(spark, root), product_feed(spark, root), wh.stored_order_lines, wh.fact_sales
-    )
+    fact = materialize(wh.fact_sales, f"{wh.work}/fact_sales")
+    return declared_check_counts(customer_feed(spark, root), product_feed(spark, root), wh.stored_order_lines, fact)
 
 
 def raw_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
