@@ -241,8 +241,11 @@ def monthly_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_current_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rollup by current segment; the customer dimension feeds three joins, so it is stored once."""
     wh = Warehouse(spark, _raw(spark, root))
-    return M.sales_by_current_segment(wh.fact_sales, wh.dim_customers)
+    dim_c = materialize(wh.dim_customers, f"{wh.work}/dim_customers")
+    fact = M.fact_sales(wh.stored_order_lines, dim_c, wh.dim_products, wh.dim_date)
+    return M.sales_by_current_segment(fact, dim_c)
 
 
 def revenue_in_time_order(spark: SparkSession, root: str) -> DataFrame:
@@ -427,8 +430,9 @@ def publish(df: DataFrame, path: str, view: str) -> DataFrame:
 def published_fact(spark: SparkSession, root: str) -> DataFrame:
     """Publish the sales fact twice at one location; readers see one full copy."""
     path = f"{work_dir(spark, 'published')}/fact_sales"
-    publish(Warehouse(spark, _raw(spark, root)).fact_sales, path, "fact_sales")
-    return publish(Warehouse(spark, _raw(spark, root)).fact_sales, path, "fact_sales")
+    fact = Warehouse(spark, _raw(spark, root)).fact_sales
+    publish(fact, path, "fact_sales")
+    return publish(fact, path, "fact_sales")
 
 
 def landed_customer_changes(spark: SparkSession, root: str) -> DataFrame:
