@@ -82,12 +82,12 @@ def test_refresh_replays_a_failed_batch_exactly_once(spark, sf0001, monkeypatch)
     real_build = R.build_marts
     failures = []
 
-    def build_then_fail(spark_, raw_, histories, out):
+    def build_then_fail(spark_, raw_, histories, out, *rest):
         # The first attempt at the second batch stops after its events and histories are written.
         if out.endswith("batch=1") and not failures:
             failures.append(out)
             raise RuntimeError("stopped mid-batch")
-        return real_build(spark_, raw_, histories, out)
+        return real_build(spark_, raw_, histories, out, *rest)
 
     monkeypatch.setattr(R, "build_marts", build_then_fail)
     with pytest.raises(Exception, match="stopped mid-batch"):
