@@ -132,8 +132,9 @@ def load_csv_drops(
     (path, accepted, reason) is written to ``report_path``.  Returns the log.
     """
     drop_schema = StructType(schema.fields[:-1])
-    present = [f for f in files if storage.exists(spark, f)]
-    missing = [f for f in files if not storage.exists(spark, f)]
+    found = [storage.exists(spark, f) for f in files]
+    present = [f for f, ok in zip(files, found) if ok]
+    missing = [f for f, ok in zip(files, found) if not ok]
     stored = storage.read_or_empty(spark, log_path, schema)
     report_rows = [(f, False, "file missing") for f in missing]
     if present:
