@@ -187,6 +187,13 @@ def run_schedule(
     return history
 
 
+# Raw tables the marts read.
+WAREHOUSE_TABLES = (
+    "br_customers", "us_customers", "br_sellers", "br_products", "us_products", "br_orders",
+    "br_order_items", "us_orders", "exchange_rates", "customer_changes", "product_changes",
+)
+
+
 class Warehouse:
     """Marts over one set of raw tables; each relation is built at most once per instance."""
 
@@ -200,7 +207,7 @@ class Warehouse:
         product_history: DataFrame | None = None,
     ):
         self.spark = configure(spark)
-        self.raw = raw
+        self.raw = raw.load(*WAREHOUSE_TABLES)
         self.schedule = schedule
         self._work = work
         self._customer_history = customer_history

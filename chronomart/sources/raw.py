@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from chronomart.storage import run_together
 
 
 class SchemaMismatch(ValueError):
@@ -66,6 +67,13 @@ class RawTables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def load(self, *names: str) -> "RawTables":
+        """Validate several tables at once; their footers are read side by side."""
+        todo = [n for n in names if n not in self._frames]
+        frames = run_together(*[(lambda n=n: read_source(self.spark, self.root, n)) for n in todo])
+        self._frames.update(zip(todo, frames))
+        return self
+
     def replace(self, **frames: DataFrame) -> "RawTables":
         """A view of the same landing folder with some tables swapped for edited copies."""
         merged = dict(self._frames)
