@@ -35,6 +35,7 @@ JOBS = {
     "sales_by_current_segment": jobs.monthly_current_segment_revenue,
     "sales_by_store": jobs.monthly_store_revenue,
     "fx_rate_basis": jobs.rate_basis_report,
+    "segment_migration": jobs.segment_moves,
     "unmatched_lines": jobs.unmatched_lines,
     "reconciliation": jobs.revenue_reconciliation,
     "declared_checks": jobs.declared_checks,

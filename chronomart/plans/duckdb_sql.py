@@ -551,3 +551,17 @@ SELECT CAST(date_trunc('month', CAST(m.t AS DATE)) AS DATE) AS order_month,
        CAST(sum(l.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd
 FROM br_money m JOIN order_lines l ON l.order_line_nk = m.order_line_nk AND l.source_system = 'br'
 GROUP BY ALL"""
+
+SEGMENT_MIGRATION_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE), history_sql("cust", "cust_cand", "customer_nk", CUSTOMER_COLS)
+) + """,
+moves AS (
+    SELECT customer_nk, valid_from, segment_label,
+           lag(segment_label) OVER (PARTITION BY customer_nk ORDER BY valid_from) AS from_segment,
+           row_number() OVER (PARTITION BY customer_nk ORDER BY valid_from) AS n
+    FROM cust_hist
+)
+SELECT CAST(date_trunc('month', CAST(valid_from AS DATE)) AS DATE) AS change_month, from_segment,
+       segment_label AS to_segment, count(DISTINCT customer_nk) AS customers, count(*) AS changes
+FROM moves WHERE n > 1 AND from_segment IS DISTINCT FROM segment_label
+GROUP BY ALL"""

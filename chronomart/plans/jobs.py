@@ -278,6 +278,10 @@ def product_versions_report(spark: SparkSession, root: str) -> DataFrame:
     return M.product_history_report(Warehouse(spark, _raw(spark, root)).dim_products)
 
 
+def segment_moves(spark: SparkSession, root: str) -> DataFrame:
+    return M.segment_migration(Warehouse(spark, _raw(spark, root)).dim_customers)
+
+
 def monthly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
     return M.sales_by_store(wh.fact_sales, wh.dim_stores)

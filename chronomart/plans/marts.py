@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -295,3 +295,23 @@ def fx_rate_basis(rated_lines: DataFrame) -> DataFrame:
         F.sum("line_revenue_brl").cast(DecimalType(28, 2)).alias("revenue_brl"),
         F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"),
     )
+
+
+def segment_migration(dim_c: DataFrame) -> DataFrame:
+    """Customers moving between segments, per month of the move.
+
+    Consecutive versions of one key whose segment differs (NULL-safe) form a
+    move from the earlier segment to the later one, dated by the later
+    version's start.  The window runs per key over its versions only.
+    """
+    w = Window.partitionBy("customer_nk").orderBy("valid_from")
+    moves = dim_c.select(
+        "customer_nk", "valid_from", "segment_label",
+        F.lag("segment_label").over(w).alias("from_segment"),
+        F.row_number().over(w).alias("_n"),
+    ).where((F.col("_n") > 1) & ~F.col("from_segment").eqNullSafe(F.col("segment_label")))
+    return moves.groupBy(
+        F.trunc(F.to_date("valid_from"), "month").alias("change_month"),
+        "from_segment",
+        F.col("segment_label").alias("to_segment"),
+    ).agg(F.countDistinct("customer_nk").alias("customers"), F.count(F.lit(1)).alias("changes"))

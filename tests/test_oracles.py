@@ -62,6 +62,7 @@ CASES = [
     ("product_history", jobs.product_versions_report, sql.PRODUCT_HISTORY_REPORT_SQL),
     ("sales_by_store", jobs.monthly_store_revenue, sql.SALES_BY_STORE_SQL),
     ("fx_rate_basis", jobs.rate_basis_report, sql.FX_RATE_BASIS_SQL),
+    ("segment_migration", jobs.segment_moves, sql.SEGMENT_MIGRATION_SQL),
 ]
 
 
