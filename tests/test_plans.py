@@ -102,3 +102,15 @@ def test_hot_key_in_point_in_time_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_validated_reads_keep_filter_pushdown(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from chronomart.sources.raw import read_source
+
+    orders = read_source(spark, sf001, "br_orders")
+    filtered = orders.where(F.col("order_purchase_timestamp") >= F.lit("2024-01-01").cast("timestamp")).select("order_id")
+    plan = explain(filtered)
+    assert re.search(r"PushedFilters: \[[^\]]*order_purchase_timestamp", plan)
+    assert re.search(r"ReadSchema: struct<order_id:string,order_purchase_timestamp:timestamp>", plan)
