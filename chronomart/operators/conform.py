@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,17 +19,17 @@ def union_sources(*frames: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def row_ordering(order_by: Sequence[Column], columns: Sequence[str], tie_break_on_row: bool = False) -> Column:
-    """A struct that orders rows by ``order_by`` left to right.
+def row_ordering(order_by: Sequence[Column], columns: Sequence[str], tie_break_on_row: bool = False) -> list[Column]:
+    """Descending sort keys that rank rows by ``order_by`` left to right (NULL lowest).
 
     With ``tie_break_on_row`` a hash of the row follows, separating rows that
     tie on every ordering field yet differ.  It reads every column, so it is
     only worth it when the ordering is not unique up to identical rows.
     """
-    fields = [o.alias(f"_o{i}") for i, o in enumerate(order_by)]
+    keys = [o.desc_nulls_last() for o in order_by]
     if tie_break_on_row:
-        fields.append(F.xxhash64(*[F.col(c) for c in columns]).alias("_row_hash"))
-    return F.struct(*fields)
+        keys.append(F.xxhash64(*[F.col(c) for c in columns]).desc())
+    return keys
 
 
 def best_per_group(
@@ -41,16 +41,24 @@ def best_per_group(
 ) -> DataFrame:
     """One row per group: the values of ``columns`` from the group's greatest row.
 
-    Each column is its own ``max_by`` over the same row ordering, so every
-    output column comes from the same row as long as the ordering is unique
-    within a group up to identical rows (else pass ``tie_break_on_row``).
-    Catalyst drops the aggregates, and the scanned columns, that no consumer
-    reads.  ``max_by`` is combined map-side before the shuffle, so a group
-    holding a third of all rows sends at most one row per map task; a window
-    with ``row_number`` would send the whole group to one task.
+    A top-1 ``row_number`` per group.  Spark plans it with a partial
+    ``WindowGroupLimit`` before the shuffle, so each map task sends at most
+    one row per group: a group holding a third of all rows never travels
+    whole.  Columns stay flat, so Catalyst drops those no consumer reads,
+    down to the scan.  The ordering must be unique within a group up to
+    identical rows (else pass ``tie_break_on_row``) for the pick to be
+    deterministic.
     """
-    ordering = row_ordering(order_by, columns, tie_break_on_row).alias("_ord")
-    return df.groupBy(*groups).agg(*[F.max_by(F.col(c), ordering).alias(c) for c in columns])
+    group_cols = [g if isinstance(g, Column) else F.col(g) for g in groups]
+    names = [df.select(g).columns[0] for g in group_cols]
+    tagged = df.select(*[g.alias(f"_g{i}") for i, g in enumerate(group_cols)], *[F.col(c) for c in df.columns])
+    w = Window.partitionBy(*[F.col(f"_g{i}") for i in range(len(group_cols))]).orderBy(
+        *row_ordering(order_by, columns, tie_break_on_row)
+    )
+    top = tagged.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    return top.select(
+        *[F.col(f"_g{i}").alias(n) for i, n in enumerate(names)], *[F.col(c) for c in columns if c not in names]
+    )
 
 
 def latest_per_key(
