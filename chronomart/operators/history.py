@@ -137,7 +137,7 @@ def advance_cycles(
     stays in the feed, each run's feed row is the running best, and a run
     opens a version exactly when the best arrival of that run is newer than
     everything the key has seen.  Per key and run, the best arrival is picked
-    with map-side combined ``max_by``; the survivors (at most one per key and
+    with a top-1 per group trimmed map-side; the survivors (at most one per key and
     run) are stacked after the key's open version and ranked in one window.
     Closed versions pass through untouched.  Columns stay flat all the way, so
     Catalyst drops the ones no consumer reads before the shuffle.
