@@ -9,6 +9,7 @@ Commands
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -54,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     build = sub.add_parser("build")
     build.add_argument("landing")
     build.add_argument("out")
+    build.add_argument("--run-at", type=dt.datetime.fromisoformat, nargs="+", metavar="TIME", help="snapshot run times in UTC instead of the standing schedule")
     refresh = sub.add_parser("refresh")
     refresh.add_argument("landing")
     refresh.add_argument("warehouse")
@@ -75,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"chronomart-{args.command}").getOrCreate()
     if args.command == "build":
-        jobs.build_warehouse(spark, args.landing, args.out)
+        jobs.build_warehouse(spark, args.landing, args.out, args.run_at)
     elif args.command == "refresh":
         R.refresh(
             spark, args.landing, args.warehouse, args.checkpoint, max_files_per_trigger=args.max_files_per_trigger

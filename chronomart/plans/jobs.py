@@ -9,6 +9,8 @@ Each job takes a Spark session and the folder of raw landing tables
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,11 @@ from chronomart.plans.warehouse import (
     CUSTOMER,
     PRODUCT,
     STANDARD_SCHEDULE,
+    Entity,
     Warehouse,
     customer_events,
     customer_masters,
+    history_from_runs,
     materialize,
     product_events,
     product_masters,
@@ -157,7 +161,7 @@ def calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def order_date_keys(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return M.date_key_join(wh.stored_order_lines, wh.dim_date).select("order_line_nk", "order_date_id")
+    return M.date_key_join(wh.order_lines, wh.dim_date).select("order_line_nk", "order_date_id")
 
 
 # --- histories and dimensions --------------------------------------------------
@@ -219,14 +223,14 @@ def history_defects(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_at_sale(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return M.pit_customers(wh.order_lines, wh.dim_customers).select(
+    return M.pit_customers(wh.order_lines, wh.stored_dim_customers).select(
         "order_line_nk", "customer_sk", "customer_segment_at_sale", "customer_loyalty_tier_at_sale"
     )
 
 
 def product_at_sale(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return M.pit_products(wh.order_lines, wh.dim_products).select(
+    return M.pit_products(wh.order_lines, wh.stored_dim_products).select(
         "order_line_nk", "product_sk", "product_category_at_sale", "catalog_list_price_local_at_sale",
         "catalog_price_currency_at_sale",
     )
@@ -243,8 +247,7 @@ def monthly_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
 def monthly_current_segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Monthly rollup by current segment; the customer dimension feeds three joins, so it is stored once."""
     wh = Warehouse(spark, _raw(spark, root))
-    dim_c = materialize(wh.dim_customers, f"{wh.work}/dim_customers")
-    fact = M.fact_sales(wh.stored_order_lines, dim_c, wh.dim_products, wh.dim_date)
+    dim_c, fact = wh.stored_dim_customers, wh.fact_sales
     return M.sales_by_current_segment(fact, dim_c)
 
 
@@ -266,7 +269,7 @@ def fact_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_lines(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    return M.pit_unmatched_lines(wh.stored_order_lines, wh.dim_customers, wh.dim_products)
+    return M.pit_unmatched_lines(wh.order_lines, wh.stored_dim_customers, wh.stored_dim_products)
 
 
 def revenue_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -391,18 +394,29 @@ def raw_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- build, publish, streams ------------------------------------------------------
 
-def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, root: str, out: str | None = None, run_times: Sequence[dt.datetime] | None = None
+) -> DataFrame:
     """Build and check every history and mart; returns the stored segment rollup.
 
+    Histories follow the standing schedule, or start empty and are built by runs at
+    ``run_times`` (UTC); only events that arrived before the last run are seen.
+
     Writes ``history/customers``, ``history/products`` (every schedule run),
     the four dimensions, the fact (partitioned by order month), the rollup and
     the declared check counts below ``out``.
     """
     r = _raw(spark, root)
     out = out or work_dir(spark, "warehouse-build")
+
+    def history(entity: Entity, masters: DataFrame, events: DataFrame, path: str) -> DataFrame:
+        if run_times:
+            return storage.write_version(history_from_runs(entity, masters, events, run_times), f"{path}/history")
+        return stored_schedule(entity, masters, events, STANDARD_SCHEDULE, path)
+
     ch, ph, _ = storage.run_together(
-        lambda: stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, f"{out}/customers"),
-        lambda: stored_schedule(PRODUCT, product_masters(r), product_events(r), STANDARD_SCHEDULE, f"{out}/products"),
+        lambda: history(CUSTOMER, customer_masters(r), customer_events(r), f"{out}/customers"),
+        lambda: history(PRODUCT, product_masters(r), product_events(r), f"{out}/products"),
         lambda: storage.write_version(S.stage_sellers(r.br_sellers), f"{out}/dim_stores"),
     )
     wh = Warehouse(spark, r, work=out, customer_history=ch, product_history=ph)
@@ -412,10 +426,9 @@ def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
         lambda: storage.write_version(wh.dim_customers, f"{out}/dim_customers"),
         lambda: storage.write_version(wh.dim_products, f"{out}/dim_products"),
     )
-    fact = M.fact_sales(lines, dim_c, dim_p, wh.dim_date)
-    fact = materialize(
-        fact.withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month")), f"{out}/fact_sales", ["order_month"]
-    ).select(*M.FACT_COLUMNS)
+    fact = M.fact_sales(lines, dim_c, dim_p).withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month"))
+    # A month's rows are gathered before the write, in as many tasks as its size needs: few files, no hot task.
+    fact = materialize(fact.hint("rebalance", "order_month"), f"{out}/fact_sales", ["order_month"]).select(*M.FACT_COLUMNS)
     rollup = storage.write_version(M.sales_by_segment(fact), f"{out}/sales_by_segment")
     feeds_c = CUSTOMER.latest(union_sources(customer_masters(r), customer_events(r)))
     feeds_p = PRODUCT.latest(union_sources(product_masters(r), product_events(r)))
@@ -423,10 +436,23 @@ def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
     return rollup
 
 
+def build_at_chosen_times(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse from two runs: one in mid 2023, and one after everything has arrived."""
+    r = _raw(spark, root)
+    arrived = r.customer_changes.select("loaded_at").union(r.product_changes.select("loaded_at"))
+    last = arrived.agg(F.date_format(F.max("loaded_at") + F.expr("INTERVAL 1 DAY"), "yyyy-MM-dd HH:mm:ss")).first()[0]
+    first = dt.datetime(2023, 7, 1)
+    times = [first, max(dt.datetime.fromisoformat(last), first + dt.timedelta(days=1)) if last else first + dt.timedelta(days=1)]
+    return build_warehouse(spark, root, run_times=times)
+
+
 def publish(df: DataFrame, path: str, view: str) -> DataFrame:
-    """Store ``df`` at ``path``, fully replacing any earlier copy, and name a view over it."""
-    df.write.mode("overwrite").parquet(path)
-    stored = df.sparkSession.read.parquet(path)
+    """Store ``df`` as a new version below ``path`` and point the view at it once it is complete.
+
+    Readers of the earlier version keep it: a failed or running write never
+    touches what the view names.
+    """
+    stored = storage.write_version(df, f"{path}/version={uuid.uuid4().hex}")
     stored.createOrReplaceTempView(view)
     return df.sparkSession.table(view)
 
@@ -434,9 +460,8 @@ def publish(df: DataFrame, path: str, view: str) -> DataFrame:
 def published_fact(spark: SparkSession, root: str) -> DataFrame:
     """Publish the sales fact twice at one location; readers see one full copy."""
     path = f"{work_dir(spark, 'published')}/fact_sales"
-    fact = Warehouse(spark, _raw(spark, root)).fact_sales
-    publish(fact, path, "fact_sales")
-    return publish(fact, path, "fact_sales")
+    first = publish(Warehouse(spark, _raw(spark, root)).fact_sales, path, "fact_sales")
+    return publish(first, path, "fact_sales")
 
 
 def landed_customer_changes(spark: SparkSession, root: str) -> DataFrame:

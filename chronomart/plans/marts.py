@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from chronomart.functions.columns import calendar_columns, month_bucket, surrogate_key
+from chronomart.functions.columns import calendar_columns, date_id, month_bucket, surrogate_key
 from chronomart.operators.temporal import date_bounds, point_in_time_join
 
 REVENUE_SUM = DecimalType(28, 6)
@@ -73,8 +73,7 @@ def calendar_between(spark: SparkSession, first: dt.date | None, last: dt.date |
 def dim_date(spark: SparkSession, lines: DataFrame) -> DataFrame:
     """Calendar covering every day from the first to the last order day.
 
-    The bounds are one aggregate over the order times; run it on stored order
-    lines so the lines are not computed twice.
+    The bounds are one aggregate that reads only keys and order times.
     """
     b = order_date_bounds(lines).first()
     return calendar_between(spark, b["min_day"], b["max_day"])
@@ -105,12 +104,15 @@ def pit_products(lines: DataFrame, dim_p: DataFrame, how: str = "inner") -> Data
     return point_in_time_join(lines, dim_p, "product_nk", wall_clock(), PRODUCT_AT_SALE, how)
 
 
-def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per order line that matches a customer version, a product version and a day.
+def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+    """One row per order line that matches a customer version and a product version.
 
-    Store keys are carried, not checked.  A NULL revenue stays NULL.
+    The calendar covers every order day, so the day's key is computed rather than
+    looked up; lines without a time match no version.  Store keys are carried,
+    not checked.  A NULL revenue stays NULL.  Pass stored dimensions: a join whose sides both come
+    straight from a shuffle lets Spark split a best-selling product's lines.
     """
-    matched = date_key_join(pit_products(pit_customers(lines, dim_c), dim_p), calendar)
+    matched = pit_products(pit_customers(lines, dim_c), dim_p).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
     return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:])
 
 
@@ -188,13 +190,9 @@ def segment_report(rollup: DataFrame) -> DataFrame:
     return rollup.orderBy(F.col("order_month").asc(), F.col("customer_segment_at_sale").asc_nulls_last())
 
 
-def sales_preview(fact: DataFrame, n: int = 20, scan: int = 1000) -> DataFrame:
-    """Any ``n`` distinct fact rows; the limit is the point of a preview.
-
-    Distinct rows are taken from the first ``scan`` rows, so the preview never
-    de-duplicates the whole fact.
-    """
-    return fact.limit(scan).distinct().limit(n)
+def sales_preview(fact: DataFrame, n: int = 20) -> DataFrame:
+    """Any ``n`` fact rows, all different because line keys are unique; the limit is the point of a preview."""
+    return fact.limit(n)
 
 
 def kept_lines(classified: DataFrame) -> DataFrame:

@@ -19,13 +19,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.operators.conform import latest_per_key
+from chronomart.operators.conform import latest_per_key, union_sources
 from chronomart.operators.history import advance_cycles, cycle_of, initial_load, scd2_merge
 from chronomart.plans import lines as L
 from chronomart.plans import marts as M
 from chronomart.plans import staging as S
 from chronomart.session import configure, work_dir
 from chronomart.sources.raw import RawTables
+from chronomart.storage import run_together
 
 
 def quarter_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
@@ -122,6 +123,20 @@ def replay_history(
     )
 
 
+def history_from_runs(entity: Entity, masters: DataFrame, events: DataFrame, run_times: Sequence[dt.datetime]) -> DataFrame:
+    """History built from nothing by runs at chosen times.
+
+    The first run opens one version per key of the masters and the events that
+    had arrived by then; later runs apply what arrived between.  Events that
+    arrive after the last run are not seen.
+    """
+    run_times = sorted(run_times)
+    cycle = F.coalesce(cycle_of(F.col("loaded_at"), run_times), F.lit(len(run_times) + 1))
+    first = initial_load(entity.latest(union_sources(masters, events.where(cycle == 1))), entity.key)
+    later = events.withColumn("_cycle", cycle).where((F.col("_cycle") > 1) & (F.col("_cycle") <= len(run_times)))
+    return advance_cycles(first, later, entity.key, "_cycle", S.feed_order(), has_closed_versions=False)
+
+
 def stored_schedule(
     entity: Entity,
     masters: DataFrame,
@@ -187,13 +202,6 @@ def run_schedule(
     return history
 
 
-# Raw tables the marts read.
-WAREHOUSE_TABLES = (
-    "br_customers", "us_customers", "br_sellers", "br_products", "us_products", "br_orders",
-    "br_order_items", "us_orders", "exchange_rates", "customer_changes", "product_changes",
-)
-
-
 class Warehouse:
     """Marts over one set of raw tables; each relation is built at most once per instance."""
 
@@ -207,7 +215,7 @@ class Warehouse:
         product_history: DataFrame | None = None,
     ):
         self.spark = configure(spark)
-        self.raw = raw.load(*WAREHOUSE_TABLES)
+        self.raw = raw
         self.schedule = schedule
         self._work = work
         self._customer_history = customer_history
@@ -221,7 +229,7 @@ class Warehouse:
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        r = self.raw
+        r = self.raw.load("br_orders", "br_order_items", "us_orders", "exchange_rates")
         return L.order_lines(r.br_orders, r.br_order_items, r.us_orders, r.exchange_rates)
 
     @cached_property
@@ -232,12 +240,14 @@ class Warehouse:
     def customer_history(self) -> DataFrame:
         if self._customer_history is not None:
             return self._customer_history
+        self.raw.load("br_customers", "us_customers", "customer_changes")
         return replay_history(CUSTOMER, customer_masters(self.raw), customer_events(self.raw), self.schedule.runs)
 
     @cached_property
     def product_history(self) -> DataFrame:
         if self._product_history is not None:
             return self._product_history
+        self.raw.load("br_products", "us_products", "product_changes")
         return replay_history(PRODUCT, product_masters(self.raw), product_events(self.raw), self.schedule.runs)
 
     @cached_property
@@ -248,17 +258,30 @@ class Warehouse:
     def dim_products(self) -> DataFrame:
         return M.dim_products(self.product_history)
 
+    @cached_property
+    def stored_dim_customers(self) -> DataFrame:
+        """The dimension as point-in-time joins need it: read from storage, so that hot keys can be split."""
+        return materialize(self.dim_customers, f"{self.work}/join_customers")
+
+    @cached_property
+    def stored_dim_products(self) -> DataFrame:
+        return materialize(self.dim_products, f"{self.work}/join_products")
+
+    def _store_dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Both stored dimensions, written side by side."""
+        return tuple(run_together(lambda: self.stored_dim_customers, lambda: self.stored_dim_products))
+
     @cached_property
     def dim_stores(self) -> DataFrame:
         return S.stage_sellers(self.raw.br_sellers)
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return M.dim_date(self.spark, self.stored_order_lines)
+        return M.dim_date(self.spark, self.order_lines)
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return M.fact_sales(self.stored_order_lines, self.dim_customers, self.dim_products, self.dim_date)
+        return M.fact_sales(self.order_lines, *self._store_dimensions())
 
     @cached_property
     def sales_by_segment(self) -> DataFrame:
@@ -268,6 +291,6 @@ class Warehouse:
     def classified_lines(self) -> DataFrame:
         """Order lines with their at-sale attributes and drop reason, stored once."""
         return materialize(
-            M.classify_lines(self.stored_order_lines, self.dim_customers, self.dim_products),
+            M.classify_lines(self.order_lines, *self._store_dimensions()),
             f"{self.work}/classified_lines",
         )

@@ -16,7 +16,7 @@ _UNUSED_NULL_TOKEN = "\u0001"
 _CORRUPT = "_corrupt_record"
 
 
-def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, time_format: str) -> DataFrame:
+def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, time_format: str | None = None) -> DataFrame:
     """All drop files in one scan, each row tagged with its file and a corruption flag.
 
     Columns bind by position; a row with too few or too many fields, or a
@@ -27,19 +27,19 @@ def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, ti
         spark.read.schema(scan_schema)
         .options(
             header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT, multiLine=True,
-            escape='"', nullValue=_UNUSED_NULL_TOKEN, timestampNTZFormat=time_format,
-            timestampFormat=time_format, enforceSchema=True,
+            escape='"', nullValue=_UNUSED_NULL_TOKEN, enforceSchema=True,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+            **({"timestampNTZFormat": time_format, "timestampFormat": time_format} if time_format else {}),
         )
         .csv(list(files))
         .withColumn("_file", F.expr("parse_url(_metadata.file_path, 'PATH')"))
     )
-    # Files are matched by the path part of their URI; the file list is a
-    # small driver-side argument, so its order table is broadcast.
+    # Files are matched by the path part of their URI.
     qualified = [_qualify(spark, f) for f in files]
     order = spark.createDataFrame(
         [(q, i) for i, q in enumerate(qualified)], "_file string, _file_idx int"
     )
-    return rows.join(F.broadcast(order), "_file", "inner")
+    return rows.join(order, "_file", "inner")
 
 
 def _qualify(spark: SparkSession, path: str) -> str:
@@ -122,12 +122,13 @@ def load_csv_drops(
     log_path: str,
     report_path: str,
     work: str,
-    time_format: str = "yyyy-MM-dd HH:mm:ss",
+    time_format: str | None = None,
 ) -> DataFrame:
     """Append CSV drops (header, columns by position) to a change log, each file whole or not at all.
 
     ``schema`` is the log's schema; the drop carries every column but the
-    last, ``loaded_at``, which is stamped with the load time.  Files are
+    last, ``loaded_at``, which is stamped with the load time.  Times may carry a
+    fraction of a second unless ``time_format`` says otherwise.  Files are
     considered in the given order; a missing file fails.  One row per file
     (path, accepted, reason) is written to ``report_path``.  Returns the log.
     """

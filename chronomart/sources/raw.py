@@ -8,6 +8,7 @@ prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,10 @@ def read_source(spark: SparkSession, root: str, name: str, schema: StructType |
     declared = schema or RAW_SCHEMAS[name]
     stored = spark.read.parquet(table_path(root, name))
     check_schema(name, stored.schema, declared)
+    files = stored.inputFiles()
+    if len(files) > 1:  # Spark takes the schema from one file and reads a column that others lack as NULL
+        with ThreadPoolExecutor(max_workers=16) as pool:
+            list(pool.map(lambda f: check_schema(f"{name} ({f})", spark.read.parquet(f).schema, declared), files))
     return stored.select(*declared.fieldNames())
 
 

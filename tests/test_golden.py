@@ -1,15 +1,15 @@
-"""A small hand-checked warehouse: 17 BR and 17 US orders, four rates, one day of changes.
+"""A small warehouse with round figures: four BR and three US orders, two rates, one day of changes.
 
-Every expected figure was worked out by hand from these rows (BR revenue is
-price plus freight divided by the rate in force on the order day, rounded
-half up to 6 places; US revenue is sales net of discount).
+All rows are made up for the test.  Their amounts divide evenly, so every
+expected figure can be checked in one's head: BR revenue is price plus freight
+over the day's rate (5 before the first one), US revenue is sales net of discount.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import tempfile
-from decimal import Decimal
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,177 +23,107 @@ from chronomart.sources.raw import RawTables
 from chronomart.sources.schemas import RAW_SCHEMAS
 from chronomart.sources.tables import update_rows
 
-T0 = dt.datetime(2024, 1, 1, 8, 0)
-D = Decimal
-
-# Customers with segment and tier (made up for the test).
-BR_CUSTOMERS = [
-    ("oc1", "value_seeker", "standard"), ("oc2", "premium", "gold"), ("oc3", "mid_market", "silver"),
-    ("oc4", "value_seeker", "standard"), ("oc5", "enterprise", "platinum"), ("oc6", "premium", "gold"),
-    ("oc7", "value_seeker", "standard"), ("oc8", "mid_market", "silver"), ("oc9", "high_value", "standard"),
-    ("oc10", "enterprise", "platinum"),
-]
-US_CUSTOMERS = [
-    ("sc1", "Consumer", "standard"), ("sc2", "Corporate", "silver"), ("sc3", "Home Office", "standard"),
-    ("sc4", "Consumer", "gold"), ("sc5", "Corporate", "silver"), ("sc6", "Consumer", "standard"),
-    ("sc7", "Home Office", "gold"), ("sc8", "Consumer", "standard"), ("sc9", "Small Business", "platinum"),
-    ("sc10", "Corporate", "silver"),
-]
-# BR orders: id, day in 2024, customer, product, price, freight.
-BR_ORDERS = [
-    ("oo1", "01-15", "oc1", "op1", "115.50", "12.00"), ("oo2", "02-10", "oc2", "op2", "430.00", "35.00"),
-    ("oo3", "02-20", "oc3", "op3", "79.90", "8.50"), ("oo4", "03-01", "oc4", "op4", "210.00", "22.00"),
-    ("oo5", "03-18", "oc5", "op5", "1850.00", "95.00"), ("oo6", "04-02", "oc1", "op4", "205.00", "18.00"),
-    ("oo7", "04-10", "oc3", "op2", "420.00", "30.00"), ("oo8", "02-25", "oc6", "op6", "52.00", "14.00"),
-    ("oo9", "03-12", "oc7", "op7", "74.00", "11.50"), ("oo10", "03-22", "oc8", "op8", "335.00", "28.00"),
-    ("oo11", "04-08", "oc9", "op9", "27.50", "6.00"), ("oo12", "04-12", "oc10", "op10", "189.00", "20.00"),
-    ("oo13", "04-18", "oc6", "op1", "118.00", "15.00"), ("oo14", "04-20", "oc7", "op3", "82.00", "10.00"),
-    ("oo15", "04-22", "oc8", "op5", "1900.00", "88.00"), ("oo16", "04-25", "oc9", "op6", "54.00", "9.00"),
-    ("oo17", "04-28", "oc10", "op8", "340.00", "25.00"),
-]
-# US orders: id, day in 2024, customer, product, quantity, sales, discount.
-US_ORDERS = [
-    ("so1", "01-20", "sc1", "sp1", 1, "759.99", "0.05"), ("so2", "02-12", "sc2", "sp2", 2, "340.00", "0.10"),
-    ("so3", "02-22", "sc3", "sp3", 5, "112.45", "0.00"), ("so4", "03-08", "sc4", "sp4", 3, "129.99", "0.05"),
-    ("so5", "03-20", "sc1", "sp3", 2, "47.98", "0.00"), ("so6", "04-05", "sc2", "sp4", 4, "168.00", "0.08"),
-    ("so7", "04-15", "sc3", "sp1", 1, "799.99", "0.00"), ("so8", "02-28", "sc5", "sp5", 1, "285.00", "0.05"),
-    ("so9", "03-14", "sc6", "sp6", 10, "175.00", "0.00"), ("so10", "03-25", "sc7", "sp7", 1, "1140.00", "0.05"),
-    ("so11", "04-01", "sc8", "sp8", 2, "276.00", "0.05"), ("so12", "04-10", "sc9", "sp9", 20, "240.00", "0.10"),
-    ("so13", "04-18", "sc10", "sp10", 1, "845.50", "0.05"), ("so14", "04-22", "sc5", "sp2", 3, "520.00", "0.08"),
-    ("so15", "04-26", "sc6", "sp1", 1, "779.99", "0.00"), ("so16", "04-28", "sc7", "sp4", 2, "86.00", "0.00"),
-    ("so17", "04-30", "sc8", "sp5", 1, "289.00", "0.03"),
-]
-RATES = [("01-15", "4.95"), ("02-10", "4.98"), ("03-05", "5.02"), ("04-01", "5.08")]
-
-
-def day(mmdd: str) -> dt.date:
-    return dt.date.fromisoformat(f"2024-{mmdd}")
-
-
-def noon(mmdd: str) -> dt.datetime:
-    return dt.datetime.combine(day(mmdd), dt.time(12, 0))
-
-
-def demo_raw(spark) -> RawTables:
-    S = RAW_SCHEMAS
-    frames = {
-        "br_customers": spark.createDataFrame(
-            [(c, f"u{c}", "01310", "Sao Paulo", "SP", tier, seg, T0) for c, seg, tier in BR_CUSTOMERS], S["br_customers"]),
-        "us_customers": spark.createDataFrame(
-            [(c, f"Name {c}", "West", seg, "California", tier, T0) for c, seg, tier in US_CUSTOMERS], S["us_customers"]),
-        "br_sellers": spark.createDataFrame([(f"s{i}", "01000", "Sao Paulo", "SP") for i in range(1, 6)], S["br_sellers"]),
-        "br_products": spark.createDataFrame(
-            [(f"op{i}", "moveis", 40, D("120.00") if i == 1 else D("100.00"), T0) for i in range(1, 11)], S["br_products"]),
-        "us_products": spark.createDataFrame(
-            [(f"sp{i}", "Furniture", "Chairs", D("799.99") if i == 1 else D("50.00"), T0) for i in range(1, 11)],
-            S["us_products"]),
-        "br_orders": spark.createDataFrame(
-            [(o, c, "delivered", noon(d), None) for o, d, c, _, _, _ in BR_ORDERS], S["br_orders"]),
-        "br_order_items": spark.createDataFrame(
-            [(o, 1, p, f"s{i % 5 + 1}", D(pr), D(fr)) for i, (o, _, _, p, pr, fr) in enumerate(BR_ORDERS)],
-            S["br_order_items"]),
-        "us_orders": spark.createDataFrame(
-            [(o, c, p, day(d), "Standard", q, D(s), D(dc)) for o, d, c, p, q, s, dc in US_ORDERS], S["us_orders"]),
-        "exchange_rates": spark.createDataFrame([(day(d), D(r)) for d, r in RATES], S["exchange_rates"]),
-        "customer_changes": spark.createDataFrame([], S["customer_changes"]),
-        "product_changes": spark.createDataFrame([], S["product_changes"]),
+START = dt.datetime(2024, 1, 1, 8, 0)
+
+
+def at(month: int, day: int, hour: int = 12) -> dt.datetime:
+    return dt.datetime(2024, month, day, hour)
+
+
+def small_raw(spark) -> RawTables:
+    rows = {
+        "br_customers": [("ana", "p1", "20000", "Niteroi", "RJ", "t1", "basic", START), ("bia", "p2", "30000", "Betim", "MG", "t2", "plus", START)],
+        "us_customers": [("ula", "Ula", "North", "Retail", "Maine", "t1", START), ("vic", "Vic", "North", "Trade", "Ohio", "t2", START)],
+        "br_sellers": [("shop", "20000", "Niteroi", "RJ")],
+        "br_products": [("lamp", "luz", 4, D(60), START), ("rug", "casa", 3, D(90), START)],
+        "us_products": [("pen", "Office", "Pens", D(25), START), ("ink", "Office", "Ink", D(10), START)],
+        "br_orders": [
+            ("b1", "ana", "delivered", at(2, 1), None), ("b2", "bia", "delivered", at(2, 10), None),
+            ("b3", "bia", "shipped", at(3, 4), None), ("b4", "ana", "canceled", at(3, 20), None),
+        ],
+        "br_order_items": [
+            ("b1", 1, "lamp", "shop", D("45.00"), D("5.00")),  # 50 / 5 (no rate yet) = 10
+            ("b2", 1, "rug", "shop", D("70.00"), D("10.00")),  # 80 / 4 = 20
+            ("b3", 1, "lamp", "shop", D("100.00"), D("0.00")),  # 100 / 5 = 20
+            ("b4", 1, "lamp", "shop", D("33.33"), D("1.67")),  # 35 / 5 = 7
+        ],
+        "us_orders": [
+            ("u1", "ula", "pen", at(2, 29).date(), "Standard", 2, D("200.00"), D("0.25")),  # 150
+            ("u2", "vic", "ink", at(3, 15).date(), "Standard", 1, D("80.00"), D("0")),  # 80
+            ("u3", "ula", "pen", at(3, 25).date(), "Standard", 3, D("10.00"), D("0.5")),  # 5
+        ],
+        "exchange_rates": [(at(2, 5).date(), D(4)), (at(3, 4).date(), D(5))],
+        "customer_changes": [],
+        "product_changes": [],
     }
-    return RawTables(spark, "/nonexistent", frames)
+    return RawTables(spark, "/nonexistent", {name: spark.createDataFrame(found, RAW_SCHEMAS[name]) for name, found in rows.items()})
+
+
+def new_work() -> str:
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
 @pytest.fixture()
 def warehouse(spark):
-    raw = demo_raw(spark)
-    return raw, Warehouse(spark, raw, work=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    raw = small_raw(spark)
+    return raw, Warehouse(spark, raw, work=new_work())
 
 
 def test_first_build(spark, warehouse):
-    raw, wh = warehouse
-    fact = wh.fact_sales
-    totals = fact.groupBy("source_system").agg(F.count(F.lit(1)), F.sum("quantity"), F.sum("revenue_usd")).collect()
-    got = {r[0]: (r[1], r[2], r[3]) for r in totals}
-    assert got == {"br": (17, 17, D("1373.612685")), "us": (17, 60, D("6701.356000"))}
-    by_month = {
-        r["m"]: r["usd"]
-        for r in fact.groupBy(F.month("ordered_at").alias("m")).agg(F.sum("revenue_usd").alias("usd")).collect()
+    _, wh = warehouse
+    fact = {r["order_line_nk"]: r for r in wh.fact_sales.collect()}
+    assert {k: r["revenue_usd"] for k, r in fact.items()} == {
+        "br:b1:1": 10, "br:b2:1": 20, "br:b3:1": 20, "br:b4:1": 7, "us:u1": 150, "us:u2": 80, "us:u3": 5,
     }
-    assert by_month == {1: D("747.748076"), 2: D("813.577510"), 3: D("1952.849674"), 4: D("4560.793425")}
-    oo1 = fact.where("order_line_nk = 'br:oo1:1'").first()
-    assert oo1["revenue_usd"] == D("25.757576")
-    assert wh.sales_by_segment.count() == 22
-    assert wh.dim_customers.count() == 20 and wh.dim_products.count() == 20 and wh.dim_stores.count() == 5
-    cal = wh.dim_date.orderBy("date_day").collect()
-    assert len(cal) == 107 and cal[0]["date_day"] == dt.date(2024, 1, 15) and cal[0]["day_of_week"] == 1
-    assert cal[-1]["date_day"] == dt.date(2024, 4, 30)
+    assert fact["br:b1:1"]["order_date_id"] == 20240201 and fact["us:u1"]["order_date_id"] == 20240229
+    by_month = wh.sales_by_segment.groupBy("order_month").agg(F.sum("revenue_usd"), F.sum("units_sold"), F.count("*")).collect()
+    assert {r[0].month: tuple(r)[1:] for r in by_month} == {2: (180, 4, 3), 3: (112, 6, 4)}
+    assert (wh.dim_customers.count(), wh.dim_products.count(), wh.dim_stores.count()) == (4, 4, 1)
+    days = wh.dim_date.orderBy("date_day").collect()
+    assert len(days) == 29 + 25 and days[0]["date_day"] == dt.date(2024, 2, 1) and days[0]["day_of_week"] == 4
 
 
-def test_day_two_changes_reattribute_later_orders(spark, warehouse):
+def test_changes_apply_to_later_orders_only(spark, warehouse):
     raw, _ = warehouse
-    changes_c = spark.createDataFrame(
-        [("oc1", "platinum", "high_value", dt.datetime(2024, 3, 15, 10, 30))],
-        "customer_id string, loyalty_tier string, marketing_segment string, updated_at timestamp",
-    )
-    changes_u = spark.createDataFrame(
-        [("sc1", "gold", "Corporate", dt.datetime(2024, 3, 15, 11, 0))],
-        "customer_id string, loyalty_tier string, segment string, updated_at timestamp",
+    moved = spark.createDataFrame([("ana", "t2", "plus", at(3, 10))], "customer_id string, loyalty_tier string, marketing_segment string, updated_at timestamp")
+    traded = spark.createDataFrame([("ula", "Trade", at(3, 10))], "customer_id string, segment string, updated_at timestamp")
+    dearer = spark.createDataFrame([("lamp", D(66), at(3, 10))], "product_id string, list_price_brl decimal(12,2), updated_at timestamp")
+    later = raw.replace(
+        br_customers=update_rows(raw.br_customers, moved, ["customer_id"], ["loyalty_tier", "marketing_segment", "updated_at"]),
+        us_customers=update_rows(raw.us_customers, traded, ["customer_id"], ["segment", "updated_at"]),
+        br_products=update_rows(raw.br_products, dearer, ["product_id"], ["list_price_brl", "updated_at"]),
     )
-    changes_p = spark.createDataFrame(
-        [("op1", D("139.90"), dt.datetime(2024, 3, 15, 12, 0))], "product_id string, list_price_brl decimal(12,2), updated_at timestamp"
-    )
-    changes_s = spark.createDataFrame(
-        [("sp1", D("849.99"), dt.datetime(2024, 3, 15, 12, 5))], "product_id string, list_price_usd decimal(12,2), updated_at timestamp"
-    )
-    day2 = raw.replace(
-        br_customers=update_rows(raw.br_customers, changes_c, ["customer_id"], ["loyalty_tier", "marketing_segment", "updated_at"]),
-        us_customers=update_rows(raw.us_customers, changes_u, ["customer_id"], ["loyalty_tier", "segment", "updated_at"]),
-        br_products=update_rows(raw.br_products, changes_p, ["product_id"], ["list_price_brl", "updated_at"]),
-        us_products=update_rows(raw.us_products, changes_s, ["product_id"], ["list_price_usd", "updated_at"]),
-    )
-    run = dt.datetime(2024, 3, 16)
-    ch = scd2_merge(
+    run = at(3, 11, 0)
+    customers = scd2_merge(
         replay_history(CUSTOMER, customer_masters(raw), customer_events(raw), []),
-        CUSTOMER.latest(union_sources(customer_masters(day2), customer_events(day2))), CUSTOMER.key, run,
+        CUSTOMER.latest(union_sources(customer_masters(later), customer_events(later))), CUSTOMER.key, run,
     )
-    ph = scd2_merge(
+    products = scd2_merge(
         replay_history(PRODUCT, product_masters(raw), product_events(raw), []),
-        PRODUCT.latest(union_sources(product_masters(day2), product_events(day2))), PRODUCT.key, run,
+        PRODUCT.latest(union_sources(product_masters(later), product_events(later))), PRODUCT.key, run,
     )
-    assert ch.count() == 22 and ch.where("valid_to IS NULL").count() == 20
-    assert ph.count() == 22 and ph.where("valid_to IS NULL").count() == 20
-    wh = Warehouse(spark, day2, work=tempfile.mkdtemp(prefix="run-", dir="/tmp"), customer_history=ch, product_history=ph)
+    assert (customers.count(), customers.where("valid_to IS NULL").count()) == (6, 4)
+    assert (products.count(), products.where("valid_to IS NULL").count()) == (5, 4)
+    wh = Warehouse(spark, later, work=new_work(), customer_history=customers, product_history=products)
     fact = {r["order_line_nk"]: r for r in wh.fact_sales.collect()}
-    assert len(fact) == 34
-    assert fact["br:oo1:1"]["customer_segment_at_sale"] == "value_seeker"
-    assert fact["br:oo6:1"]["customer_segment_at_sale"] == "high_value"
-    assert fact["us:so1"]["customer_segment_at_sale"] == "Consumer"
-    assert fact["us:so5"]["customer_segment_at_sale"] == "Corporate"
-    assert fact["br:oo1:1"]["catalog_list_price_local_at_sale"] == D("120.00")
-    assert fact["br:oo13:1"]["catalog_list_price_local_at_sale"] == D("139.90")
-    assert fact["us:so1"]["catalog_list_price_local_at_sale"] == D("799.99")
-    assert {fact[k]["catalog_list_price_local_at_sale"] for k in ("us:so7", "us:so15")} == {D("849.99")}
-    assert sum(r["revenue_usd"] for r in fact.values()) == D("8074.968685")
-    assert M.sales_by_segment(wh.fact_sales).count() == 24
+    assert {k: r["customer_segment_at_sale"] for k, r in fact.items()} == {
+        "br:b1:1": "basic", "br:b2:1": "plus", "br:b3:1": "plus", "br:b4:1": "plus", "us:u1": "Retail", "us:u2": "Trade", "us:u3": "Trade",
+    }
+    assert [fact[f"br:b{i}:1"]["catalog_list_price_local_at_sale"] for i in (1, 3, 4)] == [60, 60, 66]
+    assert sum(r["revenue_usd"] for r in fact.values()) == 292
+    assert M.sales_by_segment(wh.fact_sales).count() == 6
 
 
 def test_price_correction_changes_revenue_only(spark, warehouse):
     raw, wh = warehouse
-    before = {r["order_line_nk"]: r for r in wh.fact_sales.collect()}
+    before = {r["order_line_nk"]: r.asDict() for r in wh.fact_sales.collect()}
+    price = spark.createDataFrame([("b1", 1, D("95.00"))], "order_id string, order_item_id int, price decimal(12,2)")
+    sale = spark.createDataFrame([("u1", D("120.00"), D("0"))], "order_id string, sales_usd decimal(12,2), discount decimal(12,4)")
     fixed = raw.replace(
-        br_order_items=update_rows(
-            raw.br_order_items,
-            spark.createDataFrame([("oo1", 1, D("200.00"))], "order_id string, order_item_id int, price decimal(12,2)"),
-            ["order_id", "order_item_id"], ["price"],
-        ),
-        us_orders=update_rows(
-            raw.us_orders,
-            spark.createDataFrame([("so1", D("900.00"), D("0"))], "order_id string, sales_usd decimal(12,2), discount decimal(12,4)"),
-            ["order_id"], ["sales_usd", "discount"],
-        ),
+        br_order_items=update_rows(raw.br_order_items, price, ["order_id", "order_item_id"], ["price"]),
+        us_orders=update_rows(raw.us_orders, sale, ["order_id"], ["sales_usd", "discount"]),
     )
-    after = {r["order_line_nk"]: r for r in Warehouse(spark, fixed, work=tempfile.mkdtemp(prefix="run-", dir="/tmp")).fact_sales.collect()}
-    assert set(after) == set(before)
-    assert after["br:oo1:1"]["revenue_usd"] == D("42.828283")
-    assert after["us:so1"]["revenue_usd"] == D("900.000000")
-    for k in before:
-        if k not in ("br:oo1:1", "us:so1"):
-            assert after[k] == before[k]
+    after = {r["order_line_nk"]: r.asDict() for r in Warehouse(spark, fixed, work=new_work()).fact_sales.collect()}
+    expected = {k: dict(r) for k, r in before.items()}
+    expected["br:b1:1"]["revenue_usd"], expected["us:u1"]["revenue_usd"] = D(20), D(120)
+    assert after == expected

@@ -114,3 +114,38 @@ def test_validated_reads_keep_filter_pushdown(spark, sf001):
     plan = explain(filtered)
     assert re.search(r"PushedFilters: \[[^\]]*order_purchase_timestamp", plan)
     assert re.search(r"ReadSchema: struct<order_id:string,order_purchase_timestamp:timestamp>", plan)
+
+
+def test_hot_product_is_split_in_the_registered_joins(spark, sf001):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for job in (jobs.product_at_sale, jobs.sales_fact):
+            qe = job(spark, sf001)._jdf.queryExecution()
+            qe.toRdd().count()
+            assert "SortMergeJoin(skew=true)" in spark._jvm.PythonSQLUtils.explainString(qe, "formatted")
+    finally:
+        for k, v in saved.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_build_can_be_repeated_and_all_its_tables_read(spark, sf0001, tmp_path):
+    import datetime as dt
+
+    out = str(tmp_path / "warehouse")
+    times = [dt.datetime(2023, 7, 1), dt.datetime(2030, 1, 1)]
+    first = {tuple(r) for r in jobs.build_warehouse(spark, sf0001, out, times).collect()}
+    again = {tuple(r) for r in jobs.build_warehouse(spark, sf0001, out, times).collect()}
+    assert first == again and first
+    for name in ("dim_customers", "dim_products", "dim_stores", "dim_date", "fact_sales", "declared_checks", "customers/history"):
+        assert spark.read.parquet(f"{out}/{name}").count() > 0
+    months = spark.read.parquet(f"{out}/fact_sales").select("order_month").distinct().count()
+    assert len(spark.read.parquet(f"{out}/fact_sales").inputFiles()) <= 2 * months

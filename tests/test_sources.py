@@ -145,3 +145,18 @@ def test_money_types_survive_the_read(spark, sf0001):
     items = read_source(spark, sf0001, "br_order_items")
     assert items.schema["price"].dataType.simpleString() == "decimal(12,2)"
     assert isinstance(items.first()["price"], Decimal)
+
+
+def test_every_file_of_a_table_is_checked(spark, tmp_path):
+    import pytest
+
+    from chronomart.sources.raw import SchemaMismatch, read_source
+    from chronomart.sources.schemas import RAW_SCHEMAS
+
+    folder = f"{tmp_path}/br_sellers.parquet"
+    sellers = spark.createDataFrame([("s1", "01000", "Betim", "MG")], RAW_SCHEMAS["br_sellers"])
+    sellers.coalesce(1).write.parquet(folder)
+    assert read_source(spark, str(tmp_path), "br_sellers").count() == 1
+    sellers.drop("seller_city").coalesce(1).write.mode("append").parquet(folder)
+    with pytest.raises(SchemaMismatch, match="seller_city"):
+        read_source(spark, str(tmp_path), "br_sellers")
