@@ -97,3 +97,35 @@ def test_refresh_replays_a_failed_batch_exactly_once(spark, sf0001, monkeypatch)
     logs = spark.read.parquet(f"{work}/wh/logs/customer_changes")
     assert logs.count() == logs.select("event_id").distinct().count()
     assert_same_rows(R.latest_output(spark, f"{work}/wh/marts", "sales_by_segment"), sql.RECURRING_REFRESH_SQL, sf0001)
+
+
+def test_a_later_run_follows_masters_and_orders_without_new_events(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    landing, work = folder(), folder()
+    raw = RawTables(spark, sf0001)
+    for table in ("customer_changes", "product_changes"):
+        stage_days(sf0001, table, landing, 0, 5)
+    R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=raw)
+    before = R.latest_output(spark, f"{work}/wh/history/customers")
+    landed = {r[0] for r in spark.read.parquet(f"{work}/wh/logs/customer_changes").select("customer_nk").distinct().collect()}
+    edited, gone = [r[0] for r in raw.br_customers.select("customer_id").orderBy("customer_id").collect() if f"br:{r[0]}" not in landed][:2]
+    sold = R.latest_output(spark, f"{work}/wh/marts", "fact_sales").where("source_system = 'us'").first()["order_line_nk"]
+    order = raw.us_orders.where(F.lit(sold).contains(F.col("order_id")))
+    now_raw = raw.replace(
+        br_customers=raw.br_customers.where(F.col("customer_id") != gone)
+        .withColumn("updated_at", F.when(F.col("customer_id") == edited, F.lit("2025-06-01").cast("timestamp")).otherwise(F.col("updated_at"))),
+        us_orders=raw.us_orders.union(order.withColumn("order_id", F.lit("CA-new")).select(raw.us_orders.columns)),
+    )
+    run = dt.datetime(2025, 7, 1)
+    R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=now_raw, run_at=run)
+    after = R.latest_output(spark, f"{work}/wh/history/customers")
+    assert after.count() == before.count() + 1
+    assert after.where(F.col("customer_nk") == f"br:{edited}").count() == 2
+    assert after.where(F.col("customer_nk") == f"br:{gone}").first()["valid_to"] == run
+    lines = lambda: {r[0] for r in R.latest_output(spark, f"{work}/wh/marts", "fact_sales").select("order_line_nk").collect()}
+    assert any("CA-new" in k for k in lines())
+    R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=now_raw, run_at=run + dt.timedelta(days=1))
+    assert R.latest_output(spark, f"{work}/wh/history/customers").count() == after.count()
