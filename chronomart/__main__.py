@@ -37,6 +37,9 @@ JOBS = {
     "sales_by_store": jobs.monthly_store_revenue,
     "fx_rate_basis": jobs.rate_basis_report,
     "segment_migration": jobs.segment_moves,
+    "customer_cohorts": jobs.cohort_report,
+    "price_vs_catalog": jobs.catalog_price_report,
+    "attribution_gap": jobs.attribution_gap,
     "unmatched_lines": jobs.unmatched_lines,
     "reconciliation": jobs.revenue_reconciliation,
     "declared_checks": jobs.declared_checks,

@@ -1,4 +1,4 @@
-"""Stacking conformed sources and keeping the newest row per key."""
+"""Stacking conformed sources, keeping the newest row per key and the first arrival per event."""
 
 from __future__ import annotations
 
@@ -73,3 +73,8 @@ def latest_per_key(
     others = [c for c in cols if c not in keys]
     best = best_per_group(df, [F.col(k) for k in keys], order_by, others, tie_break_on_row)
     return best.select(*cols)
+
+
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """The earliest arrival of every ``event_id``; later ones count for nothing, even if their values differ."""
+    return latest_per_key(log, ["event_id"], [-F.unix_micros(F.col("loaded_at"))])

@@ -28,7 +28,13 @@ def daily_cycle(column: str) -> str:
     return f"CAST(date_diff('day', DATE '1970-01-01', CAST(timezone('UTC', {column}) AS DATE)) AS INTEGER)"
 
 
-def customer_candidates_sql(cycle: str, br_customers: str = "br_customers") -> str:
+def first_arrivals_sql(log: str) -> str:
+    return f"(SELECT * FROM {log} QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) = 1)"
+
+
+def customer_candidates_sql(
+    cycle: str, br_customers: str = "br_customers", us_customers: str = "us_customers", log: str = first_arrivals_sql("customer_changes")
+) -> str:
     return f"""
 cust_cand AS (
     SELECT 'br' AS source_system, customer_id AS source_customer_id, 'br:' || customer_id AS customer_nk,
@@ -41,17 +47,17 @@ cust_cand AS (
     SELECT 'us', customer_id, 'us:' || customer_id, NULL, NULL, NULL, state,
            coalesce(customer_name, '') || ' — ' || coalesce(region, '') || ', USA',
            loyalty_tier, segment, timezone('UTC', updated_at), NULL, NULL, 1, 0
-    FROM us_customers
+    FROM {us_customers}
     UNION ALL
     SELECT 'changes', coalesce(source_customer_id, split_part(customer_nk, ':', 2)), customer_nk,
            customer_unique_id, customer_zip_code_prefix, customer_city, customer_state, address_summary,
            loyalty_tier, segment_label, updated_at, event_id, loaded_at, 3, {cycle.format(col='loaded_at')}
-    FROM customer_changes
+    FROM {log}
     WHERE {cycle.format(col='loaded_at')} IS NOT NULL
 )"""
 
 
-def product_candidates_sql(cycle: str) -> str:
+def product_candidates_sql(cycle: str, log: str = first_arrivals_sql("product_changes")) -> str:
     return f"""
 prod_cand AS (
     SELECT 'br' AS source_system, product_id AS source_product_id, 'br:' || product_id AS product_nk,
@@ -67,7 +73,7 @@ prod_cand AS (
     SELECT 'changes', coalesce(source_product_id, split_part(product_nk, ':', 2)), product_nk,
            category_name, product_name_length, list_price_local, local_currency, updated_at, event_id, loaded_at, 3,
            {cycle.format(col='loaded_at')}
-    FROM product_changes
+    FROM {log}
     WHERE {cycle.format(col='loaded_at')} IS NOT NULL
 )"""
 
@@ -304,18 +310,18 @@ SELECT event_id, product_nk, source_product_id, category_name, product_name_leng
 FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY loaded_at) AS rn FROM product_changes)
 WHERE rn = 1"""
 
-CUSTOMER_CHANGE_WINNERS_SQL = """
+CUSTOMER_CHANGE_WINNERS_SQL = f"""
 SELECT customer_nk, event_id, source_customer_id, customer_unique_id, customer_zip_code_prefix, customer_city,
        customer_state, address_summary, loyalty_tier, segment_label, updated_at
-FROM (SELECT *, row_number() OVER (PARTITION BY customer_nk ORDER BY updated_at DESC, event_id DESC, loaded_at ASC) AS rn
-      FROM customer_changes)
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_nk ORDER BY updated_at DESC, event_id DESC) AS rn
+      FROM {first_arrivals_sql("customer_changes")})
 WHERE rn = 1"""
 
-PRODUCT_CHANGE_WINNERS_SQL = """
+PRODUCT_CHANGE_WINNERS_SQL = f"""
 SELECT product_nk, event_id, source_product_id, category_name, product_name_length, list_price_local,
        local_currency, updated_at
-FROM (SELECT *, row_number() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, event_id DESC, loaded_at ASC) AS rn
-      FROM product_changes)
+FROM (SELECT *, row_number() OVER (PARTITION BY product_nk ORDER BY updated_at DESC, event_id DESC) AS rn
+      FROM {first_arrivals_sql("product_changes")})
 WHERE rn = 1"""
 
 # --- fact, point-in-time joins, rollups ---------------------------------------------------
@@ -425,10 +431,10 @@ SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system <> 'changes'"""
 UNION_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system <> 'changes'"""
 
-UNION_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0")) + f"""
+UNION_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0", log="customer_changes")) + f"""
 SELECT {CUSTOMER_COLS} FROM cust_cand"""
 
-UNION_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0")) + f"""
+UNION_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0", log="product_changes")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand"""
 
 STAGE_BR_CUSTOMERS_SQL = with_sql(customer_candidates_sql("0")) + f"""
@@ -437,7 +443,7 @@ SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'br'"""
 STAGE_US_CUSTOMERS_SQL = with_sql(customer_candidates_sql("0")) + f"""
 SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'us'"""
 
-STAGE_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0")) + f"""
+STAGE_CUSTOMER_CHANGES_SQL = with_sql(customer_candidates_sql("0", log="customer_changes")) + f"""
 SELECT {CUSTOMER_COLS} FROM cust_cand WHERE source_system = 'changes'"""
 
 STAGE_BR_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
@@ -446,7 +452,7 @@ SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'br'"""
 STAGE_US_PRODUCTS_SQL = with_sql(product_candidates_sql("0")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'us'"""
 
-STAGE_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0")) + f"""
+STAGE_PRODUCT_CHANGES_SQL = with_sql(product_candidates_sql("0", log="product_changes")) + f"""
 SELECT {PRODUCT_COLS} FROM prod_cand WHERE source_system = 'changes'"""
 
 STAGE_BR_ORDERS_SQL = """
@@ -565,3 +571,54 @@ SELECT CAST(date_trunc('month', CAST(valid_from AS DATE)) AS DATE) AS change_mon
        segment_label AS to_segment, count(DISTINCT customer_nk) AS customers, count(*) AS changes
 FROM moves WHERE n > 1 AND from_segment IS DISTINCT FROM segment_label
 GROUP BY ALL"""
+
+
+CUSTOMER_COHORTS_SQL = warehouse_sql(SCHEDULE) + """,
+sales AS (
+    SELECT v.customer_nk, f.order_line_nk, f.t, f.revenue_usd, f.customer_segment_at_sale,
+           row_number() OVER (PARTITION BY v.customer_nk ORDER BY f.t, f.order_line_nk) AS n
+    FROM fact f JOIN cust_hist v ON v.scd_id = f.customer_sk
+),
+firsts AS (
+    SELECT customer_nk, CAST(date_trunc('month', t) AS DATE) AS cohort_month, customer_segment_at_sale AS cohort_segment
+    FROM sales WHERE n = 1
+),
+sizes AS (SELECT cohort_month, cohort_segment, count(*) AS cohort_size FROM firsts GROUP BY ALL),
+later AS (
+    SELECT cohort_month, cohort_segment, CAST(date_diff('month', cohort_month, CAST(t AS DATE)) AS INTEGER) AS months_since,
+           count(DISTINCT customer_nk) AS active_customers, CAST(sum(revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd
+    FROM sales JOIN firsts USING (customer_nk) GROUP BY ALL
+)
+SELECT l.cohort_month, l.cohort_segment, months_since, cohort_size, active_customers, revenue_usd
+FROM later l JOIN sizes s ON s.cohort_month = l.cohort_month AND s.cohort_segment IS NOT DISTINCT FROM l.cohort_segment"""
+
+PRICE_VS_CATALOG_SQL = warehouse_sql(SCHEDULE) + """,
+paid AS (
+    SELECT 'br:' || order_id || ':' || CAST(order_item_id AS VARCHAR) AS order_line_nk, 'BRL' AS currency,
+           CAST(price AS DECIMAL(18, 6)) AS paid FROM br_order_items
+    UNION ALL
+    SELECT 'us:' || order_id, 'USD', CAST(sales_usd * (1 - discount) AS DECIMAL(18, 6)) FROM us_orders
+),
+compared AS (
+    SELECT f.*, p.paid, catalog_list_price_local_at_sale * f.quantity AS listed,
+           coalesce(catalog_list_price_local_at_sale > 0 AND upper(catalog_price_currency_at_sale) = p.currency, false) AS same
+    FROM fact f JOIN paid p ON p.order_line_nk = f.order_line_nk
+)
+SELECT source_system, product_category_at_sale, CAST(date_trunc('month', t) AS DATE) AS order_month, count(*) AS line_count,
+       count(*) FILTER (WHERE same) AS comparable_count,
+       CAST(sum(paid) FILTER (WHERE same) AS DECIMAL(28, 6)) AS paid_local,
+       CAST(sum(listed) FILTER (WHERE same) AS DECIMAL(28, 2)) AS catalog_local,
+       CAST(sum(paid) FILTER (WHERE same) AS DOUBLE) / CAST(sum(listed) FILTER (WHERE same) AS DOUBLE) AS paid_share
+FROM compared GROUP BY source_system, product_category_at_sale, order_month"""
+
+SNAPSHOT_ATTRIBUTION_GAP_SQL = warehouse_sql(SCHEDULE) + """,
+known AS (
+    SELECT * FROM cust_cand
+    QUALIFY row_number() OVER (PARTITION BY customer_nk, updated_at ORDER BY prio DESC, event_id DESC NULLS LAST) = 1
+),
+sold AS (SELECT f.*, v.customer_nk FROM fact f JOIN cust_hist v ON v.scd_id = f.customer_sk)
+SELECT s.customer_segment_at_sale AS snapshot_segment, k.segment_label AS log_segment,
+       CAST(date_trunc('month', s.t) AS DATE) AS order_month, count(*) AS line_count,
+       CAST(sum(s.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd
+FROM sold s ASOF LEFT JOIN known k ON s.customer_nk = k.customer_nk AND s.t >= k.updated_at
+GROUP BY ALL"""

@@ -297,6 +297,23 @@ def rate_basis_report(spark: SparkSession, root: str) -> DataFrame:
     return M.fx_rate_basis(rated)
 
 
+def cohort_report(spark: SparkSession, root: str) -> DataFrame:
+    return M.customer_cohorts(Warehouse(spark, _raw(spark, root)).lines_at_sale())
+
+
+def catalog_price_report(spark: SparkSession, root: str) -> DataFrame:
+    r = _raw(spark, root)
+    return M.price_vs_catalog(Warehouse(spark, r).lines_at_sale(L.paid_lines(r.br_orders, r.br_order_items, r.us_orders)))
+
+
+def attribution_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue that snapshots credit to another segment than the complete change log does."""
+    r = _raw(spark, root)
+    wh = Warehouse(spark, r)
+    segments = M.complete_segments(union_sources(customer_masters(r), customer_events(r)), S.feed_order())
+    return M.snapshot_attribution_gap(wh.lines_at_sale(), materialize(segments, f"{wh.work}/segments"))
+
+
 # --- data checks ---------------------------------------------------------------
 
 def repeated_event_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -94,3 +94,21 @@ def order_lines(
         "quantity",
     )
     return union_sources(br, us_order_lines(us_orders).select(*ORDER_LINE_COLUMNS))
+
+
+def paid_lines(br_orders: DataFrame, br_order_items: DataFrame, us_orders: DataFrame) -> DataFrame:
+    """Order lines with what the customer paid for the goods, without freight, in the source's own currency."""
+    br = br_order_items.join(br_orders.select("order_id", "customer_id", "order_purchase_timestamp"), "order_id").select(
+        F.lit(BR).alias("source_system"),
+        F.col("order_purchase_timestamp").alias("ordered_at"),
+        namespaced_key(BR, "customer_id").alias("customer_nk"),
+        namespaced_key(BR, "product_id").alias("product_nk"),
+        F.lit("BRL").alias("currency"),
+        F.col("price").cast("decimal(18,6)").alias("paid_local"),
+        F.lit(1).cast("long").alias("quantity"),
+    )
+    us = us_order_lines(us_orders).select(
+        "source_system", "ordered_at", "customer_nk", "product_nk", F.lit("USD").alias("currency"),
+        F.col("revenue_usd").alias("paid_local"), "quantity",
+    )
+    return union_sources(br, us)

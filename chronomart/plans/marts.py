@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from chronomart.functions.columns import calendar_columns, date_id, month_bucket, surrogate_key
+from chronomart.operators.conform import best_per_group
 from chronomart.operators.temporal import date_bounds, point_in_time_join
 
 REVENUE_SUM = DecimalType(28, 6)
@@ -104,6 +105,11 @@ def pit_products(lines: DataFrame, dim_p: DataFrame, how: str = "inner") -> Data
     return point_in_time_join(lines, dim_p, "product_nk", wall_clock(), PRODUCT_AT_SALE, how)
 
 
+def lines_at_sale(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+    """Order lines that match a customer version and a product version, with both versions' attributes."""
+    return pit_products(pit_customers(lines, dim_c), dim_p)
+
+
 def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
     """One row per order line that matches a customer version and a product version.
 
@@ -112,7 +118,7 @@ def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
     not checked.  A NULL revenue stays NULL.  Pass stored dimensions: a join whose sides both come
     straight from a shuffle lets Spark split a best-selling product's lines.
     """
-    matched = pit_products(pit_customers(lines, dim_c), dim_p).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
+    matched = lines_at_sale(lines, dim_c, dim_p).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
     return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:])
 
 
@@ -313,3 +319,81 @@ def segment_migration(dim_c: DataFrame) -> DataFrame:
         "from_segment",
         F.col("segment_label").alias("to_segment"),
     ).agg(F.countDistinct("customer_nk").alias("customers"), F.count(F.lit(1)).alias("changes"))
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by month and segment of their first purchase: how many buy in each later month, and for how much.
+
+    ``sales`` are lines matched to their versions (see ``lines_at_sale``).  They are
+    combined per customer and month first, so the window that finds a customer's first
+    purchase holds one row per month of activity, however many lines a customer has.
+    """
+    monthly = sales.groupBy("customer_nk", month_bucket("ordered_at").alias("_month")).agg(
+        F.sum("revenue_usd").alias("_revenue"),
+        F.min(F.struct("ordered_at", "order_line_nk", F.col("customer_segment_at_sale").alias("segment"))).alias("_first"),
+    )
+    monthly = monthly.withColumn("_first", F.min("_first").over(Window.partitionBy("customer_nk")))
+    started = month_bucket("_first.ordered_at")
+    cohorts = monthly.groupBy(
+        started.alias("cohort_month"),
+        F.col("_first.segment").alias("cohort_segment"),
+        F.months_between("_month", started).cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("active_customers"), F.sum("_revenue").cast(REVENUE_SUM).alias("revenue_usd"))
+    # Every customer of a cohort buys in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort_month", "cohort_segment"))
+    return cohorts.select(
+        "cohort_month", "cohort_segment", "months_since", size.alias("cohort_size"), "active_customers", "revenue_usd"
+    )
+
+
+def price_vs_catalog(sales: DataFrame) -> DataFrame:
+    """Paid against catalog amounts per system, product category and month.
+
+    ``sales`` are ``paid_lines`` matched to their versions.  A line is comparable if
+    its catalog price is positive and in the currency it was paid in; others are only counted.
+    """
+    price = F.col("catalog_list_price_local_at_sale")
+    comparable = (price > 0) & (F.upper("catalog_price_currency_at_sale") == F.col("currency"))
+    compared = sales.groupBy(
+        "source_system", "product_category_at_sale", month_bucket("ordered_at").alias("order_month")
+    ).agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(comparable).alias("comparable_count"),
+        F.sum(F.when(comparable, F.col("paid_local"))).cast(REVENUE_SUM).alias("paid_local"),
+        F.sum(F.when(comparable, price * F.col("quantity"))).cast(DecimalType(28, 2)).alias("catalog_local"),
+    )
+    return compared.withColumn("paid_share", F.try_divide(F.col("paid_local").cast("double"), F.col("catalog_local").cast("double")))
+
+
+def complete_segments(candidates: DataFrame, order_by) -> DataFrame:
+    """Every segment a customer ever had, with its validity window, from all recorded changes.
+
+    Unlike a snapshot history it keeps changes that fell between two runs or arrived
+    late.  ``order_by`` settles which of several rows with one change time counts.
+    """
+    rows = best_per_group(candidates, [F.col("customer_nk"), F.col("updated_at")], order_by, ["segment_label"])
+    return rows.select(
+        "customer_nk",
+        F.col("segment_label").alias("log_segment"),
+        F.col("updated_at").alias("valid_from"),
+        F.lead("updated_at").over(Window.partitionBy("customer_nk").orderBy("updated_at")).alias("valid_to"),
+    )
+
+
+def snapshot_attribution_gap(sales: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines and revenue per month by the segment the snapshot history gives and the one the complete record gives."""
+    both = point_in_time_join(sales, segments, "customer_nk", wall_clock(), {"log_segment": "log_segment"}, "left")
+    return both.groupBy(
+        F.col("customer_segment_at_sale").alias("snapshot_segment"), "log_segment", month_bucket("ordered_at").alias("order_month")
+    ).agg(F.count(F.lit(1)).alias("line_count"), F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"))
+
+
+def sales_per_version(dim_c: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every customer version with the number and revenue of its sales; versions without sales count 0 lines."""
+    sold = fact.groupBy("customer_sk").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd")
+    )
+    return dim_c.join(sold, "customer_sk", "left").select(
+        "customer_sk", "customer_nk", "segment_label", "loyalty_tier", "valid_from", "valid_to",
+        F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"), "revenue_usd",
+    )

@@ -170,10 +170,8 @@ def with_ranking_columns(df: DataFrame) -> DataFrame:
 def feed_order():
     """Newest change time first, then source priority, then the greatest event id.
 
-    Arrivals of one event normally carry equal values; should two differ, the
-    first arrival wins, as it is the one the log stores.  Master keys are
-    unique and rows equal in event id and arrival time are copies, so this
-    order is total up to identical rows.
+    Only first arrivals of an event are ranked and master keys are unique, so
+    this order is total; the arrival time settles logs with repeats.
     """
     return [
         F.col("updated_at"),

@@ -19,7 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.operators.conform import latest_per_key, union_sources
+from chronomart.operators.conform import first_arrivals, latest_per_key, union_sources
 from chronomart.operators.history import advance_cycles, cycle_of, initial_load, scd2_merge
 from chronomart.plans import lines as L
 from chronomart.plans import marts as M
@@ -82,11 +82,11 @@ def product_masters(raw: RawTables) -> DataFrame:
 
 
 def customer_events(raw: RawTables) -> DataFrame:
-    return S.customer_change_rows(raw.customer_changes)
+    return S.customer_change_rows(first_arrivals(raw.customer_changes))
 
 
 def product_events(raw: RawTables) -> DataFrame:
-    return S.product_change_rows(raw.product_changes)
+    return S.product_change_rows(first_arrivals(raw.product_changes))
 
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -279,6 +279,10 @@ class Warehouse:
     def dim_date(self) -> DataFrame:
         return M.dim_date(self.spark, self.order_lines)
 
+    def lines_at_sale(self, lines: DataFrame | None = None) -> DataFrame:
+        """Order lines (or other lines with their keys) with the versions that held at the time of sale."""
+        return M.lines_at_sale(self.order_lines if lines is None else lines, *self._store_dimensions())
+
     @cached_property
     def fact_sales(self) -> DataFrame:
         return M.fact_sales(self.order_lines, *self._store_dimensions())

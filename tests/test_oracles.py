@@ -63,6 +63,9 @@ CASES = [
     ("sales_by_store", jobs.monthly_store_revenue, sql.SALES_BY_STORE_SQL),
     ("fx_rate_basis", jobs.rate_basis_report, sql.FX_RATE_BASIS_SQL),
     ("segment_migration", jobs.segment_moves, sql.SEGMENT_MIGRATION_SQL),
+    ("customer_cohorts", jobs.cohort_report, sql.CUSTOMER_COHORTS_SQL),
+    ("price_vs_catalog", jobs.catalog_price_report, sql.PRICE_VS_CATALOG_SQL),
+    ("snapshot_attribution_gap", jobs.attribution_gap, sql.SNAPSHOT_ATTRIBUTION_GAP_SQL),
 ]
 
 
@@ -91,6 +94,9 @@ ODD_CASES = [
     ("dim_date", jobs.calendar, sql.DIM_DATE_SQL),
     ("sales_by_current_segment", jobs.monthly_current_segment_revenue, sql.SALES_BY_CURRENT_SEGMENT_SQL),
     ("asof_fx_rate", jobs.fx_rate_per_line, sql.ASOF_FX_RATE_SQL),
+    ("customer_cohorts", jobs.cohort_report, sql.CUSTOMER_COHORTS_SQL),
+    ("price_vs_catalog", jobs.catalog_price_report, sql.PRICE_VS_CATALOG_SQL),
+    ("snapshot_attribution_gap", jobs.attribution_gap, sql.SNAPSHOT_ATTRIBUTION_GAP_SQL),
 ]
 
 
