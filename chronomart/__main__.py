@@ -3,6 +3,7 @@
 Commands
   build    LANDING OUT                    histories, dimensions, fact, rollup and checks below OUT
   refresh  LANDING WAREHOUSE CHECKPOINT   land new change files, advance histories, rebuild marts
+  load     LANDING WAREHOUSE              load CSV drops of both change logs, snapshot the masters, rebuild marts
   run      JOB LANDING OUT                write one job's result (see ``--list``) to OUT as Parquet
 """
 
@@ -15,7 +16,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from chronomart.plans import jobs
-from chronomart.sources.raw import source_scan
+from chronomart.plans.scheduled import scheduled_run
+from chronomart.sources.raw import RawTables, source_scan
 from chronomart.streaming import refresh as R
 
 # Jobs that can be written with ``run``: name -> function of (spark, landing folder).
@@ -64,6 +66,12 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("warehouse")
     refresh.add_argument("checkpoint")
     refresh.add_argument("--max-files-per-trigger", type=int, default=None)
+    load = sub.add_parser("load")
+    load.add_argument("landing")
+    load.add_argument("warehouse")
+    load.add_argument("--customer-changes", nargs="*", default=[], metavar="FILE", help="CSV drops of customer change events")
+    load.add_argument("--product-changes", nargs="*", default=[], metavar="FILE", help="CSV drops of product change events")
+    load.add_argument("--run-at", type=dt.datetime.fromisoformat, help="run time in UTC, by default now; repeat it to repeat a run")
     run = sub.add_parser("run")
     run.add_argument("job", nargs="?")
     run.add_argument("landing", nargs="?")
@@ -85,6 +93,10 @@ def main(argv: list[str] | None = None) -> int:
         R.refresh(
             spark, args.landing, args.warehouse, args.checkpoint, max_files_per_trigger=args.max_files_per_trigger
         )
+    elif args.command == "load":
+        drops = {"customer_changes": args.customer_changes, "product_changes": args.product_changes}
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+        print(scheduled_run(spark, RawTables(spark, args.landing), drops, args.warehouse, args.run_at or now))
     else:
         if args.job not in JOBS:
             print(f"unknown job {args.job}; see --list", file=sys.stderr)

@@ -115,6 +115,38 @@ def resolve_drops(rows: DataFrame, stored_ids: DataFrame, n_files: int, work: st
     return status.select("_file_idx", (F.col("state") == "accepted").alias("accepted"), "reason")
 
 
+def check_drops(
+    spark: SparkSession,
+    files: Sequence[str],
+    schema: StructType,
+    stored: DataFrame,
+    work: str,
+    time_format: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of the drops that may join a change log, and a report on every drop.
+
+    ``schema`` is the log's schema; a drop carries every column but the last,
+    ``loaded_at``, which is stamped with the load time.  Times may carry a
+    fraction of a second unless ``time_format`` says otherwise.  Files are
+    considered in the given order; a missing file fails.  The report has one
+    row ``(file, accepted, reason)`` per file.
+    """
+    drop_schema = StructType(schema.fields[:-1])
+    found = [storage.exists(spark, f) for f in files]
+    present = [f for f, ok in zip(files, found) if ok]
+    report = spark.createDataFrame(
+        [(f, False, "file missing") for f, ok in zip(files, found) if not ok], "file string, accepted boolean, reason string"
+    )
+    if not present:
+        return spark.createDataFrame([], schema), report
+    rows = storage.write_version(read_drops(spark, present, drop_schema, time_format), f"{work}/rows")
+    decided = resolve_drops(rows, stored, len(present), work)
+    accepted = rows.join(decided.where("accepted"), "_file_idx", "left_semi").select(*drop_schema.fieldNames())
+    names = spark.createDataFrame([(i, f) for i, f in enumerate(present)], "_file_idx int, file string")
+    report = report.unionByName(decided.join(names, "_file_idx").select("file", "accepted", "reason"))
+    return accepted.withColumn("loaded_at", F.current_timestamp()), report
+
+
 def load_csv_drops(
     spark: SparkSession,
     files: Sequence[str],
@@ -126,32 +158,10 @@ def load_csv_drops(
 ) -> DataFrame:
     """Append CSV drops (header, columns by position) to a change log, each file whole or not at all.
 
-    ``schema`` is the log's schema; the drop carries every column but the
-    last, ``loaded_at``, which is stamped with the load time.  Times may carry a
-    fraction of a second unless ``time_format`` says otherwise.  Files are
-    considered in the given order; a missing file fails.  One row per file
-    (path, accepted, reason) is written to ``report_path``.  Returns the log.
+    See ``check_drops`` for the rules; its report is written to ``report_path``.  Returns the log.
     """
-    drop_schema = StructType(schema.fields[:-1])
-    found = [storage.exists(spark, f) for f in files]
-    present = [f for f, ok in zip(files, found) if ok]
-    missing = [f for f, ok in zip(files, found) if not ok]
-    stored = storage.read_or_empty(spark, log_path, schema)
-    report_rows = [(f, False, "file missing") for f in missing]
-    if present:
-        rows = read_drops(spark, present, drop_schema, time_format)
-        rows = storage.write_version(rows, f"{work}/rows")
-        decided = resolve_drops(rows, stored, len(present), work)
-        accepted = rows.join(decided.where("accepted"), "_file_idx", "left_semi")
-        accepted.select(*drop_schema.fieldNames()).withColumn("loaded_at", F.current_timestamp()).write.mode(
-            "append"
-        ).parquet(log_path)
-        names = spark.createDataFrame([(i, f) for i, f in enumerate(present)], "_file_idx int, file string")
-        report = decided.join(names, "_file_idx").select("file", "accepted", "reason")
-    else:
-        report = spark.createDataFrame([], "file string, accepted boolean, reason string")
-    if report_rows:
-        report = report.unionByName(spark.createDataFrame(report_rows, "file string, accepted boolean, reason string"))
+    accepted, report = check_drops(spark, files, schema, storage.read_or_empty(spark, log_path, schema), work, time_format)
+    accepted.write.mode("append").parquet(log_path)
     report.write.mode("overwrite").parquet(report_path)
     return storage.read_or_empty(spark, log_path, schema)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart import storage
-from chronomart.operators.conform import latest_per_key
+from chronomart.operators.conform import first_arrivals, latest_per_key
 from chronomart.session import configure
 from chronomart.sources.raw import table_path
 from chronomart.sources.schemas import RAW_SCHEMAS
@@ -40,15 +40,9 @@ def read_change_stream(
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(location)
 
 
-def first_arrivals(batch: DataFrame, schema: StructType) -> DataFrame:
-    """One row per ``event_id``: its earliest arrival in the batch (ties broken by content)."""
-    cols = schema.fieldNames()
-    others = [c for c in cols if c != "loaded_at"]
-    return (
-        batch.groupBy("event_id")
-        .agg(F.min(F.struct(F.col("loaded_at"), *[F.col(c) for c in others])).alias("_first"))
-        .select(*[F.col(f"_first.{c}").alias(c) for c in cols])
-    )
+def newest_event(events: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The newest event of every key: by change time, then by event id."""
+    return latest_per_key(events, [key], [F.col("updated_at"), F.col("event_id")], columns)
 
 
 def land_batch(batch: DataFrame, log_path: str, batch_id: int, schema: StructType) -> DataFrame:
@@ -60,7 +54,7 @@ def land_batch(batch: DataFrame, log_path: str, batch_id: int, schema: StructTyp
     from the same input, so a retry after a failure is harmless.
     """
     spark = batch.sparkSession
-    fresh = first_arrivals(batch, schema)
+    fresh = first_arrivals(batch.select(*schema.fieldNames()))
     if storage.exists(spark, log_path):
         stored = spark.read.parquet(log_path).where(F.col("batch") < F.lit(batch_id)).select("event_id")
         fresh = fresh.join(stored, "event_id", "left_anti")
@@ -110,54 +104,37 @@ def change_winners(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Newest event per key over a change-log stream, kept in streaming state.
-
-    A streaming aggregation holds, per key, the greatest (updated_at,
-    event_id) seen so far; two arrivals of one event that differ resolve to
-    the first arrival.  Event time decides, with no watermark, so a late
-    event that is older than its key's winner changes nothing whenever it
-    arrives, and a repeated arrival is a no-op.  State is checkpointed, so a
-    restart continues from the last committed batch.  Each batch writes only
-    the keys whose winner changed (update mode) to its own folder; the
-    current winners are the newest row per key across those folders.
+    """Newest event per key over a change-log stream, kept from batch to batch.
+
+    Only the first arrival of an event counts, so each micro-batch first lands its
+    new events (see ``land_batch``) and then stores the newest of them per key in a
+    folder of its own.  Event time decides, with no watermark: an event older than its
+    key's winner changes nothing whenever it arrives.  A batch replayed after a stop
+    rewrites its own folders.  The current winners are the newest row per key
+    across the folders, of which each holds at most one row per key.
     """
     configure(spark)
     schema = RAW_SCHEMAS[table]
     key = LOG_KEYS[table]
-    payload = [c for c in schema.fieldNames() if c not in ("loaded_at",)]
-    ordered = [key, "event_id", *[c for c in payload if c not in (key, "event_id")]]
-    stream = read_change_stream(spark, location, table, max_files_per_trigger)
-    best = stream.groupBy(key).agg(
-        F.max(
-            F.struct(
-                F.col("updated_at"),
-                F.col("event_id"),
-                (-F.unix_micros(F.col("loaded_at"))).alias("_first"),
-                F.struct(*[F.col(c) for c in payload]).alias("_row"),
-            )
-        ).alias("_w")
-    )
+    ordered = [key, "event_id", *[c for c in schema.fieldNames() if c not in (key, "event_id", "loaded_at")]]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*[F.col(f"_w._row.{c}").alias(c) for c in ordered]).write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}"
-        )
+        landed = land_batch(batch, f"{out_path}/log", batch_id, schema)
+        newest_event(landed, key, ordered).write.mode("overwrite").parquet(f"{out_path}/winners/batch={batch_id}")
 
     query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(sink)
+        read_change_stream(spark, location, table, max_files_per_trigger)
+        .writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return current_winners(spark, out_path, key, StructType([schema[c] for c in ordered]))
+    return current_winners(spark, f"{out_path}/winners", key, StructType([schema[c] for c in ordered]))
 
 
 def current_winners(spark: SparkSession, out_path: str, key: str, schema: StructType) -> DataFrame:
-    """The newest written row per key across the per-batch update folders."""
+    """The newest stored row per key across the per-batch folders."""
     if not storage.batch_ids(spark, out_path):
         return spark.createDataFrame([], schema)
-    updates = spark.read.parquet(out_path)
-    cols = schema.fieldNames()
-    return latest_per_key(updates, [key], [F.col("batch")], cols)
+    return newest_event(spark.read.parquet(out_path), key, schema.fieldNames())

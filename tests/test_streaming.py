@@ -129,3 +129,61 @@ def test_a_later_run_follows_masters_and_orders_without_new_events(spark, sf0001
     assert any("CA-new" in k for k in lines())
     R.refresh(spark, landing, f"{work}/wh", f"{work}/ck", raw=now_raw, run_at=run + dt.timedelta(days=1))
     assert R.latest_output(spark, f"{work}/wh/history/customers").count() == after.count()
+
+
+def test_history_does_not_depend_on_how_files_are_batched(spark, sf0001):
+    """Arrivals of one day, spread over files in any order, give one cycle."""
+    from pyspark.sql import functions as F
+
+    # Arrival times are made up for the test: all of a quarter's events arrive on its first day.
+    events = spark.read.parquet(f"{sf0001}/customer_changes.parquet").withColumn(
+        "loaded_at", F.date_trunc("quarter", "loaded_at") + F.expr("make_interval(0, 0, 0, 0, 0, 0, crc32(event_id) % 1000)")
+    )
+    histories = []
+    for files in (1, 6):
+        landing, work = folder(), folder()
+        events.repartition(files, "event_id").write.parquet(f"{landing}/customer_changes.parquet")
+        R.refresh(
+            spark, landing, f"{work}/wh", f"{work}/ck", raw=RawTables(spark, sf0001), tracked=(R.CUSTOMERS,),
+            rebuild_marts=False, max_files_per_trigger=1,
+        )
+        histories.append(sorted(map(str, R.latest_output(spark, f"{work}/wh/history/customers").collect())))
+    assert histories[0] == histories[1]
+
+
+def test_scheduled_runs_stop_on_a_faulty_drop_and_can_be_repeated(spark, sf0001):
+    import datetime as dt
+
+    from chronomart.plans.scheduled import DropsRejected, scheduled_run
+
+    raw, work = RawTables(spark, sf0001), folder()
+    header = "event_id,customer_nk,source_customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state,address_summary,loyalty_tier,segment_label,updated_at"
+    for name, rows in {"good": ["e1,br:made-up,,,,,,,gold,Premium,2024-01-01 00:00:00"], "bad": ["e2,br:made-up"]}.items():
+        with open(f"{work}/{name}.csv", "w") as f:  # events made up for the test
+            f.write("\n".join([header, *rows]) + "\n")
+    run = lambda at, *files: scheduled_run(spark, raw, {"customer_changes": [f"{work}/{f}.csv" for f in files]}, f"{work}/wh", at)
+    versions = lambda marts: sorted(map(str, spark.read.parquet(f"{marts}/dim_customers").collect()))
+    for files in (["good", "bad"], ["good", "missing"]):
+        with pytest.raises(DropsRejected, match=files[1]):
+            run(dt.datetime(2025, 1, 1), *files)
+    first = versions(run(dt.datetime(2025, 1, 1), "good"))
+    assert sum("br:made-up" in v for v in first) == 1
+    assert versions(run(dt.datetime(2025, 1, 1), "good")) == first
+    assert versions(run(dt.datetime(2025, 2, 1))) == first
+    with pytest.raises(DropsRejected, match="already stored"):
+        run(dt.datetime(2025, 3, 1), "good")
+
+
+def test_only_the_first_arrival_of_an_event_counts(spark):
+    import datetime as dt
+
+    from chronomart.sources.schemas import RAW_SCHEMAS
+
+    def event(nk, segment, updated, loaded):  # made up for the test
+        return ("e1", nk, *[None] * 7, segment, dt.datetime(2024, 1, updated), dt.datetime(2024, 2, loaded))
+
+    landing, work = folder(), folder()
+    rows = [event("br:a", "first", 1, 1), event("br:a", "again", 9, 2), event("br:b", "moved", 5, 3)]
+    spark.createDataFrame(rows, RAW_SCHEMAS["customer_changes"]).coalesce(1).write.parquet(f"{landing}/customer_changes.parquet")
+    won = C.change_winners(spark, landing, "customer_changes", f"{work}/w", f"{work}/ck").collect()
+    assert [(r.customer_nk, r.segment_label) for r in won] == [("br:a", "first")]
