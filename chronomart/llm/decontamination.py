@@ -13,11 +13,11 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from chronomart.llm.frames import utf8, words
+from chronomart.llm.frames import stored, utf8, words
 
 WINDOW = 10
 #: Words of benchmark text whose search tables are shipped to the executors at once.
@@ -67,8 +67,8 @@ class WindowIndex:
 def window_indexes(benchmark: DataFrame, item_id: str = "item_id", text: str = "text", window: int = WINDOW) -> Iterator[WindowIndex]:
     """Search tables over all items, in blocks of bounded size.
 
-    Items arrive one partition at a time, so neither the driver nor an
-    executor holds more than a block's tables, however long the benchmark is.
+    Items arrive one partition at a time, so the driver holds no more than a
+    partition and a block's tables, however long the benchmark is.
     Items without an id or without words have no windows.
     """
     block, size = [], 0
@@ -108,19 +108,32 @@ def _search(spark, index: WindowIndex):
     return search
 
 
-def contamination(benchmark: DataFrame, text: Column, window: int = WINDOW) -> Column:
-    """Struct column ``(n_words, hit_words, item_ids)`` for a text column.
+def contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
+    """Per row of ``docs`` a struct ``doc`` of its columns and a struct ``found`` of ``(n_words, hit_words, item_ids)``.
 
     ``hit_words`` are the positions of the words inside any occurrence of a
     benchmark window, ``item_ids`` the items whose windows occur, sorted as
     strings.  A null or empty text, and an empty benchmark, give no hits.
+
+    A benchmark of more than one block is searched for block by block, and the
+    documents are stored in between, so workers hold one block's tables at a time.
     """
-    spark = benchmark.sparkSession
-    found = [_search(spark, index)(text) for index in window_indexes(benchmark, window=window)] or [_search(spark, WindowIndex([]))(text)]
-    if len(found) == 1:
-        return found[0]
-    return F.struct(
-        found[0]["n_words"].alias("n_words"),
-        F.array_distinct(F.flatten(F.array(*[f["hit_words"] for f in found]))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.array(*[f["item_ids"] for f in found])))).alias("item_ids"),
+    spark, marked = docs.sparkSession, None
+    for index in window_indexes(benchmark, window=window):
+        marked = _with_block(docs, marked, text, _search(spark, index))
+    return _with_block(docs, None, text, _search(spark, WindowIndex([]))) if marked is None else marked
+
+
+def _with_block(docs: DataFrame, marked: DataFrame | None, text: str, search) -> DataFrame:
+    """``marked`` (nothing before the first block) with the hits of one more block."""
+    if marked is None:
+        return docs.select(F.struct("*").alias("doc"), search(docs[text]).alias("found"))
+    both = stored(marked, "searched-documents").select("doc", "found", search(F.col("doc")[text]).alias("more"))
+    return both.select(
+        "doc",
+        F.struct(
+            F.col("found.n_words").alias("n_words"),
+            F.array_sort(F.array_union("found.hit_words", "more.hit_words")).alias("hit_words"),
+            F.array_sort(F.array_union("found.item_ids", "more.item_ids")).alias("item_ids"),
+        ).alias("found"),
     )

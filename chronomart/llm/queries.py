@@ -114,11 +114,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document how many of its words lie inside benchmark passages, and a digest of the items found."""
-    found = contamination(table(spark, folder, "benchmark"), F.col("text"))
-    hits = table(spark, folder, "documents").select("doc_id", found.alias("found"))
+    hits = contamination(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
     n_hit = F.size("found.hit_words").cast("long")
     return hits.select(
-        "doc_id",
+        "doc.doc_id",
         F.col("found.n_words").alias("n_words"),
         n_hit.alias("n_hit"),
         F.size("found.item_ids").cast("long").alias("n_items"),

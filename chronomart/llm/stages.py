@@ -40,8 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    found = contamination(table(spark, folder, "benchmark"), docs["text"])
-    return docs.where(F.size(found["hit_words"]) == 0)
+    return contamination(docs, table(spark, folder, "benchmark")).where(F.size("found.hit_words") == 0).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

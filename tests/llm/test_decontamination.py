@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from chronomart.llm import decontamination
 from chronomart.llm.decontamination import contamination
@@ -41,8 +40,8 @@ def made_up_rows():
 
 def found(spark, docs, items):
     bench = spark.createDataFrame(items, "item_id long, text string")
-    frame = spark.createDataFrame(docs, "doc_id long, text string").select("doc_id", "text", contamination(bench, F.col("text")).alias("f"))
-    return sorted(((r.doc_id, r.text, r.f.n_words, sorted(r.f.hit_words), r.f.item_ids) for r in frame.collect()), key=str)
+    frame = contamination(spark.createDataFrame(docs, "doc_id long, text string"), bench)
+    return sorted(((*r.doc, r.found.n_words, r.found.hit_words, r.found.item_ids) for r in frame.collect()), key=str)
 
 
 def test_hits_match_a_plain_scan(spark):
