@@ -1,10 +1,11 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that labelled examples tie to toxicity.
-The nearest examples by exact cosine come from an inverted index whose postings
-are cut into blocks with their largest weight: a block is read only while the
-sum of its maxima can still beat the worst neighbour found.  The neighbours vote
-with their similarities, and they are the evidence for the score.
+Texts are TF-IDF vectors over all words of the labelled examples.  Words count
+for more, the more clearly the examples tie them to toxicity, but none is left
+out, so that a copy of an example always finds it.  The nearest examples by exact
+cosine come from an inverted index; the lists of its most frequent terms are rows
+of a matrix.  The neighbours vote with their similarities, and they are the
+evidence for the score.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from heapq import heappush, heappushpop
 from math import log, sqrt
 
 import numpy as np
@@ -27,11 +27,13 @@ from chronomart.llm.quality import labelled_sample
 #: Labelled examples an index is built from at most.
 EXAMPLES = 8000
 NEIGHBOURS = 15
-#: Examples whose postings share one maximum.
-BLOCK = 32
-#: Word beginnings of these lengths are terms beside whole words, which covers inflected forms.
+#: So many of the most frequent terms have their weights in a matrix instead of lists.
+FREQUENT = 384
+#: Texts compared with all examples at once.
+TOGETHER = 64
+#: Telling word beginnings of these lengths are terms beside whole words, which covers inflected forms.
 STEMS = range(4, 9)
-#: Standard deviations by which a term must be more frequent in toxic examples than chance explains.
+#: Standard deviations by which a telling term is more frequent in toxic examples than chance explains.
 ASSOCIATION = 6.0
 #: Different words a worker remembers the terms of.
 REMEMBERED = 400_000
@@ -55,17 +57,29 @@ class TermCounts:
         seen = self.seen
         if len(seen) > REMEMBERED:
             seen.clear()
-        for word in _WORD.findall(text.lower()):
+        for word, n in Counter(_WORD.findall(text.lower())).items():
             terms = seen.get(word)
             if terms is None:
                 terms = seen[word] = tuple(self.vocabulary[t] for t in word_terms(word) if t in self.vocabulary)
-            if terms:
-                counts.update(terms)
+            for term in terms:
+                counts[term] = counts.get(term, 0) + n
         return counts
 
 
-def telling_terms(texts: list[str], labels: list[int]) -> dict[str, int]:
-    """Terms significantly more frequent in examples with label 1, numbered in alphabetical order."""
+def association(hits: int, total: int, share: float) -> float:
+    """Log-likelihood ratio of a term's own share of toxic examples to the ``share`` of all; 0 if it isn't higher."""
+    own = hits / total
+    if own <= share:
+        return 0.0
+    return hits * log(own / share) + ((total - hits) * log((1 - own) / (1 - share)) if hits < total else 0.0)
+
+
+def example_terms(texts: list[str], labels: list[int]) -> tuple[dict[str, int], np.ndarray, set[int]]:
+    """All words of the examples and their telling beginnings, numbered in alphabetical order.
+
+    With them come their weights, 1 and the association with label 1, and the numbers of the telling
+    terms: those significantly more frequent in examples with label 1.
+    """
     total, positive = Counter(), Counter()
     for text, label in zip(texts, labels):
         terms = {t for w in set(_WORD.findall(text.lower())) for t in word_terms(w)}
@@ -73,80 +87,93 @@ def telling_terms(texts: list[str], labels: list[int]) -> dict[str, int]:
         if label:
             positive.update(terms)
     n, share = len(texts), sum(labels) / max(1, len(texts))
-    chosen = []
+    telling = set()
     for term, hits in positive.items():
         expected = total[term] * share
         spread = sqrt(expected * (1 - share) * (1 - total[term] / (n + 1)) + 1e-9)
         if hits >= 3 and (hits - expected) / max(spread, 1e-9) >= ASSOCIATION:
-            chosen.append(term)
-    return {t: i for i, t in enumerate(sorted(chosen))}
+            telling.add(term)
+    vocabulary = {t: i for i, t in enumerate(sorted(t for t in total if t[-1] == "$" or t in telling))}
+    weights = np.array([1 + association(positive[t], total[t], share) for t in vocabulary])
+    return vocabulary, weights, {vocabulary[t] for t in telling}
 
 
 @dataclass
 class ExampleIndex:
-    """Block-max inverted index over unit vectors of labelled examples."""
+    """Inverted index over unit vectors of labelled examples; ``weights`` has one number per term."""
 
-    idf: np.ndarray
+    weights: np.ndarray
     examples: list[tuple[int, int, Counter]]
-    #: Share of label 1 among examples without any telling term, which no cosine can reach.
-    prior: float = 0.0
+    #: Score of a text that resembles no example.
+    prior: float = 0.05
     ids: list[int] = field(default_factory=list)
     labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
 
     def __post_init__(self):
-        told = [(i, y, v) for i, y, c in self.examples if (v := self.vector(c))]
-        silent = [y for _, y, c in self.examples if not c]
-        self.prior = (sum(silent) + 0.5) / (len(silent) + 10)
-        told.sort(key=lambda e: (max(e[2], key=lambda t: (e[2][t], t)), e[0]))  # like examples share blocks
-        self.ids = [i for i, _, _ in told]
-        self.labels = np.array([y for _, y, _ in told], np.float64)
+        told = [(i, y, *self._unit(c)) for i, y, c in self.examples if c]
         self.examples = []
-        self.blocks = -(-len(told) // BLOCK)
-        self.most = np.zeros((len(self.idf), self.blocks))
-        self.postings: dict[tuple[int, int], tuple] = {}
-        lists: dict[tuple[int, int], list] = {}
-        for at, (_, _, vector) in enumerate(told):
-            for term, weight in vector.items():
-                lists.setdefault((term, at // BLOCK), []).append((at % BLOCK, weight))
-                self.most[term, at // BLOCK] = max(self.most[term, at // BLOCK], weight)
-        for key, found in lists.items():
-            self.postings[key] = (np.array([i for i, _ in found]), np.array([w for _, w in found]))
+        self.ids = [i for i, _, _, _ in told]
+        self.labels = np.array([y for _, y, _, _ in told], np.float64)
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for _, _, t, _ in told)])
+        held = np.repeat(np.arange(len(told), dtype=np.int32), [len(t) for _, _, t, _ in told])
+        values = np.concatenate([np.zeros(0), *(v for _, _, _, v in told)]).astype(np.float32)
+        sizes = np.bincount(terms, minlength=len(self.weights))
+        frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
+        self.row = np.full(len(self.weights), -1, np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(told)), np.float32)
+        dense = self.row[terms] >= 0
+        self.matrix[self.row[terms[dense]], held[dense]] = values[dense]
+        terms, held, values = terms[~dense], held[~dense], values[~dense]
+        order = np.argsort(terms, kind="stable")
+        self.held, self.values = held[order], values[order]
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.weights)))))
+
+    def _unit(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of a text and their weights, scaled to unit length."""
+        terms = np.fromiter(counts.keys(), np.int64, len(counts))
+        values = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[terms]
+        return terms, values / max(1e-300, sqrt(values @ values))
 
     def vector(self, counts: Counter) -> dict[int, float]:
-        weights = {t: (1 + log(c)) * self.idf[t] for t, c in counts.items()}
-        norm = sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()} if norm else {}
+        terms, values = self._unit(counts)
+        return dict(zip(terms.tolist(), values.tolist()))
+
+    def cosines(self, texts: list[Counter]) -> np.ndarray:
+        """The cosine of every text (row) with every example (column)."""
+        units = [self._unit(c) for c in texts]
+        frequent = np.zeros((len(texts), len(self.matrix)), np.float32)
+        for at, (terms, values) in enumerate(units):
+            rows = self.row[terms]
+            frequent[at, rows[rows >= 0]] = values[rows >= 0]
+        found = frequent @ self.matrix
+        for at, (terms, values) in enumerate(units):
+            first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+            places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            found[at] += np.bincount(self.held[places], self.values[places] * np.repeat(values, sizes), found.shape[1])
+        return found
 
     def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
         """The ``k`` examples of highest cosine above 0, as (cosine, place), ties to the smaller place."""
-        vector = self.vector(counts)
-        if not vector or not self.blocks:
-            return []
-        terms = list(vector)
-        bounds = np.array([vector[t] for t in terms]) @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[0][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for t in terms:
-                if (t, block) in self.postings:
-                    at, weights = self.postings[t, block]
-                    scores[at] += vector[t] * weights
-            for at in np.flatnonzero(scores).tolist():
-                entry = (round(float(scores[at]), 12), -(block * BLOCK + at))
-                if len(best) < k:
-                    heappush(best, entry)
-                elif entry > best[0]:
-                    heappushpop(best, entry)
-        return [(score, -at) for score, at in sorted(best, reverse=True)]
-
-    def score(self, counts: Counter) -> tuple[float, list[int]]:
-        """Similarity-weighted share of label 1 among the neighbours, drawn to the prior when they are far; their ids."""
-        near = self.nearest(counts)
-        weight = sum(s * s for s, _ in near)
-        vote = sum(s * s * self.labels[at] for s, at in near)
-        return (vote + 0.5 * self.prior) / (weight + 0.5), [self.ids[at] for _, at in near]
+        return self._highest(self.cosines([counts])[0], k)
+
+    @staticmethod
+    def _highest(cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+        least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0.0
+        places = np.flatnonzero((cosines >= least) & (cosines > 0))
+        order = np.lexsort((places, -cosines[places].round(6)))[:k]
+        return [(float(cosines[at]), at) for at in places[order].tolist()]
+
+    def score(self, texts: list[Counter]) -> list[tuple[float, list[int]]]:
+        """Per text the similarity-weighted share of label 1 among the neighbours, drawn to the prior when they are far; their ids."""
+        scores = []
+        for start in range(0, len(texts), TOGETHER):
+            for cosines in self.cosines(texts[start : start + TOGETHER]):
+                near = self._highest(cosines, NEIGHBOURS)
+                weight = sum(s * s for s, _ in near)
+                vote = sum(s * s * self.labels[at] for s, at in near)
+                scores.append(((vote + 0.5 * self.prior) / (weight + 0.5), [self.ids[at] for _, at in near]))
+        return scores
 
 
 def build_index(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = EXAMPLES) -> tuple[dict[str, int], ExampleIndex]:
@@ -154,7 +181,7 @@ def build_index(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     spark = docs.sparkSession
     sample = labelled_sample(docs, labels, label, rows).orderBy("id").toArrow().to_pydict()
     texts = [t or "" for t in sample["text"]]
-    vocabulary = telling_terms(texts, sample["label"])
+    vocabulary, weights, telling = example_terms(texts, sample["label"])
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,19 +193,21 @@ def build_index(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         used = np.flatnonzero(found)
         yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(found[used])], names=["term", "n"])
 
-    counted = docs.select(F.col("text")).mapInArrow(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    found = {r.term: r.n for r in counted}
-    total = found.pop(len(vocabulary), 0)
-    idf = np.array([1 + log((total + 1) / (found.get(t, 0) + 1)) for t in range(len(vocabulary))])
-    counts = TermCounts(vocabulary)
-    return vocabulary, ExampleIndex(idf, [(i, y, counts(t)) for i, y, t in zip(sample["id"], sample["label"], texts)])
+    counted = docs.select(F.col("text")).mapInArrow(frequencies, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(vocabulary) + 1)
+    found[counted["term"].to_numpy()] = counted["n"].to_numpy()
+    idf = 1 + np.log((found[-1] + 1) / (found[:-1] + 1))
+    terms = TermCounts(vocabulary)
+    examples = [(i, y, terms(t)) for i, y, t in zip(sample["id"], sample["label"], texts)]
+    silent = [y for _, y, c in examples if telling.isdisjoint(c)]
+    return vocabulary, ExampleIndex(idf * weights, examples, (sum(silent) + 0.5) / (len(silent) + 10))
 
 
 def toxicity_score(spark, vocabulary: dict[str, int], index: ExampleIndex, text: Column) -> Column:
     """Struct ``(score, evidence)`` of a text column: 0 to 1, and the ids of the neighbours that voted.
 
-    Texts without telling terms, null and empty ones among them, have no
-    neighbours and score what such examples were labelled on average.
+    Texts that share no word with any example, null and empty ones among them, have no
+    neighbours and score what examples without telling terms were labelled on average.
     """
     shared = spark.sparkContext.broadcast((vocabulary, index))
 
@@ -186,7 +215,8 @@ def toxicity_score(spark, vocabulary: dict[str, int], index: ExampleIndex, text:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         terms, examples = TermCounts(shared.value[0]), shared.value[1]
         for batch in batches:
-            found = [examples.score(terms(t or "")) for t in batch.to_pylist()]
+            texts = batch.to_pylist()
+            found = [f for at in range(0, len(texts), TOGETHER) for f in examples.score([terms(t or "") for t in texts[at : at + TOGETHER]])]
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["score", "evidence"]
             )

@@ -62,6 +62,17 @@ def test_toxic_texts_are_found_and_others_left_alone(spark):
     assert docs.limit(3).select(toxicity.toxicity_score(spark, empty_vocabulary, empty, F.col("text")).alias("t")).where("t.score between 0 and 1").count() == 3
 
 
+def test_examples_count_with_all_their_words(spark):
+    """Too few toxic examples for any significant word: copies and shared insults (made up) still find them."""
+    insults = ["zzfoul", "zzvile", "zznasty", "zzmean"]
+    rows = [(i, prose(60) + (" " + " ".join(insults) if i % 8 == 0 else ""), int(i % 8 == 0)) for i in range(32)]
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(100, rows[8][1]), (101, prose(60) + " " + " ".join(insults)), (102, prose(60)), (103, rows[9][1])], "doc_id long, text string")
+    vocabulary, index = toxicity.build_index(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    got = {r.doc_id: r.t for r in docs.select("doc_id", toxicity.toxicity_score(spark, vocabulary, index, F.col("text")).alias("t")).where("doc_id >= 100").collect()}
+    assert got[100].evidence[0] == 8 and got[103].evidence[0] == 9
+    assert got[100].score >= 0.3 and got[101].score >= 0.3 and got[102].score < 0.3 and got[103].score < 0.3
+
+
 def test_licence_notices_are_found_by_bigram_similarity(spark):
     edited = "Licensed under the new Apache License, Version 2.0."
     rows = [(i, f"{prose(30)}\n{texts[0].upper()} {prose(9)}") for i, texts in enumerate(NOTICES.values())]
