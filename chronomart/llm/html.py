@@ -41,6 +41,10 @@ UNWANTED = set(
     "disqus respond reply replies share sharing social related recommended recommendations breadcrumb breadcrumbs pagination pager widget toolbar copyright legal "
     "disclaimer search form tags hidden skip".split()
 )
+#: Parts that hang on an article without being its text; no main text lies inside them.
+ATTACHED = set("comment comments disqus respond reply replies related recommended recommendations share sharing newsletter subscribe".split())
+#: Elements whose ids are anchors named after their subject.
+ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 WANTED = set("article content post entry story main body text prose maintext articlebody".split())
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+'|[\"'])*?)(?:>|\Z)|[^<]++|<", re.DOTALL)
@@ -61,39 +65,78 @@ class Block:
     path: tuple[int, ...]
 
 
-def _element_evidence(tag: str, attributes: str, inside_article: bool) -> float:
-    """Points that a tag and its class, id and role give to everything inside the element."""
-    points = float(ELEMENTS.get(tag, 0))
-    if tag == "header" and inside_article:
-        points = 0.0  # the head of an article holds its title
+@dataclass
+class Element:
+    """What a block element says about the text inside it."""
+
+    path: tuple[int, ...]
+    points: float = 0.0
+    #: Points of unwanted words in class and id, which say nothing on a wrapper of the whole article.
+    unwanted: float = 0.0
+    attached: bool = False
+    main: bool = False
+
+
+def _element(tag: str, attributes: str, path: tuple[int, ...], inside: set[str]) -> Element:
+    """Evidence of a tag with its class, id and role; ``inside`` are the tags around it."""
+    found = Element(path, float(ELEMENTS.get(tag, 0)), main=tag in ("article", "main"))
+    if tag == "header" and "article" in inside:
+        found.points = 0.0  # the head of an article holds its title
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = next(filter(None, values), "")
         kind = name.lower()
         if kind == "role":
-            points += ROLES.get(value.strip().lower(), 0)
+            found.points += ROLES.get(value.strip().lower(), 0)
+            found.main |= value.strip().lower() in ("article", "main")
         elif kind == "hidden" or kind == "aria-hidden" and value.lower() == "true":
-            points -= 12
+            found.points -= 12
         else:
             names = {n.lower() for n in _NAME.findall(value)}
+            if kind == "id" and tag in ANCHORED and inside & {"article", "main"} and not (tag == "section" and names <= ATTACHED):
+                continue
             if names & UNWANTED:
-                points -= 12
+                found.unwanted -= 12
+                found.attached |= bool(names & ATTACHED)
             elif names & WANTED:
-                points += 4
-    return points
+                found.points += 4
+                found.main = True
+    if tag in ("html", "body"):
+        found.unwanted, found.attached, found.main = 0.0, False, False
+    return found
+
+
+def _weigh(blocks: list[Block], elements: list[Element]) -> None:
+    """Sum up the evidence around each block, without the unwanted words on wrappers of the main article.
+
+    That article is the innermost element marked as one that holds more than half of the text of the largest.
+    """
+    sizes = [0] * len(elements)
+    for block in blocks:
+        for n in block.path:
+            sizes[n] += len(block.text) - block.linked
+    marked = [n for n, e in enumerate(elements) if e.main and not e.unwanted and not any(elements[o].attached for o in e.path)]
+    wrappers: set[int] = set()
+    if marked:
+        largest = max(marked, key=lambda n: sizes[n])
+        article = max(n for n in marked if n == largest or largest in elements[n].path and 2 * sizes[n] > sizes[largest])
+        wrappers = set(elements[article].path)
+    for block in blocks:
+        block.evidence = sum(elements[n].points + (0.0 if n in wrappers else elements[n].unwanted) for n in block.path)
 
 
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order: runs of text between the borders of block elements."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = []  # open block elements: tag, number, evidence of all up to it
+    elements: list[Element] = []
+    stack: list[tuple[str, int]] = []  # open block elements: tag, number
     parts: list[str] = []
-    linked = links = number = 0
+    linked = links = 0
 
     def flush() -> None:
         nonlocal parts, linked
         text = _SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            blocks.append(Block(text, linked, any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t, _, _ in stack), stack[-1][2] if stack else 0.0, tuple(n for _, n, _ in stack)))
+            blocks.append(Block(text, linked, any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t, _ in stack), 0.0, tuple(n for _, n in stack)))
         parts, linked = [], 0
 
     def end(tags: set[str], limit: set[str]) -> None:
@@ -134,7 +177,7 @@ def blocks_of(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         if token[1]:
-            if any(open_tag == tag for open_tag, _, _ in stack):
+            if any(open_tag == tag for open_tag, _ in stack):
                 end({tag}, set())
             else:
                 flush()
@@ -142,10 +185,10 @@ def blocks_of(html: str) -> list[Block]:
         end(CLOSES.get(tag, {"p"}), SCOPES - CLOSES.get(tag, set()))
         flush()
         if tag not in VOID:
-            number += 1
-            evidence = _element_evidence(tag, token[3], any(t == "article" for t, _, _ in stack))
-            stack.append((tag, number, (stack[-1][2] if stack else 0.0) + evidence))
+            elements.append(_element(tag, token[3], tuple(n for _, n in stack), {t for t, _ in stack}))
+            stack.append((tag, len(elements) - 1))
     flush()
+    _weigh(blocks, elements)
     return blocks
 
 

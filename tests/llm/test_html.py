@@ -27,6 +27,16 @@ def test_only_the_article_is_kept(spark):
     assert got[1] == got[6] == want and got[2] == got[3] == "" and len(got) == 6
 
 
+def test_names_of_wrappers_and_anchors_do_not_cost_the_article():
+    long = "A plain paragraph of the article with many words that tell the reader something. " * 4
+    text = long.strip()
+    related = '<div class="related"><article><p>Another story on this site that may be worth your time.</p></article></div>'
+    assert main_text(f'<body class="has-sidebar"><article><p>{long}</p></article>{related}</body>') == text
+    assert main_text(f'<body><div id="page" class="with-sidebar"><main><div class="nav-fixed"><div class="entry-content"><p>{long}</p></div></div></main>{related}</div></body>') == text
+    page = f'<article><p>{long}</p><section id="legal-form"><h2 id="search">Search</h2><p>{long}</p></section><section id="comments"><p>I liked it very much.</p></section></article>'
+    assert main_text(page) == f"{text}\n\nSearch\n\n{text}"
+
+
 def test_cut_costs_no_more_than_any_labelling():
     rng = np.random.default_rng(9)
     for _ in range(150):
