@@ -83,3 +83,15 @@ def test_licence_notices_are_found_by_bigram_similarity(spark):
     a, b = (Counter(zip(w, w[1:])) for w in (words(edited.encode()), words(NOTICES["Apache-2.0"][0].encode())))
     near = [r for r in found if r.doc_id >= 50]
     assert [(r.doc_id, r.license) for r in near] == [(50, "Apache-2.0")] and abs(near[0].dice - 2 * (a & b).total() / (a.total() + b.total())) < 1e-9
+
+
+def test_related_licences_are_told_apart(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    bsd += "1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form must reproduce it. "
+    texts = {
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    }
+    texts |= {name: f"{prose(20)} {NOTICES[name][1]}, {prose(20)}" for name in ("LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "GPL-3.0", "GPL-2.0", "ISC", "0BSD", "CC0-1.0", "EPL-2.0", "EPL-1.0", "Unlicense")}
+    found = license_matches(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((name, name) for name in texts)
