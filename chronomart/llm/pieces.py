@@ -84,7 +84,7 @@ def _unit_pattern(pieces: list[str]) -> str:
     """A pattern for units of text that no piece reaches across, so that each can be segmented by itself.
 
     A unit is a run of letters and digits or of symbols, with the markers before
-    it; the few places where a piece joins the two kinds do not end a unit.
+    it; where a piece joins the two kinds, the unit goes on with the whole next run.
     """
     if any(MARKER in p for p in pieces):
         return ".+"
@@ -92,8 +92,9 @@ def _unit_pattern(pieces: list[str]) -> str:
     joints = sorted({(a, b) for p in pieces for a, b in zip(p, p[1:]) if bool(kind.match(a)) != bool(kind.match(b))})
     if len(joints) > 50:
         return f"{MARKER}*[^{MARKER}]+|{MARKER}+"
-    joined = "".join(f"|(?<={re.escape(a)}){re.escape(b)}" for a, b in joints)
-    return rf"{MARKER}*(?:\w(?:\w{joined})*|[^\w{MARKER}](?:[^\w{MARKER}]{joined})*)|{MARKER}+"
+    run = rf"(?:\w+|[^\w{MARKER}]+)"
+    joined = "|".join(f"(?<={re.escape(a)})(?={re.escape(b)})" for a, b in joints)
+    return rf"{MARKER}*{run}" + (f"(?:(?:{joined}){run})*" if joints else "") + f"|{MARKER}+"
 
 
 class PieceModel:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import struct
 
 import numpy as np
@@ -55,6 +56,16 @@ def test_pieces_and_round_trip_equal_the_library():
         assert model.decode(ids) == text
 
 
+def test_units_do_not_part_pieces_around_underscores():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = pieces.PieceModel(file.read())
+    rng = np.random.default_rng(5)
+    texts = ['_("Hello")'] + ["".join(rng.choice(list('__(("").,;:=->*/[]ab1 '), 30)) for _ in range(300)]
+    whole = model.segment([(" " + t).replace(" ", pieces.MARKER) for t in texts])
+    for text, ids, want in zip(texts, model.encode(texts), whole):
+        assert abs(model.scores[ids].sum() - model.scores[want].sum()) < 1e-6 and model.decode(ids) == text, text
+
+
 def test_column_keeps_nulls_and_repeats_as_rows(spark, tmp_path):
     path = tmp_path / "small.model"
     path.write_bytes(unigram_model())
