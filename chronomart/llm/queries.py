@@ -20,7 +20,7 @@ from chronomart.llm.simhash import near_duplicate_groups
 from chronomart.llm.tokens import count_tokens
 from chronomart.llm.top_k import top_k
 from chronomart.llm.toxicity import build_index, toxicity_score
-from chronomart.session import work_dir
+from chronomart.session import cache_dir
 
 SIMHASH_SHINGLE = 3
 SIMHASH_MAX_BITS = 2
@@ -74,7 +74,7 @@ def tokenizer_file(name: str) -> str:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a training context."""
-    counts = count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), work_dir(spark, "token-counts"))
+    counts = count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), cache_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 

@@ -11,6 +11,7 @@ import base64
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -103,7 +104,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, doc_id: str = "doc
         return read_or_empty(spark, cache, StructType.fromDDL(CACHE_SCHEMA)).where(F.col("version") == version).select("digest", "n_tokens")
 
     missing = texts.groupBy("digest").agg(F.first("text").alias("text")).join(known(), "digest", "left_anti")
-    missing.mapInArrow(encode, CACHE_SCHEMA).write.mode("append").parquet(cache)
+    missing.mapInArrow(encode, CACHE_SCHEMA).write.parquet(f"{cache}/run={uuid.uuid4().hex}")  # runs at once don't share an output folder
     # Two runs at once may both append a text's count; the counts are equal.
     counts = known().groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return marked.join(counts, "digest", "left").select("doc_id", "n_bytes", "n_tokens")

@@ -40,3 +40,8 @@ def storage_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run below the shared storage root."""
     return f"{storage_root(spark)}/chronomart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cache_dir(spark: SparkSession, name: str) -> str:
+    """A folder below the shared storage root that later runs find again."""
+    return f"{storage_root(spark)}/chronomart/{name}"

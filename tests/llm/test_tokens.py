@@ -7,7 +7,9 @@ import os
 import numpy as np
 from tokenizers import Tokenizer
 
+from chronomart.llm.queries import token_counts
 from chronomart.llm.tokens import count_tokens
+from chronomart.session import cache_dir
 
 
 def test_counts_equal_the_library_and_known_texts_are_not_encoded_again(spark, tmp_path):
@@ -25,3 +27,13 @@ def test_counts_equal_the_library_and_known_texts_are_not_encoded_again(spark, t
     assert {tuple(r) for r in count_tokens(docs, path, cache).collect()} == want
     assert spark.read.parquet(cache).count() == stored
     assert count_tokens(docs.limit(0), path, cache).count() == 0
+
+
+def test_later_runs_find_the_stored_counts(spark, tmp_path):
+    folder = str(tmp_path)
+    texts = [f"{folder} {i}" for i in range(20)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    first = sorted(token_counts(spark, folder).collect())
+    stored = spark.read.parquet(cache_dir(spark, "token-counts")).count()
+    assert stored >= len(texts) and sorted(token_counts(spark, folder).collect()) == first
+    assert spark.read.parquet(cache_dir(spark, "token-counts")).count() == stored
