@@ -28,7 +28,7 @@ CACHE_SCHEMA = "version string, digest binary, n_tokens bigint"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _printable_bytes() -> dict[str, int]:
+def printable_bytes() -> dict[str, int]:
     """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from U+0100 on."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
@@ -43,7 +43,7 @@ def _byte_level(model: dict):
     plain = pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space") and pre.get("use_regex", True)
     if not plain or model.get("normalizer") or model["model"].get("type") != "BPE":
         return None
-    vocabulary, to_byte = model["model"]["vocab"], _printable_bytes()
+    vocabulary, to_byte = model["model"]["vocab"], printable_bytes()
     special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in vocabulary.items() if token not in special}
     # Ranks decide merges here, so the file's merges must come in the order of their results' ids.
