@@ -26,7 +26,7 @@ from pyspark.sql.functions import arrow_udf
 from chronomart.llm.tokens import SPLIT, printable_bytes
 
 #: Different words a worker remembers the tokens of, and the longest it remembers.
-REMEMBERED, REMEMBERED_CHARS = 1_000_000, 40
+REMEMBERED, REMEMBERED_CHARS = 400_000, 40
 #: Stands for a symbol that has become part of its left neighbour, and for the end of a part.
 END = 0xFFFFFFFF
 
