@@ -183,7 +183,8 @@ def mark_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     every byte inside a string of ``length`` bytes that also starts elsewhere, in
     the same text or another.  Null, empty and shorter texts have none.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    # Stored, since numbers given anew would follow the cores at hand and could name other texts after the loss of an executor.
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered-texts")
     found = stored(
         texts.select("row", F.col("doc.text").alias("text")).mapInArrow(
             lambda batches: _mark(batches, length), "row long, h long, c long, at int, others array<int>, n int"

@@ -13,26 +13,21 @@ import json
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chronomart.llm.byte_pairs import SPLIT, BytePairs, printable_bytes
 from chronomart.llm.frames import text_digest
 from chronomart.storage import read_or_empty
 
 CACHE_SCHEMA = "version string, digest binary, n_tokens bigint"
 
-#: Words, numbers, symbols and white space as byte-level BPE vocabularies split them.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def printable_bytes() -> dict[str, int]:
-    """The characters that stand for bytes in byte-level vocabularies: printable ones for themselves, others from U+0100 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+#: Part of every cached count's version; raised whenever this module may count the same text differently.
+COUNTING = b"2"
 
 
 def _byte_level(model: dict):
@@ -67,7 +62,18 @@ def counter(name: str, content: bytes) -> Callable[[list[str]], list[int]]:
         pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
     if encoding := _byte_level(json.loads(content)):
-        return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
+
+        @lru_cache(maxsize=1)
+        def patient() -> BytePairs:
+            return BytePairs(content.decode())
+
+        def count(text: str) -> int:
+            try:
+                return len(encoding.encode(text, allowed_special="all"))
+            except ValueError:  # white space by the hundred thousand exhausts the stack of tiktoken's regular expressions
+                return len(patient().encode(text)) // 4
+
+        return lambda texts: [count(t) for t in texts]
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -87,7 +93,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, doc_id: str = "doc
     spark = docs.sparkSession
     with open(tokenizer, "rb") as file:
         content = file.read()
-    version = hashlib.sha256(content).hexdigest()
+    version = hashlib.sha256(COUNTING + content).hexdigest()
     model = spark.sparkContext.broadcast((os.path.basename(tokenizer), content))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,5 +73,23 @@ def test_long_texts_have_the_same_anchors_in_pieces(monkeypatch):
     assert all((a == b).all() for a, b in zip(whole, pieces)) and len(whole[0]) < len(text) / 20
 
 
+def test_marks_stay_with_their_texts_when_files_are_split_anew(spark, tmp_path):
+    """Files are dealt out by the cores at hand, which may change between marking and reading."""
+    texts = made_up_texts() * 2
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(12).write.parquet(f"{tmp_path}/docs")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        marked = repeats.mark_repeats(spark.read.parquet(f"{tmp_path}/docs"))
+        spark.conf.set(setting, "4k")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        cut = marked.select("doc.doc_id", repeats.cut(F.col("doc.text"), F.col("spans")).alias("cut"))
+        found = [(bytes(r.cut.kept), len(r.cut.spans)) for r in cut.orderBy("doc_id").collect()]
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found == brute_kept(texts)
+
+
 def test_empty_table(spark):
     assert found_kept(spark, []) == []

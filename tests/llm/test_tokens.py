@@ -29,6 +29,14 @@ def test_counts_equal_the_library_and_known_texts_are_not_encoded_again(spark, t
     assert count_tokens(docs.limit(0), path, cache).count() == 0
 
 
+def test_endless_white_space_is_counted(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [" " * 1_000_000 + "x", "\t" * 900_000 + "x<|endoftext|>", "a" + "\n " * 500_000 + "x"]
+    library = Tokenizer.from_file(path)
+    counts = count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, str(tmp_path / "cache"))
+    assert {r.doc_id: r.n_tokens for r in counts.collect()} == {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+
+
 def test_later_runs_find_the_stored_counts(spark, tmp_path):
     folder = str(tmp_path)
     texts = [f"{folder} {i}" for i in range(20)]
