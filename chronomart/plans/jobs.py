@@ -23,6 +23,7 @@ from chronomart.operators.history import initial_load, scd2_merge
 from chronomart.plans import lines as L
 from chronomart.plans import marts as M
 from chronomart.plans import staging as S
+from chronomart.plans.upkeep import restatements
 from chronomart.plans.warehouse import (
     CUSTOMER,
     PRODUCT,
@@ -534,6 +535,22 @@ def restated_rollup(
     return storage.write_version(M.sales_by_segment(fact), f"{w}/sales_by_segment")
 
 
+def restated_sales(spark: SparkSession, before: RawTables, after: RawTables, runs_before: Sequence[dt.datetime]) -> DataFrame:
+    """Every sale that an update of the stored marts adds, removes or restates.
+
+    The marts are built from ``before`` with both histories as the snapshot runs ``runs_before`` left them.  The update
+    brings them to ``after`` and the standard schedule by changing only what differs.
+    """
+    w = f"{work_dir(spark, 'restated-sales')}/marts"
+    histories = {
+        "customers": replay_history(CUSTOMER, customer_masters(before), customer_events(before), runs_before),
+        "products": replay_history(PRODUCT, product_masters(before), product_events(before), runs_before),
+    }
+    R.build_marts(spark, before, histories, f"{w}/update=0")
+    R.build_marts(spark, after, {}, f"{w}/update=1", before=f"{w}/update=0")
+    return restatements(spark.read.parquet(f"{w}/update=1/fact_changes"))
+
+
 def history_after_deletes(
     spark: SparkSession, before: RawTables, after: RawTables, run_at: dt.datetime
 ) -> DataFrame:

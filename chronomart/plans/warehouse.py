@@ -234,7 +234,12 @@ class Warehouse:
 
     @cached_property
     def stored_order_lines(self) -> DataFrame:
-        return materialize(self.order_lines, f"{self.work}/order_lines")
+        return materialize(self.order_lines, self.order_lines_path)
+
+    @property
+    def order_lines_path(self) -> str:
+        """Where the order lines are once they are stored."""
+        return f"{self.work}/order_lines"
 
     @cached_property
     def customer_history(self) -> DataFrame:

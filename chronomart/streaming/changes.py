@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from chronomart import storage
 from chronomart.operators.conform import first_arrivals, latest_per_key
@@ -55,9 +55,9 @@ def land_batch(batch: DataFrame, log_path: str, batch_id: int, schema: StructTyp
     """
     spark = batch.sparkSession
     fresh = first_arrivals(batch.select(*schema.fieldNames()))
-    if storage.exists(spark, log_path):
-        stored = spark.read.parquet(log_path).where(F.col("batch") < F.lit(batch_id)).select("event_id")
-        fresh = fresh.join(stored, "event_id", "left_anti")
+    # A stopped first write leaves the folder without data, so the log is read with its schema.
+    earlier = storage.read_or_empty(spark, log_path, StructType([*schema.fields, StructField("batch", IntegerType())]))
+    fresh = fresh.join(earlier.where(F.col("batch") < batch_id).select("event_id"), "event_id", "left_anti")
     out = f"{log_path}/batch={batch_id}"
     fresh.write.mode("overwrite").parquet(out)
     return spark.read.schema(schema).parquet(out)
@@ -67,7 +67,7 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType) -> DataFram
     """The landed log: every stored event once, in the declared columns."""
     if not storage.exists(spark, log_path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(log_path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(log_path).select(*schema.fieldNames())
 
 
 def ingest_changes(

@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.compute as pc
 import pytest
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from chronomart.plans import duckdb_sql as sql
 from chronomart.sources.raw import RawTables
@@ -60,6 +61,34 @@ def test_winners_across_batches(spark, sf0001):
     assert_same_rows(out, sql.PRODUCT_CHANGE_WINNERS_SQL, sf0001)
 
 
+def test_a_stopped_first_write_loses_and_repeats_nothing(spark, sf0001, monkeypatch):
+    """The very first write of a log leaves an empty folder behind when it is stopped."""
+    landing, real = folder(), C.first_arrivals
+    stage_days(sf0001, "customer_changes", landing)
+    stage_days(sf0001, "product_changes", landing)
+    stops = []
+
+    def stopped(rows):
+        if stops:
+            return real(rows)
+        stops.append(1)
+        return real(rows).withColumn("event_id", F.raise_error(F.lit("stopped")).cast("string"))
+
+    works = [folder() for _ in range(3)]
+    runs = [
+        (lambda w: C.ingest_changes(spark, landing, "customer_changes", f"{w}/log", f"{w}/ck"), sql.CUSTOMER_CHANGE_INGEST_SQL),
+        (lambda w: C.change_winners(spark, landing, "customer_changes", f"{w}/w", f"{w}/ck"), sql.CUSTOMER_CHANGE_WINNERS_SQL),
+        (lambda w: R.refresh(spark, landing, f"{w}/wh", f"{w}/ck", raw=RawTables(spark, sf0001)) or R.latest_output(spark, f"{w}/wh/marts", "sales_by_segment"), sql.RECURRING_REFRESH_SQL),
+    ]
+    for (run, statement), work in zip(runs, works):
+        stops.clear()
+        monkeypatch.setattr(C, "first_arrivals", stopped)
+        with pytest.raises(Exception, match="stopped"):
+            run(work)
+        assert stops
+        assert_same_rows(run(work), statement, sf0001)
+
+
 def test_refresh_in_many_batches_with_a_restart(spark, sf0001):
     landing, work = folder(), folder()
     raw = RawTables(spark, sf0001)
