@@ -143,6 +143,7 @@ def point_in_time_join(
     how: str = "inner",
     valid_from: str = "valid_from",
     valid_to: str = "valid_to",
+    long_history: int | None = None,
 ) -> DataFrame:
     """Attach the version valid at each fact's time: ``valid_from <= at < valid_to``.
 
@@ -152,6 +153,10 @@ def point_in_time_join(
     handling while its (few) versions are replicated.  ``columns`` maps
     version columns to output names.  ``how`` is ``inner`` (unmatched facts
     dropped) or ``left`` (kept with NULLs).
+
+    Every fact of a key is compared with all of the key's versions.  Where both can be many, pass
+    ``long_history``: versions of keys that have more of them are dealt out over the months they
+    cover, and a fact meets only those of its month.
     """
     v = versions.select(
         F.col(key).alias("_pit_key"),
@@ -160,12 +165,25 @@ def point_in_time_join(
         *[F.col(src).alias(dst) for src, dst in columns.items()],
     )
     f = facts.withColumn("_pit_at", at)
+    if long_history is not None:
+        month = lambda c: F.year(c) * 12 + F.month(c)
+        # The last version of a key is open-ended, so later facts look it up in the month it began.
+        long_keys = v.groupBy("_pit_key").agg(F.count("*").alias("_pit_n"), F.max(month("_pit_from")).alias("_pit_last"))
+        long_keys = long_keys.where(F.col("_pit_n") > long_history).select("_pit_key", "_pit_last")
+        until = F.greatest(month("_pit_from"), F.least(month("_pit_to"), F.col("_pit_last")))
+        months = F.when(F.col("_pit_last").isNotNull(), F.sequence(month("_pit_from"), until)).otherwise(F.array(F.lit(0)))
+        v = v.join(long_keys, "_pit_key", "left").withColumn("_pit_month", F.explode(months)).drop("_pit_last")
+        probe = F.when(F.col("_pit_last").isNotNull(), F.least(month("_pit_at"), F.col("_pit_last"))).otherwise(0)
+        f = f.join(long_keys.withColumnRenamed("_pit_key", key), key, "left").withColumn("_pit_probe", probe).drop("_pit_last")
+        f = f.select(*facts.columns, "_pit_at", "_pit_probe")
     cond = (
         (f[key] == v["_pit_key"])
         & (v["_pit_from"] <= f["_pit_at"])
         & (v["_pit_to"].isNull() | (f["_pit_at"] < v["_pit_to"]))
     )
-    return f.join(v, cond, how).drop("_pit_key", "_pit_from", "_pit_to", "_pit_at")
+    if long_history is not None:
+        cond = cond & (f["_pit_probe"] == v["_pit_month"])
+    return f.join(v, cond, how).drop("_pit_key", "_pit_from", "_pit_to", "_pit_at", "_pit_month", "_pit_probe")
 
 
 def date_bounds(df: DataFrame, ts: Column | str, min_name: str = "min_day", max_name: str = "max_day") -> DataFrame:

@@ -622,3 +622,36 @@ SELECT s.customer_segment_at_sale AS snapshot_segment, k.segment_label AS log_se
        CAST(sum(s.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd
 FROM sold s ASOF LEFT JOIN known k ON s.customer_nk = k.customer_nk AND s.t >= k.updated_at
 GROUP BY ALL"""
+
+# Each run's history is derived anew from the candidates that had arrived by then.
+_RUNS = ", ".join(f"({i}, TIMESTAMP '{t:%Y-%m-%d}')" for i, t in enumerate(STANDARD_SCHEDULE.runs, start=1))
+
+
+def _history_per_run(prefix: str, cand: str, key: str, cols: str) -> str:
+    """All versions of a history with the runs that opened and closed them."""
+    return history_sql(prefix, cand, key, cols).replace(
+        f"lead(updated_at) OVER (PARTITION BY {key} ORDER BY run) AS valid_to",
+        f"lead(updated_at) OVER (PARTITION BY {key} ORDER BY run) AS final_to, run AS opened, lead(run) OVER (PARTITION BY {key} ORDER BY run) AS closed",
+    ) + f""",
+{prefix}_after AS (
+    SELECT h.* EXCLUDE (final_to), r.n, r.run_at, CASE WHEN closed <= r.n THEN final_to END AS valid_to
+    FROM {prefix}_hist h JOIN (VALUES {_RUNS}) r(n, run_at) ON opened <= r.n
+)"""
+
+
+REPORT_AS_PUBLISHED_SQL = with_sql(
+    customer_candidates_sql(SCHEDULE),
+    _history_per_run("cust", "cust_cand", "customer_nk", CUSTOMER_COLS),
+    product_candidates_sql(SCHEDULE),
+    _history_per_run("prod", "prod_cand", "product_nk", PRODUCT_COLS),
+    lines_sql(),
+) + f"""
+SELECT CAST(c.run_at AS DATE) AS run_day, c.segment_label, c.loyalty_tier, CAST(date_trunc('month', timezone('UTC', l.ordered_at)) AS DATE) AS order_month,
+       count(*) AS line_count, CAST(sum(l.revenue_usd) AS DECIMAL(28, 6)) AS revenue_usd, CAST(sum(l.quantity) AS BIGINT) AS units_sold
+FROM order_lines l
+JOIN cust_after c ON c.customer_nk = l.customer_nk AND c.valid_from <= timezone('UTC', l.ordered_at)
+     AND (c.valid_to IS NULL OR timezone('UTC', l.ordered_at) < c.valid_to)
+     AND (timezone('UTC', l.ordered_at) < c.run_at OR c.n = {len(STANDARD_SCHEDULE.runs)})
+JOIN prod_after p ON p.n = c.n AND p.product_nk = l.product_nk AND p.valid_from <= timezone('UTC', l.ordered_at)
+     AND (p.valid_to IS NULL OR timezone('UTC', l.ordered_at) < p.valid_to)
+GROUP BY ALL"""

@@ -39,6 +39,7 @@ from chronomart.plans.warehouse import (
     replay_history,
     run_schedule,
     stored_schedule,
+    versions_by_run,
 )
 from chronomart.session import configure, work_dir
 from chronomart.sources.raw import RawTables
@@ -307,6 +308,17 @@ def catalog_price_report(spark: SparkSession, root: str) -> DataFrame:
     return M.price_vs_catalog(Warehouse(spark, r).lines_at_sale(L.paid_lines(r.br_orders, r.br_order_items, r.us_orders)))
 
 
+def segment_report_as_published(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly segment report after every snapshot run, which shows how months already reported changed later."""
+    r = _raw(spark, root)
+    wh, runs = Warehouse(spark, r), STANDARD_SCHEDULE.runs
+    customers, products = storage.run_together(
+        lambda: versions_by_run(CUSTOMER, customer_masters(r), customer_events(r), runs, f"{wh.work}/customers"),
+        lambda: versions_by_run(PRODUCT, product_masters(r), product_events(r), runs, f"{wh.work}/products"),
+    )
+    return M.segment_report_by_run(wh.order_lines, customers, products, runs)
+
+
 def attribution_gap(spark: SparkSession, root: str) -> DataFrame:
     """Revenue that snapshots credit to another segment than the complete change log does."""
     r = _raw(spark, root)
@@ -465,14 +477,16 @@ def build_at_chosen_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish(df: DataFrame, path: str, view: str) -> DataFrame:
-    """Store ``df`` as a new version below ``path`` and point the view at it once it is complete.
+    """Store ``df`` in a folder of its own and then point the catalog's view at it, in one step.
 
-    Readers of the earlier version keep it: a failed or running write never
-    touches what the view names.
+    The folder's name is ``path`` with a unique ending, so no folder ever holds two copies.  Every
+    session of the catalog sees the view.  A running or failed write never touches the copy
+    that it names, and readers who have begun with the earlier copy finish with it.
     """
-    stored = storage.write_version(df, f"{path}/version={uuid.uuid4().hex}")
-    stored.createOrReplaceTempView(view)
-    return df.sparkSession.table(view)
+    spark, folder = df.sparkSession, f"{path}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+    return spark.table(view)
 
 
 def published_fact(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,14 @@ from pyspark.sql.types import DecimalType
 
 from chronomart.functions.columns import calendar_columns, date_id, month_bucket, surrogate_key
 from chronomart.operators.conform import best_per_group
+from chronomart.operators.history import cycle_of
 from chronomart.operators.temporal import date_bounds, point_in_time_join
 
 REVENUE_SUM = DecimalType(28, 6)
 
+#: Keys with more versions than this have them dealt out by month where histories follow every day or change.
+LONG_HISTORY = 50
+
 # A calendar of at most this many days is broadcast to the fact join; its
 # size is set by the order span, never by the number of lines.
 MAX_BROADCAST_CALENDAR_DAYS = 200_000
@@ -97,20 +102,20 @@ def wall_clock(col: str = "ordered_at"):
     return F.col(col).cast("timestamp_ntz")
 
 
-def pit_customers(lines: DataFrame, dim_c: DataFrame, how: str = "inner") -> DataFrame:
-    return point_in_time_join(lines, dim_c, "customer_nk", wall_clock(), CUSTOMER_AT_SALE, how)
+def pit_customers(lines: DataFrame, dim_c: DataFrame, how: str = "inner", long_history: int | None = None) -> DataFrame:
+    return point_in_time_join(lines, dim_c, "customer_nk", wall_clock(), CUSTOMER_AT_SALE, how, long_history=long_history)
 
 
-def pit_products(lines: DataFrame, dim_p: DataFrame, how: str = "inner") -> DataFrame:
-    return point_in_time_join(lines, dim_p, "product_nk", wall_clock(), PRODUCT_AT_SALE, how)
+def pit_products(lines: DataFrame, dim_p: DataFrame, how: str = "inner", long_history: int | None = None) -> DataFrame:
+    return point_in_time_join(lines, dim_p, "product_nk", wall_clock(), PRODUCT_AT_SALE, how, long_history=long_history)
 
 
-def lines_at_sale(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+def lines_at_sale(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None) -> DataFrame:
     """Order lines that match a customer version and a product version, with both versions' attributes."""
-    return pit_products(pit_customers(lines, dim_c), dim_p)
+    return pit_products(pit_customers(lines, dim_c, long_history=long_history), dim_p, long_history=long_history)
 
 
-def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
+def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None) -> DataFrame:
     """One row per order line that matches a customer version and a product version.
 
     The calendar covers every order day, so the day's key is computed rather than
@@ -118,7 +123,7 @@ def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFram
     not checked.  A NULL revenue stays NULL.  Pass stored dimensions: a join whose sides both come
     straight from a shuffle lets Spark split a best-selling product's lines.
     """
-    matched = lines_at_sale(lines, dim_c, dim_p).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
+    matched = lines_at_sale(lines, dim_c, dim_p, long_history).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
     return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:])
 
 
@@ -382,12 +387,48 @@ def complete_segments(candidates: DataFrame, order_by) -> DataFrame:
 
 def snapshot_attribution_gap(sales: DataFrame, segments: DataFrame) -> DataFrame:
     """Lines and revenue per month by the segment the snapshot history gives and the one the complete record gives."""
-    both = point_in_time_join(sales, segments, "customer_nk", wall_clock(), {"log_segment": "log_segment"}, "left")
+    both = point_in_time_join(sales, segments, "customer_nk", wall_clock(), {"log_segment": "log_segment"}, "left", long_history=LONG_HISTORY)
     return both.groupBy(
         F.col("customer_segment_at_sale").alias("snapshot_segment"), "log_segment", month_bucket("ordered_at").alias("order_month")
     ).agg(F.count(F.lit(1)).alias("line_count"), F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"))
 
 
+def segment_report_by_run(lines: DataFrame, customers: DataFrame, products: DataFrame, runs: Sequence[dt.datetime]) -> DataFrame:
+    """The monthly segment rollup as it stood after every snapshot run, over the orders placed by then.
+
+    ``customers`` and ``products`` are histories with the runs that opened and closed each version (see
+    ``warehouse.versions_by_run``); run numbers start at 1 and the last run sees every order.  A version
+    holds a line from the run that opened it on, and a line after its end only until the run that
+    closed it.  So each line is matched once with the range of runs it counts for, and only
+    rollup groups are repeated per run.
+    """
+    first = F.coalesce(cycle_of(F.col("ordered_at"), runs[:-1]), F.lit(len(runs)))
+
+    def held(df: DataFrame, history: DataFrame, key: str, columns: dict[str, str]) -> DataFrame:
+        v = history.select(
+            F.col(key).alias("_key"), "valid_from", "valid_to", F.coalesce("opened", F.lit(0)).alias("_opened"), F.col("closed").alias("_closed"),
+            *[F.col(c).alias(name) for c, name in columns.items()],
+        )
+        at = wall_clock()
+        ends = F.when(v["valid_to"].isNull() | (at < v["valid_to"]), F.lit(len(runs))).otherwise(v["_closed"] - 1)
+        joined = df.join(v, (df[key] == v["_key"]) & (v["valid_from"] <= at) & (ends >= df["_first"]) & (v["_opened"] <= df["_last"]))
+        joined = joined.withColumns({"_first": F.greatest("_first", "_opened"), "_last": F.least("_last", ends)}).where("_first <= _last")
+        return joined.drop("_key", "valid_from", "valid_to", "_opened", "_closed")
+
+    segment = {"segment_label": "customer_segment_at_sale", "loyalty_tier": "customer_loyalty_tier_at_sale"}
+    ranged = lines.withColumns({"_first": first, "_last": F.lit(len(runs))})
+    matched = held(held(ranged, customers, "customer_nk", segment), products, "product_nk", {})
+    groups = [*segment.values(), month_bucket("ordered_at").alias("order_month")]
+    ranges = matched.groupBy(*groups, "_first", "_last").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("revenue_usd").alias("revenue_usd"), F.sum("quantity").alias("units_sold")
+    )
+    days = F.array(*[F.lit(t.date()) for t in runs])
+    per_run = ranges.withColumn("run_day", F.explode(F.slice(days, F.col("_first"), F.col("_last") - F.col("_first") + 1)))
+    return per_run.groupBy("run_day", *segment.values(), "order_month").agg(
+        F.sum("line_count").alias("line_count"), F.sum("revenue_usd").cast(REVENUE_SUM).alias("revenue_usd"), F.sum("units_sold").alias("units_sold")
+    )
+
+
 def sales_per_version(dim_c: DataFrame, fact: DataFrame) -> DataFrame:
     """Every customer version with the number and revenue of its sales; versions without sales count 0 lines."""
     sold = fact.groupBy("customer_sk").agg(

@@ -137,6 +137,20 @@ def history_from_runs(entity: Entity, masters: DataFrame, events: DataFrame, run
     return advance_cycles(first, later, entity.key, "_cycle", S.feed_order(), has_closed_versions=False)
 
 
+def versions_by_run(entity: Entity, masters: DataFrame, events: DataFrame, run_times: Sequence[dt.datetime], path: str) -> DataFrame:
+    """The history of a schedule with the runs that ``opened`` (NULL: the first load) and ``closed`` each version, stored once.
+
+    It holds every run's history (see ``history_after``), yet grows only with the versions.
+    """
+    return materialize(replay_history(entity, masters, events, run_times, run_columns=("opened", "closed")), path)
+
+
+def history_after(versions: DataFrame, run: int) -> DataFrame:
+    """The history as it stood right after a run: later versions are unknown, and what they closed is open."""
+    known = versions.where(F.coalesce("opened", F.lit(0)) <= run)
+    return known.withColumn("valid_to", F.when(F.col("closed") <= run, F.col("valid_to"))).drop("opened", "closed")
+
+
 def stored_schedule(
     entity: Entity,
     masters: DataFrame,
