@@ -655,3 +655,12 @@ JOIN cust_after c ON c.customer_nk = l.customer_nk AND c.valid_from <= timezone(
 JOIN prod_after p ON p.n = c.n AND p.product_nk = l.product_nk AND p.valid_from <= timezone('UTC', l.ordered_at)
      AND (p.valid_to IS NULL OR timezone('UTC', l.ordered_at) < p.valid_to)
 GROUP BY ALL"""
+
+BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM br_order_items),
+counts AS (SELECT product_id, count(*) AS n FROM held GROUP BY 1)
+SELECT a.product_id, b.product_id, count(*) AS order_count, any_value(ca.n), any_value(cb.n),
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM br_order_items) / (CAST(any_value(ca.n) AS DOUBLE) * any_value(cb.n))
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN counts ca ON ca.product_id = a.product_id JOIN counts cb ON cb.product_id = b.product_id
+GROUP BY a.product_id, b.product_id"""

@@ -9,7 +9,6 @@ Each job takes a Spark session and the folder of raw landing tables
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,9 @@ from chronomart.operators.history import initial_load, scd2_merge
 from chronomart.plans import lines as L
 from chronomart.plans import marts as M
 from chronomart.plans import staging as S
+from chronomart.plans.baskets import bought_together
+from chronomart.plans.erasure import erase_people
+from chronomart.plans.publishing import publish
 from chronomart.plans.upkeep import restatements
 from chronomart.plans.warehouse import (
     CUSTOMER,
@@ -476,24 +478,12 @@ def build_at_chosen_times(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, root, run_times=times)
 
 
-def publish(df: DataFrame, path: str, view: str) -> DataFrame:
-    """Store ``df`` in a folder of its own and then point the catalog's view at it, in one step.
-
-    The folder's name is ``path`` with a unique ending, so no folder ever holds two copies.  Every
-    session of the catalog sees the view.  A running or failed write never touches the copy
-    that it names, and readers who have begun with the earlier copy finish with it.
-    """
-    spark, folder = df.sparkSession, f"{path}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-    return spark.table(view)
-
-
 def published_fact(spark: SparkSession, root: str) -> DataFrame:
     """Publish the sales fact twice at one location; readers see one full copy."""
     path = f"{work_dir(spark, 'published')}/fact_sales"
-    first = publish(Warehouse(spark, _raw(spark, root)).fact_sales, path, "fact_sales")
-    return publish(first, path, "fact_sales")
+    publish(Warehouse(spark, _raw(spark, root)).fact_sales, path, "fact_sales")
+    publish(spark.table("fact_sales"), path, "fact_sales")
+    return spark.table("fact_sales")
 
 
 def landed_customer_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -530,6 +520,24 @@ def customer_history_from_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_output(spark, f"{w}/warehouse/history/customers")
 
 
+def product_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Marketplace products bought in the same order; US orders hold one product each."""
+    return bought_together(_raw(spark, root).br_order_items)
+
+
+def history_after_erasure(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    """The stored customer history after erasing ``requests(customer_unique_id)`` from it, the master and the change log."""
+    r, w = _raw(spark, root), work_dir(spark, "erasure")
+    masters, changes, runs = f"{w}/br_customers", f"{w}/customer_changes", f"{w}/history"
+    storage.run_together(
+        lambda: storage.write_version(r.br_customers, masters),
+        lambda: storage.write_version(r.customer_changes, changes),
+        lambda: stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, w),
+    )
+    erase_people(spark, requests, masters, changes, [runs], w)
+    return spark.read.parquet(runs).where(F.col("run") == len(STANDARD_SCHEDULE.runs)).drop("run")
+
+
 def restated_rollup(
     spark: SparkSession, before: RawTables, after: RawTables, customer_run_at: dt.datetime
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from chronomart.sources.raw import source_scan
 from tests.conftest import assert_same_rows
 
 CASES = [
+    ("bought_together", jobs.product_pairs, sql.BOUGHT_TOGETHER_SQL),
+    ("report_as_published", jobs.segment_report_as_published, sql.REPORT_AS_PUBLISHED_SQL),
     ("order_lines", jobs.usd_order_lines, sql.ORDER_LINES_SQL),
     ("header_line_join", jobs.br_order_lines, sql.HEADER_LINE_JOIN_SQL),
     ("asof_fx_rate", jobs.fx_rate_per_line, sql.ASOF_FX_RATE_SQL),
