@@ -10,7 +10,7 @@ on the content side, in page order, are the main text.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,12 +20,16 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 #: Elements whose text belongs to no block, with everything inside them.
-HIDDEN = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "canvas", "textarea", "select", "datalist"}
+HIDDEN = set("script style noscript template head title svg iframe object canvas textarea select datalist annotation annotation-xml".split())
+#: Those of them that run to the end of the page if they are never closed.
+RAW = {"script", "style", "title", "textarea", "iframe"}
 #: Elements that sit within a line of text.
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter output picture progress q rp rt ruby s samp "
-    "small source span strike strong sub sup time track tt u var wbr link meta base area embed param col audio video map nobr".split()
+    "small source span strike strong sub sup time track tt u var wbr link meta base area embed param col audio video map nobr "
+    "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the key ends an open element of the value.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
@@ -43,6 +47,9 @@ UNWANTED = set(
 )
 #: Parts that hang on an article without being its text; no main text lies inside them.
 ATTACHED = set("comment comments disqus respond reply replies related recommended recommendations share sharing newsletter subscribe".split())
+#: Unwanted words that also name subjects; within an article they count only beside words of layout.
+SUBJECTS = set("legal search notice notices notification notifications alert social form tags copyright disclaimer banner header menu login register signup subscription skip".split())
+LAYOUT = set("area bar block body box col column container content group inner item items link links list outer panel row section slot unit wrap wrapper".split())
 #: Elements whose ids are anchors named after their subject.
 ANCHORED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 WANTED = set("article content post entry story main body text prose maintext articlebody".split())
@@ -54,6 +61,10 @@ _SPACE = re.compile(r"\s+")
 
 #: Smoothness of two blocks next to each other, shared out by their distance in the element tree.
 SMOOTHNESS = 4.0
+#: Distances in the element tree are not followed beyond this, where smoothness is next to nothing.
+FAR = 100
+#: Evidence for blocks that nothing speaks against, on pages that mark no article.
+UNMARKED = 3.0
 
 
 @dataclass
@@ -62,14 +73,16 @@ class Block:
     linked: int
     heading: bool
     evidence: float
-    path: tuple[int, ...]
+    #: Number of the innermost element around it; -1 if there is none.
+    parent: int
 
 
 @dataclass
 class Element:
     """What a block element says about the text inside it."""
 
-    path: tuple[int, ...]
+    parent: int
+    depth: int
     points: float = 0.0
     #: Points of unwanted words in class and id, which say nothing on a wrapper of the whole article.
     unwanted: float = 0.0
@@ -77,10 +90,22 @@ class Element:
     main: bool = False
 
 
-def _element(tag: str, attributes: str, path: tuple[int, ...], inside: set[str]) -> Element:
-    """Evidence of a tag with its class, id and role; ``inside`` are the tags around it."""
-    found = Element(path, float(ELEMENTS.get(tag, 0)), main=tag in ("article", "main"))
-    if tag == "header" and "article" in inside:
+def _names(value: str, in_article: bool) -> set[str]:
+    """Words of a class or id; within an article without the unwanted words of compounds that name a subject."""
+    found: set[str] = set()
+    for name in value.split():
+        words = {w.lower() for w in _NAME.findall(name)}
+        if in_article and words & UNWANTED <= SUBJECTS and words - UNWANTED - LAYOUT:
+            words -= UNWANTED
+        found |= words
+    return found
+
+
+def _element(tag: str, attributes: str, parent: int, depth: int, inside: Counter) -> Element:
+    """Evidence of a tag with its class, id and role; ``inside`` counts the tags around it."""
+    found = Element(parent, depth, float(ELEMENTS.get(tag, 0)), main=tag in ("article", "main"))
+    in_article = bool(inside["article"] or inside["main"])
+    if tag == "header" and inside["article"]:
         found.points = 0.0  # the head of an article holds its title
     for name, *values in _ATTRIBUTE.findall(attributes):
         value = next(filter(None, values), "")
@@ -91,8 +116,8 @@ def _element(tag: str, attributes: str, path: tuple[int, ...], inside: set[str])
         elif kind == "hidden" or kind == "aria-hidden" and value.lower() == "true":
             found.points -= 12
         else:
-            names = {n.lower() for n in _NAME.findall(value)}
-            if kind == "id" and tag in ANCHORED and inside & {"article", "main"} and not (tag == "section" and names <= ATTACHED):
+            names = _names(value, in_article)
+            if kind == "id" and tag in ANCHORED and in_article and not (tag == "section" and names <= ATTACHED):
                 continue
             if names & UNWANTED:
                 found.unwanted -= 12
@@ -110,25 +135,44 @@ def _weigh(blocks: list[Block], elements: list[Element]) -> None:
 
     That article is the innermost element marked as one that holds more than half of the text of the largest.
     """
-    sizes = [0] * len(elements)
+    n = len(elements)
+    sizes, last = [0] * n, list(range(n))  # text inside each element, and the last element inside it
     for block in blocks:
-        for n in block.path:
-            sizes[n] += len(block.text) - block.linked
-    marked = [n for n, e in enumerate(elements) if e.main and not e.unwanted and not any(elements[o].attached for o in e.path)]
+        if block.parent >= 0:
+            sizes[block.parent] += len(block.text) - block.linked
+    for i in range(n - 1, -1, -1):  # elements come after those around them
+        parent = elements[i].parent
+        if parent >= 0:
+            sizes[parent] += sizes[i]
+            last[parent] = max(last[parent], last[i])
+    attached, marked = [False] * n, []
+    for i, element in enumerate(elements):
+        around = element.parent
+        attached[i] = around >= 0 and (attached[around] or elements[around].attached)
+        if element.main and not element.unwanted and not attached[i]:
+            marked.append(i)
     wrappers: set[int] = set()
     if marked:
-        largest = max(marked, key=lambda n: sizes[n])
-        article = max(n for n in marked if n == largest or largest in elements[n].path and 2 * sizes[n] > sizes[largest])
-        wrappers = set(elements[article].path)
+        largest = max(marked, key=lambda i: sizes[i])
+        article = max(i for i in marked if i == largest or largest < i <= last[largest] and 2 * sizes[i] > sizes[largest])
+        while (article := elements[article].parent) >= 0:
+            wrappers.add(article)
+    evidence = []
+    for i, element in enumerate(elements):
+        own = element.points + (0.0 if i in wrappers else element.unwanted)
+        evidence.append(own + (evidence[element.parent] if element.parent >= 0 else 0.0))
     for block in blocks:
-        block.evidence = sum(elements[n].points + (0.0 if n in wrappers else elements[n].unwanted) for n in block.path)
+        block.evidence = evidence[block.parent] if block.parent >= 0 else 0.0
+        if not marked and block.evidence >= 0:
+            block.evidence += UNMARKED
 
 
-def blocks_of(html: str) -> list[Block]:
-    """Text blocks of a page in order: runs of text between the borders of block elements."""
+def blocks_of(html: str) -> tuple[list[Block], list[Element]]:
+    """Text blocks of a page in order, runs of text between the borders of block elements, and those elements."""
     blocks: list[Block] = []
     elements: list[Element] = []
     stack: list[tuple[str, int]] = []  # open block elements: tag, number
+    inside: Counter = Counter()  # how many of each are open
     parts: list[str] = []
     linked = links = 0
 
@@ -136,7 +180,7 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal parts, linked
         text = _SPACE.sub(" ", "".join(parts)).strip()
         if text:
-            blocks.append(Block(text, linked, any(len(t) == 2 and t[0] == "h" and t[1].isdigit() for t, _ in stack), 0.0, tuple(n for _, n in stack)))
+            blocks.append(Block(text, linked, any(inside[h] for h in HEADINGS), 0.0, stack[-1][1] if stack else -1))
         parts, linked = [], 0
 
     def end(tags: set[str], limit: set[str]) -> None:
@@ -144,6 +188,7 @@ def blocks_of(html: str) -> list[Block]:
         for at in range(len(stack) - 1, -1, -1):
             if stack[at][0] in tags:
                 flush()
+                inside.subtract(t for t, _ in stack[at:])
                 del stack[at:]
                 return
             if stack[at][0] in limit:
@@ -167,7 +212,7 @@ def blocks_of(html: str) -> list[Block]:
                 close = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.IGNORECASE).search(html, at)
                 if close:
                     at = close.end()
-                elif tag != "head":
+                elif tag in RAW:
                     at = size
             continue
         if tag in INLINE:
@@ -177,7 +222,7 @@ def blocks_of(html: str) -> list[Block]:
                 parts.append(" ")
             continue
         if token[1]:
-            if any(open_tag == tag for open_tag, _ in stack):
+            if inside[tag]:
                 end({tag}, set())
             else:
                 flush()
@@ -185,11 +230,12 @@ def blocks_of(html: str) -> list[Block]:
         end(CLOSES.get(tag, {"p"}), SCOPES - CLOSES.get(tag, set()))
         flush()
         if tag not in VOID:
-            elements.append(_element(tag, token[3], tuple(n for _, n in stack), {t for t, _ in stack}))
+            elements.append(_element(tag, token[3], stack[-1][1] if stack else -1, len(stack), inside))
             stack.append((tag, len(elements) - 1))
+            inside[tag] += 1
     flush()
     _weigh(blocks, elements)
-    return blocks
+    return blocks, elements
 
 
 def block_cost(block: Block) -> float:
@@ -254,22 +300,32 @@ def minimum_cut(costs: list[float], edges: list[tuple[int, int, float]]) -> list
     return side
 
 
+def distance(elements: list[Element], a: int, b: int) -> int:
+    """Steps from one element to another in the element tree, ``FAR`` if there are more."""
+    steps = 0
+    while a != b and steps < FAR:
+        if a < 0 or b >= 0 and elements[b].depth > elements[a].depth:
+            a, b = b, a
+        a = elements[a].parent
+        steps += 1
+    return steps
+
+
 def main_text(html: str) -> str:
-    """Content blocks of a page joined by blank lines; a page without content gives an empty text."""
-    blocks = blocks_of(html)
+    """Content blocks of a page joined by blank lines; a page without content gives an empty text.
+
+    Time and memory grow with the page's length, however deeply its elements are nested.
+    """
+    blocks, elements = blocks_of(html)
     edges, last_in = [], {}
     for i, block in enumerate(blocks):
+        around = elements[block.parent].parent if block.parent >= 0 else None
         before = {i - 1} if i else set()
-        if block.path[:-1] in last_in:
-            before.add(last_in[block.path[:-1]])
+        if around in last_in:
+            before.add(last_in[around])
         for j in before:
-            other = blocks[j].path
-            shared = 0
-            while shared < min(len(other), len(block.path)) and other[shared] == block.path[shared]:
-                shared += 1
-            steps = len(other) + len(block.path) - 2 * shared
-            edges.append((j, i, SMOOTHNESS / (1 + steps)))
-        last_in[block.path[:-1]] = i
+            edges.append((j, i, SMOOTHNESS / (1 + distance(elements, blocks[j].parent, block.parent))))
+        last_in[around] = i
     content = minimum_cut([block_cost(b) for b in blocks], edges)
     return "\n\n".join(b.text for b, keep in zip(blocks, content) if keep)
 

@@ -47,3 +47,28 @@ def test_cut_costs_no_more_than_any_labelling():
             max(c, 0) if not s else max(-c, 0) for s, c in zip(side, costs)
         ) + sum(w for a, b, w in edges if side[a] != side[b])
         assert price(minimum_cut(costs, edges)) == min(map(price, product([True, False], repeat=n)))
+
+
+SENTENCE = "This paragraph belongs to the article and says something of substance."
+
+
+def test_formulas_unclosed_drawings_and_sections_named_after_subjects_stay():
+    assert main_text(f"<article><p>{SENTENCE} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>") == f"{SENTENCE} x=2 holds."
+    assert main_text(f"<article><p>{SENTENCE}</p><svg><path d='x'><p>{SENTENCE}</p></article>") == f"{SENTENCE}\n\n{SENTENCE}"
+    sections = "".join(f"<section class='{name}'><p>{SENTENCE}</p></section>" for name in ("legal-history", "search-results", "social sciences"))
+    unwanted = "<div class='ad-box'>Buy now</div><div class='search-box'>Find it</div><div class='share-links'>Tell a friend</div>"
+    assert main_text(f"<article><p>{SENTENCE}</p>{sections}{unwanted}</article>") == "\n\n".join([SENTENCE] * 4)
+
+
+def test_pages_without_an_article_element():
+    assert main_text("<body><header>My site</header><p>One short text.</p><p>And another here.</p></body>") == "One short text.\n\nAnd another here."
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/x'>News</a></li></ul>"
+    assert main_text(f"<body>{menu}<div><p>{SENTENCE}</p></div><footer>All rights reserved.</footer></body>") == SENTENCE
+    assert main_text("Only text.") == "Only text."
+
+
+def test_deeply_nested_pages_take_linear_time(spark):
+    deep = "<article>" + f"<div><p>{SENTENCE}</p>" * 50_000
+    pages = spark.createDataFrame([(deep, "x"), (None, "y")], "html string, text string")
+    assert sorted(r[0] for r in pages.select(F.length(page_text(F.col("html")))).collect()) == [0, 50_000 * (len(SENTENCE) + 2) - 2]
+    assert pages.limit(0).select(page_text(F.col("html"))).count() == 0
