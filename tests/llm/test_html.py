@@ -55,7 +55,7 @@ SENTENCE = "This paragraph belongs to the article and says something of substanc
 def test_formulas_unclosed_drawings_and_sections_named_after_subjects_stay():
     assert main_text(f"<article><p>{SENTENCE} <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>") == f"{SENTENCE} x=2 holds."
     assert main_text(f"<article><p>{SENTENCE}</p><svg><path d='x'><p>{SENTENCE}</p></article>") == f"{SENTENCE}\n\n{SENTENCE}"
-    sections = "".join(f"<section class='{name}'><p>{SENTENCE}</p></section>" for name in ("legal-history", "search-results", "social sciences"))
+    sections = "".join(f"<section class='{name}'><p>{SENTENCE}</p></section>" for name in ("legal-history", "search-results", "social-sciences"))
     unwanted = "<div class='ad-box'>Buy now</div><div class='search-box'>Find it</div><div class='share-links'>Tell a friend</div>"
     assert main_text(f"<article><p>{SENTENCE}</p>{sections}{unwanted}</article>") == "\n\n".join([SENTENCE] * 4)
 
