@@ -185,6 +185,7 @@ def mark_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     # Stored, since numbers given anew would follow the cores at hand and could name other texts after the loss of an executor.
     texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[docs[c] for c in docs.columns]).alias("doc")), "numbered-texts")
+    texts = texts.where("row IS NOT NULL")  # always true; an inner join asks for it, and with it everywhere the joins below share one shuffle of the texts
     found = stored(
         texts.select("row", F.col("doc.text").alias("text")).mapInArrow(
             lambda batches: _mark(batches, length), "row long, h long, c long, at int, others array<int>, n int"
