@@ -27,6 +27,8 @@ from pyspark.sql.functions import arrow_udf
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Different words a worker remembers the tokens of, and the longest it remembers.
 REMEMBERED, REMEMBERED_CHARS = 400_000, 40
+#: Texts that are encoded at once.
+TOGETHER = 1000
 #: Stands for a symbol that has become part of its left neighbour, and for the end of a part.
 END = 0xFFFFFFFF
 
@@ -129,16 +131,23 @@ def _loaded(content: str) -> BytePairs:
 
 def token_ids(spark: SparkSession, tokenizer: str, text: Column) -> Column:
     """Token ids of a text column by the byte-level BPE file at ``tokenizer``; null and empty texts have none."""
+    return token_ids_and_text(spark, tokenizer, text)["ids"]
+
+
+def token_ids_and_text(spark: SparkSession, tokenizer: str, text: Column) -> Column:
+    """Struct ``(ids, decoded)``: token ids of a text column and what they decode to, which shows any loss."""
     with open(tokenizer, encoding="utf-8") as file:
         content = spark.sparkContext.broadcast(file.read())
 
-    @arrow_udf("array<int>")
+    @arrow_udf("struct<ids:array<int>,decoded:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pairs = _loaded(content.value)
         for batch in batches:
-            ids = [pairs.encode(text or "") for text in batch.to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            for start in range(0, len(batch), TOGETHER):
+                ids = [np.frombuffer(pairs.encode(text or ""), np.int32) for text in batch.slice(start, TOGETHER).to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                arrays = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids))), pa.array([pairs.decode(i.tolist()) for i in ids], pa.string())]
+                yield pa.StructArray.from_arrays(arrays, names=["ids", "decoded"])
 
     return encode(text)
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.llm.byte_pairs import text_of, token_ids
+from chronomart.llm.byte_pairs import token_ids_and_text
 from chronomart.llm.decontamination import contamination
 from chronomart.llm.html import page_text
 from chronomart.llm.licenses import license_matches
@@ -92,12 +92,12 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE tokens and of the text that they decode to."""
     file = tokenizer_file("byte_bpe_50k.json")
-    encoded_docs = table(spark, folder, "documents").select("doc_id", token_ids(spark, file, F.col("text")).alias("ids"))
-    return encoded_docs.select(
+    found = table(spark, folder, "documents").select("doc_id", token_ids_and_text(spark, file, F.col("text")).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(text_of(spark, file, F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
