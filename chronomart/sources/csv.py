@@ -13,7 +13,16 @@ from chronomart import storage
 # A token no drop contains; with it, a bare empty field reads as NULL and a
 # quoted empty field as the empty string.
 _UNUSED_NULL_TOKEN = "\u0001"
-_CORRUPT = "_corrupt_record"
+CORRUPT = "_corrupt_record"
+
+
+def csv_options() -> dict:
+    """How change files are read: a header, quotes doubled, line breaks within quotes, bad records kept in ``CORRUPT``."""
+    return dict(
+        header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT, multiLine=True,
+        escape='"', nullValue=_UNUSED_NULL_TOKEN, enforceSchema=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
 
 
 def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, time_format: str | None = None) -> DataFrame:
@@ -22,15 +31,10 @@ def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, ti
     Columns bind by position; a row with too few or too many fields, or a
     time that does not parse, is flagged as corrupt.
     """
-    scan_schema = StructType([*schema.fields, StructField(_CORRUPT, StringType(), True)])
+    scan_schema = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
     rows = (
         spark.read.schema(scan_schema)
-        .options(
-            header=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT, multiLine=True,
-            escape='"', nullValue=_UNUSED_NULL_TOKEN, enforceSchema=True,
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-            **({"timestampNTZFormat": time_format, "timestampFormat": time_format} if time_format else {}),
-        )
+        .options(**csv_options(), **({"timestampNTZFormat": time_format, "timestampFormat": time_format} if time_format else {}))
         .csv(list(files))
         .withColumn("_file", F.expr("parse_url(_metadata.file_path, 'PATH')"))
     )
@@ -59,10 +63,10 @@ def resolve_drops(rows: DataFrame, stored_ids: DataFrame, n_files: int, work: st
     """
     spark = rows.sparkSession
     per_file = rows.groupBy("_file_idx").agg(
-        F.count_if(F.col(_CORRUPT).isNotNull()).alias("corrupt"),
+        F.count_if(F.col(CORRUPT).isNotNull()).alias("corrupt"),
         (F.count("event_id") - F.countDistinct("event_id")).alias("repeated"),
     )
-    ids = rows.where(F.col(_CORRUPT).isNull()).select("_file_idx", "event_id").distinct()
+    ids = rows.where(F.col(CORRUPT).isNull()).select("_file_idx", "event_id").distinct()
     stored_hit = ids.join(stored_ids.select("event_id").distinct(), "event_id", "left_semi").groupBy("_file_idx").agg(
         F.count(F.lit(1)).alias("stored")
     )
