@@ -3,9 +3,10 @@
 Texts are TF-IDF vectors over all words of the labelled examples.  Words count
 for more, the more clearly the examples tie them to toxicity, but none is left
 out, so that a copy of an example always finds it.  The nearest examples by exact
-cosine come from an inverted index; the lists of its most frequent terms are rows
-of a matrix.  The neighbours vote with their similarities, and they are the
-evidence for the score.
+cosine come from a block-max inverted index: similar examples lie in one block, a
+long list knows its highest weight in every block, and a block is opened only if
+these maxima leave room for a nearer neighbour.  The neighbours vote with their
+similarities, and they are the evidence for the score.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from math import log, sqrt
 
 import numpy as np
@@ -27,9 +27,13 @@ from chronomart.llm.quality import labelled_sample
 #: Labelled examples an index is built from at most.
 EXAMPLES = 8000
 NEIGHBOURS = 15
-#: So many of the most frequent terms have their weights in a matrix instead of lists.
+#: Examples in a block of a long list.
+BLOCK = 16
+#: Blocks a search opens first, to learn how near an example must be.
+FIRST_BLOCKS = 8
+#: So many of the most frequent terms have long lists with block maxima; the lists of all others are read whole.
 FREQUENT = 384
-#: Texts compared with all examples at once.
+#: Texts whose block bounds are computed at once.
 TOGETHER = 64
 #: Telling word beginnings of these lengths are terms beside whole words, which covers inflected forms.
 STEMS = range(4, 9)
@@ -45,25 +49,38 @@ def word_terms(word: str) -> list[str]:
     return [word + "$"] + [word[:n] for n in STEMS if n <= len(word)]
 
 
-class TermCounts:
-    """Counts a vocabulary's terms in texts; remembers the terms of words it has seen."""
+#: The different terms of a text and how often each occurs.
+Terms = tuple[np.ndarray, np.ndarray]
+
+
+class TermCounts(dict):
+    """Counts a vocabulary's terms in texts; remembers the term of every word it has seen, -1 if it has none."""
 
     def __init__(self, vocabulary: dict[str, int]):
         self.vocabulary = vocabulary
-        self.seen: dict[str, tuple[int, ...]] = {}
-
-    def __call__(self, text: str) -> Counter:
-        counts: Counter = Counter()
-        seen = self.seen
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        for word, n in Counter(_WORD.findall(text.lower())).items():
-            terms = seen.get(word)
-            if terms is None:
-                terms = seen[word] = tuple(self.vocabulary[t] for t in word_terms(word) if t in self.vocabulary)
-            for term in terms:
-                counts[term] = counts.get(term, 0) + n
-        return counts
+        self.heads = {t[: STEMS[0]] for t in vocabulary if t[-1] != "$"}
+        self.beginnings: dict[str, list[int]] = {}
+
+    def __missing__(self, word: str) -> int:
+        if word[: STEMS[0]] in self.heads:
+            parts = [self.vocabulary[t] for t in word_terms(word)[1:] if t in self.vocabulary]
+            if parts:
+                self.beginnings[word] = parts
+        self[word] = whole = self.vocabulary.get(word + "$", -1)
+        return whole
+
+    def count(self, text: str) -> Terms:
+        if len(self) > REMEMBERED:
+            self.clear()
+            self.beginnings.clear()
+        words = Counter(_WORD.findall(text.lower()))
+        terms = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        counts = np.fromiter(words.values(), np.int64, len(words))[terms >= 0]
+        parts: Counter = Counter()
+        for word in filter(self.beginnings.__contains__, words):
+            for term in self.beginnings[word]:
+                parts[term] += words[word]
+        return np.append(terms[terms >= 0], np.array(list(parts), np.int64)), np.append(counts, np.array(list(parts.values()), np.int64))
 
 
 def association(hits: int, total: int, share: float) -> float:
@@ -98,81 +115,88 @@ def example_terms(texts: list[str], labels: list[int]) -> tuple[dict[str, int],
     return vocabulary, weights, {vocabulary[t] for t in telling}
 
 
-@dataclass
 class ExampleIndex:
-    """Inverted index over unit vectors of labelled examples; ``weights`` has one number per term."""
-
-    weights: np.ndarray
-    examples: list[tuple[int, int, Counter]]
-    #: Score of a text that resembles no example.
-    prior: float = 0.05
-    ids: list[int] = field(default_factory=list)
-    labels: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-    def __post_init__(self):
-        told = [(i, y, *self._unit(c)) for i, y, c in self.examples if c]
-        self.examples = []
-        self.ids = [i for i, _, _, _ in told]
+    """Block-max inverted index over unit vectors of labelled examples ``(id, label, terms)``.
+
+    ``weights`` has one number per term; ``prior`` is the score of a text that resembles no example.
+    """
+
+    def __init__(self, weights: np.ndarray, examples: list[tuple[int, int, Terms]], prior: float = 0.05):
+        self.weights, self.prior = weights, prior
+        told = [(i, y, *self._unit(c)) for i, y, c in examples if len(c[0])]
+        # Examples with the same heaviest term lie side by side, and those of like length among them.
+        told.sort(key=lambda e: (e[2][np.argmax(e[3])], len(e[2]), e[0]))
+        self.ids = np.array([i for i, _, _, _ in told], np.int64)
         self.labels = np.array([y for _, y, _, _ in told], np.float64)
+        self.blocks = -(-len(told) // BLOCK)
         terms = np.concatenate([np.zeros(0, np.int64), *(t for _, _, t, _ in told)])
         held = np.repeat(np.arange(len(told), dtype=np.int32), [len(t) for _, _, t, _ in told])
         values = np.concatenate([np.zeros(0), *(v for _, _, _, v in told)]).astype(np.float32)
-        sizes = np.bincount(terms, minlength=len(self.weights))
-        frequent = np.argsort(-sizes, kind="stable")[:FREQUENT]
-        self.row = np.full(len(self.weights), -1, np.int32)
+        frequent = np.argsort(-np.bincount(terms, minlength=len(weights)), kind="stable")[:FREQUENT]
+        self.row = np.full(len(weights), -1, np.int32)
         self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), len(told)), np.float32)
-        dense = self.row[terms] >= 0
-        self.matrix[self.row[terms[dense]], held[dense]] = values[dense]
-        terms, held, values = terms[~dense], held[~dense], values[~dense]
+        long = self.row[terms] >= 0
+        lists = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
+        lists[self.row[terms[long]], held[long]] = values[long]
+        self.lists = lists.reshape(-1, BLOCK)
+        self.maxima = self.lists.max(axis=1).reshape(len(frequent), self.blocks)
+        terms, held, values = terms[~long], held[~long], values[~long]
         order = np.argsort(terms, kind="stable")
         self.held, self.values = held[order], values[order]
-        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(self.weights)))))
+        self.starts = np.concatenate(([0], np.cumsum(np.bincount(terms, minlength=len(weights)))))
 
-    def _unit(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
+    def _unit(self, counts: Terms) -> Terms:
         """Terms of a text and their weights, scaled to unit length."""
-        terms = np.fromiter(counts.keys(), np.int64, len(counts))
-        values = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.weights[terms]
+        terms, n = counts
+        values = (1 + np.log(n)) * self.weights[terms]
         return terms, values / max(1e-300, sqrt(values @ values))
 
-    def vector(self, counts: Counter) -> dict[int, float]:
+    def vector(self, counts: Terms) -> dict[int, float]:
         terms, values = self._unit(counts)
         return dict(zip(terms.tolist(), values.tolist()))
 
-    def cosines(self, texts: list[Counter]) -> np.ndarray:
-        """The cosine of every text (row) with every example (column)."""
+    def nearest(self, texts: list[Terms], k: int = NEIGHBOURS) -> Iterator[list[tuple[float, int]]]:
+        """Per text the ``k`` examples of highest cosine above 0, as (cosine, place), ties to the smaller id."""
         units = [self._unit(c) for c in texts]
-        frequent = np.zeros((len(texts), len(self.matrix)), np.float32)
+        weights = np.zeros((len(texts), len(self.maxima)), np.float32)
         for at, (terms, values) in enumerate(units):
             rows = self.row[terms]
-            frequent[at, rows[rows >= 0]] = values[rows >= 0]
-        found = frequent @ self.matrix
-        for at, (terms, values) in enumerate(units):
-            first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-            places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-            found[at] += np.bincount(self.held[places], self.values[places] * np.repeat(values, sizes), found.shape[1])
-        return found
-
-    def nearest(self, counts: Counter, k: int = NEIGHBOURS) -> list[tuple[float, int]]:
-        """The ``k`` examples of highest cosine above 0, as (cosine, place), ties to the smaller place."""
-        return self._highest(self.cosines([counts])[0], k)
-
-    @staticmethod
-    def _highest(cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
-        least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0.0
-        places = np.flatnonzero((cosines >= least) & (cosines > 0))
-        order = np.lexsort((places, -cosines[places].round(6)))[:k]
-        return [(float(cosines[at]), at) for at in places[order].tolist()]
-
-    def score(self, texts: list[Counter]) -> list[tuple[float, list[int]]]:
+            weights[at, rows[rows >= 0]] = values[rows >= 0]
+        for (terms, values), own, bounds in zip(units, weights, weights @ self.maxima):
+            yield self._search(terms, values, own, bounds, k)
+
+    def _search(self, terms: np.ndarray, values: np.ndarray, own: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[float, int]]:
+        """``own`` are the text's weights in the long lists, ``bounds`` what these can add to a cosine in each block."""
+        first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        short = np.bincount(self.held[places], self.values[places] * np.repeat(values, sizes), self.blocks * BLOCK).reshape(-1, BLOCK)
+        bounds = bounds + short.max(axis=1, initial=0)
+        rows = np.flatnonzero(own)
+
+        def opened(blocks: np.ndarray) -> np.ndarray:
+            parts = self.lists.take(np.add.outer(rows * self.blocks, blocks).ravel(), axis=0)
+            return short[blocks] + (own[rows] @ parts.reshape(len(rows), len(blocks) * BLOCK)).reshape(-1, BLOCK)
+
+        blocks = np.argpartition(-bounds, FIRST_BLOCKS)[:FIRST_BLOCKS] if self.blocks > FIRST_BLOCKS else np.arange(self.blocks)
+        cosines = opened(blocks)
+        least = np.partition(cosines, -k, axis=None)[-k] if cosines.size >= k else 0.0
+        bounds[blocks] = 0
+        others = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-5))  # rounding must not close a block
+        cosines = np.concatenate([cosines, opened(others)]).ravel()
+        places = (np.concatenate([blocks, others])[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+        near = (cosines > 1e-9) & (cosines >= least - 1e-6)
+        cosines, places = cosines[near], places[near]
+        order = np.lexsort((self.ids[places], -cosines.round(6)))[:k]
+        return list(zip(cosines[order].tolist(), places[order].tolist()))
+
+    def score(self, texts: list[Terms]) -> list[tuple[float, list[int]]]:
         """Per text the similarity-weighted share of label 1 among the neighbours, drawn to the prior when they are far; their ids."""
         scores = []
         for start in range(0, len(texts), TOGETHER):
-            for cosines in self.cosines(texts[start : start + TOGETHER]):
-                near = self._highest(cosines, NEIGHBOURS)
+            for near in self.nearest(texts[start : start + TOGETHER]):
                 weight = sum(s * s for s, _ in near)
                 vote = sum(s * s * self.labels[at] for s, at in near)
-                scores.append(((vote + 0.5 * self.prior) / (weight + 0.5), [self.ids[at] for _, at in near]))
+                scores.append((float((vote + 0.5 * self.prior) / (weight + 0.5)), [int(self.ids[at]) for _, at in near]))
         return scores
 
 
@@ -189,7 +213,7 @@ def build_index(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
         for batch in batches:
             found[-1] += len(batch)
             for text in batch.column("text").to_pylist():
-                found[list(terms(text or ""))] += 1
+                found[terms.count(text or "")[0]] += 1
         used = np.flatnonzero(found)
         yield pa.record_batch([pa.array(used.astype(np.int32)), pa.array(found[used])], names=["term", "n"])
 
@@ -198,8 +222,8 @@ def build_index(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows:
     found[counted["term"].to_numpy()] = counted["n"].to_numpy()
     idf = 1 + np.log((found[-1] + 1) / (found[:-1] + 1))
     terms = TermCounts(vocabulary)
-    examples = [(i, y, terms(t)) for i, y, t in zip(sample["id"], sample["label"], texts)]
-    silent = [y for _, y, c in examples if telling.isdisjoint(c)]
+    examples = [(i, y, terms.count(t)) for i, y, t in zip(sample["id"], sample["label"], texts)]
+    silent = [y for _, y, c in examples if telling.isdisjoint(c[0].tolist())]
     return vocabulary, ExampleIndex(idf * weights, examples, (sum(silent) + 0.5) / (len(silent) + 10))
 
 
@@ -216,7 +240,7 @@ def toxicity_score(spark, vocabulary: dict[str, int], index: ExampleIndex, text:
         terms, examples = TermCounts(shared.value[0]), shared.value[1]
         for batch in batches:
             texts = batch.to_pylist()
-            found = [f for at in range(0, len(texts), TOGETHER) for f in examples.score([terms(t or "") for t in texts[at : at + TOGETHER]])]
+            found = [f for at in range(0, len(texts), TOGETHER) for f in examples.score([terms.count(t or "") for t in texts[at : at + TOGETHER]])]
             yield pa.StructArray.from_arrays(
                 [pa.array([s for s, _ in found], pa.float64()), pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["score", "evidence"]
             )

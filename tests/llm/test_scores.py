@@ -37,17 +37,30 @@ def test_linear_time_score_equals_the_sum_over_pairs():
     assert abs(model.score(ids, x) - 1 / (1 + exp(-z))) < 1e-9
 
 
+def terms(low: int, high: int, n: int) -> toxicity.Terms:
+    return np.unique(RNG.integers(low, high, n), return_counts=True)
+
+
 def test_nearest_examples_equal_a_scan_of_all():
-    examples = [(i, i % 2, Counter(RNG.integers(0, 40, RNG.integers(0, 8)).tolist())) for i in range(500)]
-    index = toxicity.ExampleIndex(RNG.uniform(1, 5, 40), list(examples))
-    vectors = {i: index.vector(c) for i, _, c in examples}
-    for _ in range(60):
-        query = Counter(RNG.integers(0, 40, 5).tolist())
-        v = index.vector(query)
-        cosines = sorted((s for e in vectors.values() if (s := sum(w * e.get(t, 0) for t, w in v.items())) > 0), reverse=True)[:15]
-        found = index.nearest(query)
-        assert np.allclose([s for s, _ in found], cosines)
-        assert np.allclose([sum(w * vectors[index.ids[at]].get(t, 0) for t, w in v.items()) for _, at in found], cosines)
+    """Examples of eight topics and some without any, so that block maxima close many blocks but not all."""
+    for size in (0, 3, 40, 1500):
+        examples = [(i, i % 2, terms(i % 8 * 100, i % 8 * 100 + 130, RNG.integers(0, 12))) for i in range(size)]
+        index = toxicity.ExampleIndex(RNG.uniform(1, 5, 1000), examples)
+        vectors = {i: index.vector(c) for i, _, c in examples}
+        queries = [terms(at % 9 * 100, at % 9 * 100 + 100, at % 7) for at in range(120)]
+        for query, found in zip(queries, index.nearest(queries), strict=True):
+            v = index.vector(query)
+            cosines = sorted((s for e in vectors.values() if (s := sum(w * e.get(t, 0) for t, w in v.items())) > 0), reverse=True)[:15]
+            assert len(found) == len(cosines) and np.allclose([s for s, _ in found], cosines, atol=1e-6)
+            assert np.allclose([sum(w * vectors[index.ids[at]].get(t, 0) for t, w in v.items()) for _, at in found], cosines, atol=1e-6)
+
+
+def test_terms_are_whole_words_and_telling_beginnings():
+    vocabulary = {"foul$": 0, "foul": 1, "mouth$": 2, "fouls$": 3}
+    counts = toxicity.TermCounts(vocabulary)
+    for _ in range(2):  # the second time from memory
+        assert dict(zip(*(a.tolist() for a in counts.count("Foul, fouls; FOULED mouth x9 mouth")))) == {0: 1, 3: 1, 2: 2, 1: 3}
+    assert not len(counts.count("")[0])
 
 
 def test_toxic_texts_are_found_and_others_left_alone(spark):
