@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chronomart import storage
+from chronomart.sources.records import csv_records
 
 # A token no drop contains; with it, a bare empty field reads as NULL and a
 # quoted empty field as the empty string.
@@ -25,18 +26,20 @@ def csv_options() -> dict:
     )
 
 
-def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, time_format: str | None = None) -> DataFrame:
+def read_drops(spark: SparkSession, files: Sequence[str], schema: StructType, work: str, time_format: str | None = None) -> DataFrame:
     """All drop files in one scan, each row tagged with its file and a corruption flag.
 
     Columns bind by position; a row with too few or too many fields, or a
-    time that does not parse, is flagged as corrupt.
+    time that does not parse, is flagged as corrupt, and so is one whose quote
+    never closes.  A large file is shared by many tasks; ``work`` keeps its lines.
     """
     scan_schema = StructType([*schema.fields, StructField(CORRUPT, StringType(), True)])
+    options = csv_options() | ({"timestampNTZFormat": time_format, "timestampFormat": time_format} if time_format else {})
+    parsed = F.from_csv("record", scan_schema.simpleString(), {k: str(v) for k, v in options.items()})
     rows = (
-        spark.read.schema(scan_schema)
-        .options(**csv_options(), **({"timestampNTZFormat": time_format, "timestampFormat": time_format} if time_format else {}))
-        .csv(list(files))
-        .withColumn("_file", F.expr("parse_url(_metadata.file_path, 'PATH')"))
+        csv_records(spark, files, work)
+        .select("_file", parsed.alias("row"), F.when(F.col("unclosed"), F.col("record")).alias("open"))
+        .select("_file", *(f"row.{c}" for c in schema.fieldNames()), F.coalesce("open", f"row.{CORRUPT}").alias(CORRUPT))
     )
     # Files are matched by the path part of their URI.
     qualified = [_qualify(spark, f) for f in files]
@@ -143,7 +146,7 @@ def check_drops(
     )
     if not present:
         return spark.createDataFrame([], schema), report
-    rows = storage.write_version(read_drops(spark, present, drop_schema, time_format), f"{work}/rows")
+    rows = storage.write_version(read_drops(spark, present, drop_schema, work, time_format), f"{work}/rows")
     decided = resolve_drops(rows, stored, len(present), work)
     accepted = rows.join(decided.where("accepted"), "_file_idx", "left_semi").select(*drop_schema.fieldNames())
     names = spark.createDataFrame([(i, f) for i, f in enumerate(present)], "_file_idx int, file string")
