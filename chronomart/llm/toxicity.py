@@ -27,13 +27,11 @@ from chronomart.llm.quality import labelled_sample
 #: Labelled examples an index is built from at most.
 EXAMPLES = 8000
 NEIGHBOURS = 15
-#: Examples in a block of a long list.
-BLOCK = 16
-#: Blocks a search opens first, to learn how near an example must be.
-FIRST_BLOCKS = 8
+#: Examples in a block of a long list; at least as many as the neighbours sought.
+BLOCK = 64
 #: So many of the most frequent terms have long lists with block maxima; the lists of all others are read whole.
-FREQUENT = 384
-#: Texts whose block bounds are computed at once.
+FREQUENT = 768
+#: Texts searched for at once; a block is read once for all of them that need it.
 TOGETHER = 64
 #: Telling word beginnings of these lengths are terms beside whole words, which covers inflected forms.
 STEMS = range(4, 9)
@@ -138,8 +136,8 @@ class ExampleIndex:
         long = self.row[terms] >= 0
         lists = np.zeros((len(frequent), self.blocks * BLOCK), np.float32)
         lists[self.row[terms[long]], held[long]] = values[long]
-        self.lists = lists.reshape(-1, BLOCK)
-        self.maxima = self.lists.max(axis=1).reshape(len(frequent), self.blocks)
+        self.lists = np.ascontiguousarray(lists.reshape(len(frequent), self.blocks, BLOCK).swapaxes(0, 1))
+        self.maxima = self.lists.max(axis=2).T
         terms, held, values = terms[~long], held[~long], values[~long]
         order = np.argsort(terms, kind="stable")
         self.held, self.values = held[order], values[order]
@@ -155,39 +153,39 @@ class ExampleIndex:
         terms, values = self._unit(counts)
         return dict(zip(terms.tolist(), values.tolist()))
 
-    def nearest(self, texts: list[Terms], k: int = NEIGHBOURS) -> Iterator[list[tuple[float, int]]]:
+    def nearest(self, texts: list[Terms], k: int = NEIGHBOURS) -> list[list[tuple[float, int]]]:
         """Per text the ``k`` examples of highest cosine above 0, as (cosine, place), ties to the smaller id."""
-        units = [self._unit(c) for c in texts]
         weights = np.zeros((len(texts), len(self.maxima)), np.float32)
-        for at, (terms, values) in enumerate(units):
+        cosines = np.zeros((len(texts), self.blocks, BLOCK), np.float32)
+        if not cosines.size:
+            return [[] for _ in texts]
+        for at, (terms, values) in enumerate(map(self._unit, texts)):
             rows = self.row[terms]
             weights[at, rows[rows >= 0]] = values[rows >= 0]
-        for (terms, values), own, bounds in zip(units, weights, weights @ self.maxima):
-            yield self._search(terms, values, own, bounds, k)
-
-    def _search(self, terms: np.ndarray, values: np.ndarray, own: np.ndarray, bounds: np.ndarray, k: int) -> list[tuple[float, int]]:
-        """``own`` are the text's weights in the long lists, ``bounds`` what these can add to a cosine in each block."""
-        first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-        short = np.bincount(self.held[places], self.values[places] * np.repeat(values, sizes), self.blocks * BLOCK).reshape(-1, BLOCK)
-        bounds = bounds + short.max(axis=1, initial=0)
-        rows = np.flatnonzero(own)
-
-        def opened(blocks: np.ndarray) -> np.ndarray:
-            parts = self.lists.take(np.add.outer(rows * self.blocks, blocks).ravel(), axis=0)
-            return short[blocks] + (own[rows] @ parts.reshape(len(rows), len(blocks) * BLOCK)).reshape(-1, BLOCK)
-
-        blocks = np.argpartition(-bounds, FIRST_BLOCKS)[:FIRST_BLOCKS] if self.blocks > FIRST_BLOCKS else np.arange(self.blocks)
-        cosines = opened(blocks)
-        least = np.partition(cosines, -k, axis=None)[-k] if cosines.size >= k else 0.0
-        bounds[blocks] = 0
-        others = np.flatnonzero((bounds > 0) & (bounds >= least - 1e-5))  # rounding must not close a block
-        cosines = np.concatenate([cosines, opened(others)]).ravel()
-        places = (np.concatenate([blocks, others])[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-        near = (cosines > 1e-9) & (cosines >= least - 1e-6)
-        cosines, places = cosines[near], places[near]
-        order = np.lexsort((self.ids[places], -cosines.round(6)))[:k]
-        return list(zip(cosines[order].tolist(), places[order].tolist()))
+            first, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+            places = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            short = np.bincount(self.held[places], self.values[places] * np.repeat(values, sizes), self.blocks * BLOCK)
+            cosines[at] = short.reshape(-1, BLOCK)
+        bounds = weights @ self.maxima + cosines.max(axis=2)
+
+        def read(needed: np.ndarray) -> None:
+            for block in np.flatnonzero(needed.any(axis=0)):
+                who = np.flatnonzero(needed[:, block])
+                cosines[who, block] += weights[who] @ self.lists[block]
+
+        # The most promising block tells how near an example must be for the other blocks to matter.
+        best = bounds.argmax(axis=1)
+        first = np.arange(self.blocks) == best[:, None]
+        read(first)
+        least = np.partition(cosines[np.arange(len(texts)), best], -k, axis=1)[:, [-k]]
+        read(~first & (bounds > 0) & (bounds >= least - 1e-5))  # rounding must not close a block
+        return [self._highest(row, k) for row in cosines.reshape(len(texts), -1)]
+
+    def _highest(self, cosines: np.ndarray, k: int) -> list[tuple[float, int]]:
+        least = np.partition(cosines, -k)[-k] - 1e-6
+        places = np.flatnonzero((cosines >= least) & (cosines > 1e-9))
+        order = np.lexsort((self.ids[places], -cosines[places].round(6)))[:k]
+        return list(zip(cosines[places[order]].tolist(), places[order].tolist()))
 
     def score(self, texts: list[Terms]) -> list[tuple[float, list[int]]]:
         """Per text the similarity-weighted share of label 1 among the neighbours, drawn to the prior when they are far; their ids."""
