@@ -20,7 +20,8 @@ def csv_records(spark: SparkSession, files: Sequence[str], work: str) -> DataFra
     """``(_file, record, unclosed)`` for every record of the files but their headers.
 
     A record keeps the line breaks within its quotes.  One whose last quote never closes is
-    ``unclosed`` and has only its first line.  Empty lines are no records.  The lines are stored below
+    ``unclosed`` and has only its first line.  Quotes may stand only around values and, doubled, within
+    them; a single one elsewhere counts as an opening quote.  Empty lines are no records.  The lines are stored below
     ``work`` once, so that their numbers stay the same if a task is repeated.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
