@@ -40,6 +40,7 @@ from chronomart.plans.warehouse import (
     product_masters,
     replay_history,
     run_schedule,
+    stored_run,
     stored_schedule,
     versions_by_run,
 )
@@ -535,7 +536,7 @@ def history_after_erasure(spark: SparkSession, root: str, requests: DataFrame) -
         lambda: stored_schedule(CUSTOMER, customer_masters(r), customer_events(r), STANDARD_SCHEDULE, w),
     )
     erase_people(spark, requests, masters, changes, [runs], w)
-    return spark.read.parquet(runs).where(F.col("run") == len(STANDARD_SCHEDULE.runs)).drop("run")
+    return stored_run(spark.read.parquet(runs), len(STANDARD_SCHEDULE.runs))
 
 
 def restated_rollup(

@@ -26,7 +26,7 @@ from chronomart.plans import marts as M
 from chronomart.plans import staging as S
 from chronomart.session import configure, work_dir
 from chronomart.sources.raw import RawTables
-from chronomart.storage import run_together
+from chronomart.storage import run_together, stored
 
 
 def quarter_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
@@ -91,7 +91,7 @@ def product_events(raw: RawTables) -> DataFrame:
 
 def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back, cutting its lineage."""
-    writer = df.write.mode("overwrite")
+    writer = stored(df).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -158,12 +158,14 @@ def stored_schedule(
     schedule: Schedule,
     out_dir: str,
 ) -> DataFrame:
-    """Every run's history of a schedule, stored as ``history/run=i``, from one pass.
+    """Every run's history of a schedule, stored in full in ``history`` under its ``run``, from one pass.
 
     Each version is written to every run from the one that opened it to the
-    last, open until the run that closed it.  The stored folders equal what
+    last, open until the run that closed it.  Each run's rows equal what
     ``run_schedule`` writes run by run, but one shuffle by key replaces a job
-    per run.  Returns the last run's history.
+    per run.  The runs' copies of a version stand side by side in one file, where
+    Parquet stores what they share once: storage grows with the versions, not
+    with the runs.  Returns the last run's history.
     """
     n = len(schedule.runs)
     history = replay_history(entity, masters, events, schedule.runs, run_columns=("_opened", "_closed"))
@@ -175,8 +177,12 @@ def stored_schedule(
         )
         .drop("_opened", "_closed")
     )
-    per_run.write.mode("overwrite").partitionBy("run").parquet(f"{out_dir}/history")
-    return history.sparkSession.read.parquet(f"{out_dir}/history/run={n}")
+    return stored_run(materialize(per_run, f"{out_dir}/history"), n)
+
+
+def stored_run(histories: DataFrame, run: int) -> DataFrame:
+    """One run's history out of those that ``stored_schedule`` keeps."""
+    return histories.where(F.col("run") == run).drop("run")
 
 
 def run_schedule(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -45,9 +45,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
+def stored(df: DataFrame) -> DataFrameWriter:
+    """A writer for stored tables.  Much of them is digests as text, which zstd halves and Spark's default leaves as they are."""
+    return df.write.option("compression", "zstd")
+
+
 def write_version(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder at ``path`` with ``df`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    stored(df).mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

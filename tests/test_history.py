@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from chronomart.functions.columns import version_id
 from chronomart.operators.history import advance_cycles, initial_load, scd2_merge
 from chronomart.operators.quality import history_defects
 from chronomart.plans import jobs
-from chronomart.plans.warehouse import CUSTOMER, STANDARD_SCHEDULE, customer_events, customer_masters, run_schedule
-from chronomart.plans.warehouse import stored_schedule
+from chronomart.plans.warehouse import CUSTOMER, PRODUCT, STANDARD_SCHEDULE, customer_events, customer_masters, product_events, product_masters, run_schedule
+from chronomart.plans.warehouse import stored_run, stored_schedule
 from chronomart.session import work_dir
 from chronomart.sources.raw import RawTables
 
@@ -134,11 +136,22 @@ def test_stored_runs_equal_run_by_run(spark, sf0001):
     stored_schedule(CUSTOMER, customer_masters(raw), customer_events(raw), STANDARD_SCHEDULE, a)
     run_schedule(CUSTOMER, customer_masters(raw), customer_events(raw), STANDARD_SCHEDULE, b)
     for i in range(len(STANDARD_SCHEDULE.runs) + 1):
-        one = sorted(map(tuple, spark.read.parquet(f"{a}/history/run={i}").collect()), key=repr)
+        one = sorted(map(tuple, stored_run(spark.read.parquet(f"{a}/history"), i).collect()), key=repr)
         two = sorted(map(tuple, spark.read.parquet(f"{b}/history/run={i}").collect()), key=repr)
         assert one == two, f"run {i}"
 
 
+@pytest.mark.parametrize("entity", ["customer"])
+def test_storage_grows_with_versions_not_with_runs(spark, sf001, tmp_path, entity):
+    raw = RawTables(spark, sf001)
+    args = (CUSTOMER, customer_masters(raw), customer_events(raw)) if entity == "customer" else (PRODUCT, product_masters(raw), product_events(raw))
+    last = stored_schedule(*args, STANDARD_SCHEDULE, str(tmp_path))
+    last.coalesce(1).write.parquet(f"{tmp_path}/last")
+    size = lambda name: sum(f.stat().st_size for f in (tmp_path / name).rglob("*.parquet"))
+    assert spark.read.parquet(f"{tmp_path}/history").count() > 5 * last.count()
+    assert size("history") < 2 * size("last")
+
+
 def test_histories_have_no_defects(spark, sf001):
     assert jobs.history_defects(spark, sf001).count() == 0
 
