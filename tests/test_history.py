@@ -141,7 +141,7 @@ def test_stored_runs_equal_run_by_run(spark, sf0001):
         assert one == two, f"run {i}"
 
 
-@pytest.mark.parametrize("entity", ["customer"])
+@pytest.mark.parametrize("entity", ["customer", "product"])
 def test_storage_grows_with_versions_not_with_runs(spark, sf001, tmp_path, entity):
     raw = RawTables(spark, sf001)
     args = (CUSTOMER, customer_masters(raw), customer_events(raw)) if entity == "customer" else (PRODUCT, product_masters(raw), product_events(raw))
