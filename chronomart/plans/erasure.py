@@ -37,7 +37,7 @@ def without_personal(df: DataFrame, keys: DataFrame, key: Column, address: Colum
 def replace_stored(df: DataFrame, path: str) -> None:
     """Overwrite the table that ``df`` was read from; a complete copy beside it outlives a stop on the way."""
     staged = storage.write_version(df, f"{path}.erased")
-    staged.write.mode("overwrite").parquet(path)
+    storage.write_version(staged, path)
     fs, copy = storage._fs_path(df.sparkSession, f"{path}.erased")
     fs.delete(copy, True)  # made above
 
@@ -45,7 +45,7 @@ def replace_stored(df: DataFrame, path: str) -> None:
 def recover(spark: SparkSession, path: str) -> None:
     """Finish an overwrite that was stopped after its copy had been completed."""
     if not storage.exists(spark, f"{path}/_SUCCESS") and storage.exists(spark, f"{path}.erased/_SUCCESS"):
-        spark.read.parquet(f"{path}.erased").write.mode("overwrite").parquet(path)
+        storage.write_version(spark.read.parquet(f"{path}.erased"), path)
 
 
 def erase_people(spark: SparkSession, requests: DataFrame, masters: str, changes: str, histories: Sequence[str], work: str) -> None:
