@@ -21,7 +21,9 @@ from chronomart.functions.columns import (
     namespaced_key,
     net_line_amount,
     order_line_key,
+    pack_keys,
     typed_null,
+    unpack_keys,
 )
 from chronomart.operators.conform import union_sources
 from chronomart.operators.temporal import asof_by_day
@@ -38,9 +40,11 @@ ORDER_LINE_COLUMNS = [
 
 def header_line_join(br_orders: DataFrame, br_order_items: DataFrame) -> DataFrame:
     """One BRL line per item whose order header exists; every status counts."""
+    ids = ["order_id", "product_id", "seller_id", "customer_id"]
     items = br_order_items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     headers = br_orders.select("order_id", "customer_id", "order_purchase_timestamp")
-    return items.join(headers, "order_id", "inner").select(
+    joined = unpack_keys(pack_keys(items, ids).join(pack_keys(headers, ids), "order_id", "inner"), ids)
+    return joined.select(
         order_line_key(BR, "order_id", "order_item_id").alias("order_line_nk"),
         F.lit(BR).alias("source_system"),
         F.col("order_purchase_timestamp").alias("ordered_at"),

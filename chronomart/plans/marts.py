@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from chronomart.functions.columns import calendar_columns, date_id, month_bucket, surrogate_key
+from chronomart.functions.columns import calendar_columns, date_id, month_bucket, pack_keys, surrogate_key, unpack_keys
 from chronomart.operators.conform import best_per_group
 from chronomart.operators.history import cycle_of
 from chronomart.operators.temporal import date_bounds, point_in_time_join
@@ -30,6 +30,9 @@ FACT_COLUMNS = [
     "catalog_list_price_local_at_sale", "catalog_price_currency_at_sale",
 ]
 
+#: Keys that order lines, dimensions and the fact carry through shuffles.
+KEYS = ["order_line_nk", "customer_nk", "product_nk", "store_nk", "customer_sk", "product_sk"]
+
 CUSTOMER_AT_SALE = {
     "customer_sk": "customer_sk",
     "segment_label": "customer_segment_at_sale",
@@ -112,7 +115,8 @@ def pit_products(lines: DataFrame, dim_p: DataFrame, how: str = "inner", long_hi
 
 def lines_at_sale(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None) -> DataFrame:
     """Order lines that match a customer version and a product version, with both versions' attributes."""
-    return pit_products(pit_customers(lines, dim_c, long_history=long_history), dim_p, long_history=long_history)
+    lines, dim_c, dim_p = (pack_keys(df, KEYS) for df in (lines, dim_c, dim_p))
+    return unpack_keys(pit_products(pit_customers(lines, dim_c, long_history=long_history), dim_p, long_history=long_history), KEYS)
 
 
 def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None) -> DataFrame:
@@ -127,6 +131,13 @@ def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_histor
     return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:])
 
 
+def by_month(fact: DataFrame) -> DataFrame:
+    """The fact with ``order_month``, a month's rows gathered in as many tasks as its size needs: few files, no hot task."""
+    months = fact.drop("sales_fact_sk").withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month"))
+    gathered = unpack_keys(pack_keys(months, KEYS).hint("rebalance", "order_month"), KEYS)
+    return gathered.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:], "order_month")
+
+
 def classify_lines(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame) -> DataFrame:
     """Order lines with the reason the inner point-in-time joins would drop them (NULL if kept)."""
     joined = pit_products(pit_customers(lines, dim_c, "left"), dim_p, "left")

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from chronomart.storage import stored
+
 
 def publish(df: DataFrame, path: str, view: str) -> str:
     """Store ``df`` in a folder of its own, then point the catalog's view at it in one step; returns the folder.
@@ -15,6 +17,6 @@ def publish(df: DataFrame, path: str, view: str) -> str:
     have begun with the earlier copy finish with it.
     """
     folder = f"{path}-{uuid.uuid4().hex}"
-    df.write.parquet(folder)
+    stored(df).parquet(folder)
     df.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
     return folder
