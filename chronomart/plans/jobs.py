@@ -459,9 +459,8 @@ def build_warehouse(
         lambda: storage.write_version(wh.dim_customers, f"{out}/dim_customers"),
         lambda: storage.write_version(wh.dim_products, f"{out}/dim_products"),
     )
-    fact = M.fact_sales(lines, dim_c, dim_p).withColumn("order_month", F.trunc(F.to_date("ordered_at"), "month"))
-    # A month's rows are gathered before the write, in as many tasks as its size needs: few files, no hot task.
-    fact = materialize(fact.hint("rebalance", "order_month"), f"{out}/fact_sales", ["order_month"]).select(*M.FACT_COLUMNS)
+    fact = M.by_month(M.fact_sales(lines, dim_c, dim_p))
+    fact = materialize(fact, f"{out}/fact_sales", ["order_month"]).select(*M.FACT_COLUMNS)
     rollup = storage.write_version(M.sales_by_segment(fact), f"{out}/sales_by_segment")
     feeds_c = CUSTOMER.latest(union_sources(customer_masters(r), customer_events(r)))
     feeds_p = PRODUCT.latest(union_sources(product_masters(r), product_events(r)))
