@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart import storage
+from chronomart.functions.columns import row_hashes
 from chronomart.plans import marts as M
 from chronomart.plans import staging as S
 from chronomart.plans.publishing import publish
@@ -40,10 +41,8 @@ STATE = "build_no int, relation string, row_count bigint, fingerprint string, fo
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
     """Number of rows and a digest of the rows as a multiset: sums of two hashes per row, null positions included."""
-    nulls = [F.col(c).isNull() for c in df.columns]
-    row = [*df.columns, *nulls]
     total = lambda h: F.coalesce(F.sum(h.cast("decimal(20,0)")), F.lit(0)).cast("string")
-    n, one, two = df.agg(F.count("*"), total(F.xxhash64(*row)), total(F.xxhash64(F.lit("second"), *reversed(row)))).first()
+    n, one, two = df.agg(F.count("*"), *map(total, row_hashes(df.columns))).first()
     return n, f"{n} {one} {two}"
 
 
