@@ -61,7 +61,7 @@ def scheduled_run(
 
     def advance(t: Tracked) -> DataFrame:
         log, path = f"{warehouse_path}/logs/{t.table}", f"{warehouse_path}/history/{t.name}"
-        checked[t.name].write.mode("overwrite").parquet(f"{log}/run={run}")
+        storage.write_version(checked[t.name], f"{log}/run={run}")
         feed = t.entity.latest(
             union_sources(t.masters(raw), t.events(log_rows(t, [*_earlier_runs(spark, log, run), f"{log}/run={run}"])))
         )
