@@ -175,3 +175,15 @@ def test_defect_finder_catches_planted_faults(spark):
         ("overlap", "s3", "s4"),
         ("window", "s5", None),
     ]
+
+
+def test_packed_digests_give_the_same_history_in_narrower_shuffles(spark):
+    """Keys and events made up for the test."""
+    day = lambda n: dt.datetime(2024, 1, n)
+    keys = ["br:" + f"{n:032x}" for n in range(5)] + ["us:KD-01", None]
+    m = spark.createDataFrame([(k, "m", day(1)) for k in keys[:4]], "k string, attr string, updated_at timestamp_ntz")
+    ev = spark.createDataFrame([(k, f"e{c}", day(c * 3), c) for k in keys for c in (1, 2)], "k string, attr string, updated_at timestamp_ntz, cycle int")
+    history = lambda **options: advance_cycles(initial_load(m, "k"), ev, "k", "cycle", [F.col("updated_at")], **options)
+    plain, packed = history(), history(has_closed_versions=False, digests=["k"])
+    assert sorted(map(str, packed.collect())) == sorted(map(str, plain.collect()))
+    assert dict(packed.dtypes) == dict(plain.dtypes)
