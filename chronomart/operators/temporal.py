@@ -22,6 +22,9 @@ from chronomart.functions.columns import calendar_columns
 # the number of facts: 200,000 days is more than 500 years.
 MAX_BROADCAST_DAYS = 200_000
 
+# Keys with long histories are sent to every task up to this number.
+MAX_BROADCAST_KEYS = 200_000
+
 
 def asof_by_day(
     left: DataFrame,
@@ -169,7 +172,14 @@ def point_in_time_join(
         month = lambda c: F.year(c) * 12 + F.month(c)
         # The last version of a key is open-ended, so later facts look it up in the month it began.
         long_keys = v.groupBy("_pit_key").agg(F.count("*").alias("_pit_n"), F.max(month("_pit_from")).alias("_pit_last"))
-        long_keys = long_keys.where(F.col("_pit_n") > long_history).select("_pit_key", "_pit_last")
+        long_keys = long_keys.where((F.col("_pit_n") > long_history) & F.col("_pit_key").isNotNull()).select("_pit_key", "_pit_last")
+        # Few keys have long histories: counted first, they spare facts and versions a shuffle of their own.
+        n_long = long_keys.count()
+        if n_long == 0:
+            long_history = None
+    if long_history is not None:
+        if n_long <= MAX_BROADCAST_KEYS:
+            long_keys = F.broadcast(long_keys)
         until = F.greatest(month("_pit_from"), F.least(month("_pit_to"), F.col("_pit_last")))
         months = F.when(F.col("_pit_last").isNotNull(), F.sequence(month("_pit_from"), until)).otherwise(F.array(F.lit(0)))
         v = v.join(long_keys, "_pit_key", "left").withColumn("_pit_month", F.explode(months)).drop("_pit_last")

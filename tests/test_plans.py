@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
+from chronomart.operators.temporal import point_in_time_join
 from chronomart.plans import jobs
+from chronomart.sources.tables import update_rows
 
 
 def explain(df) -> str:
@@ -149,3 +153,13 @@ def test_a_build_can_be_repeated_and_all_its_tables_read(spark, sf0001, tmp_path
         assert spark.read.parquet(f"{out}/{name}").count() > 0
     months = spark.read.parquet(f"{out}/fact_sales").select("order_month").distinct().count()
     assert len(spark.read.parquet(f"{out}/fact_sales").inputFiles()) <= 2 * months
+
+
+def test_facts_are_not_shuffled_to_find_long_histories(spark):
+    """Keys made up for the test: one with many versions, one with a single version."""
+    v = spark.range(30).selectExpr("if(id < 29, 'long', 'short') AS k", "timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, id) AS valid_from", "timestamp_ntz'2024-01-02' + make_interval(0, 0, 0, id) AS valid_to")
+    f = spark.range(9).selectExpr("'long' AS k", "timestamp_ntz'2024-01-05' AS at", "id AS fact")
+    for most in (10, 100):
+        joined = point_in_time_join(f.hint("merge"), v, "k", F.col("at"), {"valid_from": "since"}, long_history=most)
+        assert joined.count() == 9
+        assert explain(joined).count("Arguments: hashpartitioning(k#") <= 1
