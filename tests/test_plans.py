@@ -163,3 +163,12 @@ def test_facts_are_not_shuffled_to_find_long_histories(spark):
         joined = point_in_time_join(f.hint("merge"), v, "k", F.col("at"), {"valid_from": "since"}, long_history=most)
         assert joined.count() == 9
         assert explain(joined).count("Arguments: hashpartitioning(k#") <= 1
+
+
+def test_keyed_updates_shuffle_packed_text(spark):
+    """A digest made up for the test; a repeated key and a null stay as they are."""
+    digest = "0123456789abcdef" * 2
+    target = spark.createDataFrame([(digest, digest, 1), (digest, None, 2), (None, "x", 3)], "k string, other string, n int")
+    updated = update_rows(target, spark.createDataFrame([(digest, 9)], "k string, n int"), ["k"], ["n"])
+    assert sorted(map(str, updated.collect())) == sorted(map(str, spark.createDataFrame([(digest, digest, 9), (digest, None, 9), (None, "x", 3)], target.schema).collect()))
+    assert "unhex" in explain(updated)
