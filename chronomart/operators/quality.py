@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.columns import packed
+
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
     """Non-NULL values occurring more than once, with their row count ``n``."""
@@ -54,6 +56,15 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return repeated_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
 
 
+def key_failures(df: DataFrame, column: str) -> DataFrame:
+    """One row for a text column, from one grouping: ``unique`` as ``unique_failures`` counts it, and ``not_null``, its NULL rows."""
+    values = df.groupBy(packed(column).alias("_value")).agg(F.count(F.lit(1)).alias("n"))
+    null = F.col("_value").isNull()
+    return values.agg(
+        F.count_if(~null & (F.col("n") > 1)).alias("unique"), F.coalesce(F.sum(F.when(null, F.col("n"))), F.lit(0)).alias("not_null")
+    )
+
+
 def not_null_failures(df: DataFrame, column: str) -> DataFrame:
     """One row: number of rows where ``column`` is NULL."""
     return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))

@@ -377,31 +377,35 @@ def declared_check_counts(
 ) -> DataFrame:
     """The warehouse's 13 declared checks with their failure counts (0 passes).
 
-    Per relation, every NOT NULL check is one ``count_if`` of a single
-    aggregate and every uniqueness check one grouping; pass stored relations
-    so each is scanned rather than recomputed.
+    Every uniqueness check is one grouping, which counts the column's NULLs too; the other NOT NULL
+    checks of a relation share one aggregate.  Pass stored relations where several columns are
+    checked, so each is scanned rather than recomputed.
     """
     frames = {"customer_feed": customer_feed_df, "product_feed": product_feed_df, "order_lines": lines, "fact_sales": fact}
     rows = []
     for relation, unique_cols, not_null_cols in DECLARED_CHECKS:
         df = frames[relation]
         for column in unique_cols:
-            rows.append(Q.unique_failures(df, column).select(
-                F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), F.lit("unique").alias("check"),
-                F.col("failures").cast("long").alias("failures"),
+            checks = ("unique", "not_null") if column in not_null_cols else ("unique",)
+            stacked = ", ".join(f"'{c}', `{c}`" for c in checks)
+            rows.append(Q.key_failures(df, column).selectExpr(
+                f"'{relation}' AS relation", f"'{column}' AS column_name", f"stack({len(checks)}, {stacked}) AS (check, failures)"
             ))
-        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in not_null_cols])
-        stacked = ", ".join(f"'{c}', `{c}`" for c in not_null_cols)
-        rows.append(counts.selectExpr(
-            f"'{relation}' AS relation", f"stack({len(not_null_cols)}, {stacked}) AS (column_name, failures)"
-        ).select("relation", "column_name", F.lit("not_null").alias("check"), F.col("failures").cast("long")))
+        others = [c for c in not_null_cols if c not in unique_cols]
+        if others:
+            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in others])
+            stacked = ", ".join(f"'{c}', `{c}`" for c in others)
+            rows.append(counts.selectExpr(
+                f"'{relation}' AS relation", f"stack({len(others)}, {stacked}) AS (column_name, failures)"
+            ).select("relation", "column_name", F.lit("not_null").alias("check"), F.col("failures").cast("long")))
     return union_sources(*rows)
 
 
 def declared_checks(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, _raw(spark, root))
-    fact = materialize(wh.fact_sales, f"{wh.work}/fact_sales")
-    return declared_check_counts(customer_feed(spark, root), product_feed(spark, root), wh.stored_order_lines, fact)
+    lines = wh.stored_order_lines
+    fact = materialize(M.fact_sales(lines, wh.stored_dim_customers, wh.stored_dim_products), f"{wh.work}/fact_sales")
+    return declared_check_counts(customer_feed(spark, root), product_feed(spark, root), lines, fact)
 
 
 def raw_constraint_violations(spark: SparkSession, root: str) -> DataFrame:

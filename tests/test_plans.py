@@ -172,3 +172,13 @@ def test_keyed_updates_shuffle_packed_text(spark):
     updated = update_rows(target, spark.createDataFrame([(digest, 9)], "k string, n int"), ["k"], ["n"])
     assert sorted(map(str, updated.collect())) == sorted(map(str, spark.createDataFrame([(digest, digest, 9), (digest, None, 9), (None, "x", 3)], target.schema).collect()))
     assert "unhex" in explain(updated)
+
+
+def test_declared_checks_read_a_feed_once(spark, tmp_path):
+    """Rows made up for the test: one key repeated, one missing."""
+    columns = ["customer_nk", "product_nk", "order_line_nk", "revenue_usd", "sales_fact_sk", "customer_sk", "product_sk"]
+    values = [("a",) * 7, ("a",) * 7, ("b",) * 7, (None,) * 7]
+    spark.createDataFrame(values, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{tmp_path}/rows")
+    counts = jobs.declared_check_counts(*[spark.read.parquet(f"{tmp_path}/rows")] * 4)
+    assert [r["failures"] for r in counts.collect()] == [1] * 13
+    assert len(re.findall(r"ReadSchema: struct<customer_nk:string>", explain(counts))) == 1
