@@ -555,7 +555,7 @@ def restated_rollup(
     base = replay_history(CUSTOMER, customer_masters(before), customer_events(before), STANDARD_SCHEDULE.runs)
     feed = CUSTOMER.latest(union_sources(customer_masters(after), customer_events(after)))
     w = work_dir(spark, "restatement")
-    history = materialize(scd2_merge(base, feed, CUSTOMER.key, customer_run_at), f"{w}/history/customers")
+    history = materialize(scd2_merge(materialize(base, f"{w}/history/before"), feed, CUSTOMER.key, customer_run_at), f"{w}/history/customers")
     wh = Warehouse(spark, after, work=w, customer_history=history)
     fact = storage.write_version(wh.fact_sales, f"{w}/fact_sales")
     return storage.write_version(M.sales_by_segment(fact), f"{w}/sales_by_segment")
