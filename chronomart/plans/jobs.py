@@ -459,7 +459,7 @@ def build_warehouse(
     wh = Warehouse(spark, r, work=out, customer_history=ch, product_history=ph)
     lines = wh.stored_order_lines
     _, dim_c, dim_p = storage.run_together(
-        lambda: storage.write_version(wh.dim_date, f"{out}/dim_date"),
+        lambda: storage.write_version(M.dim_date(spark, lines), f"{out}/dim_date"),
         lambda: storage.write_version(wh.dim_customers, f"{out}/dim_customers"),
         lambda: storage.write_version(wh.dim_products, f"{out}/dim_products"),
     )

@@ -182,3 +182,10 @@ def test_declared_checks_read_a_feed_once(spark, tmp_path):
     counts = jobs.declared_check_counts(*[spark.read.parquet(f"{tmp_path}/rows")] * 4)
     assert [r["failures"] for r in counts.collect()] == [1] * 13
     assert len(re.findall(r"ReadSchema: struct<customer_nk:string>", explain(counts))) == 1
+
+
+def test_build_reads_the_calendar_from_stored_lines(spark, sf001, tmp_path, monkeypatch):
+    read, dim_date = [], jobs.M.dim_date
+    monkeypatch.setattr("chronomart.plans.marts.dim_date", lambda spark, lines: read.extend(lines.inputFiles()) or dim_date(spark, lines))
+    jobs.build_warehouse(spark, sf001, f"{tmp_path}/build")
+    assert read and all("/build/order_lines/" in f for f in read)
