@@ -37,6 +37,9 @@ ORDER_LINE_COLUMNS = [
     "store_nk", "revenue_usd", "quantity",
 ]
 
+#: Revenue of a BR line before its conversion; tables that keep it can be converted again at other rates.
+LOCAL_REVENUE = "line_revenue_brl"
+
 
 def header_line_join(br_orders: DataFrame, br_order_items: DataFrame) -> DataFrame:
     """One BRL line per item whose order header exists; every status counts."""
@@ -88,16 +91,27 @@ def asof_fx_rate(br_orders: DataFrame, br_order_items: DataFrame, exchange_rates
     return with_fx_rate(lines, exchange_rates).select("order_line_nk", "ordered_at", "rate_date", "brl_per_usd")
 
 
+def in_usd(br_lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """BR lines with ``revenue_usd`` at the rate of their order day; a zero rate gives NULL."""
+    return with_fx_rate(br_lines, exchange_rates).withColumn("revenue_usd", convert_currency(LOCAL_REVENUE, "brl_per_usd"))
+
+
 def order_lines(
-    br_orders: DataFrame, br_order_items: DataFrame, us_orders: DataFrame, exchange_rates: DataFrame
+    br_orders: DataFrame, br_order_items: DataFrame, us_orders: DataFrame, exchange_rates: DataFrame, keep_local: bool = False
 ) -> DataFrame:
-    """BR lines converted to USD (a zero rate gives NULL revenue) stacked with US lines."""
-    br = with_fx_rate(header_line_join(br_orders, br_order_items), exchange_rates).select(
-        "order_line_nk", "source_system", "ordered_at", "customer_nk", "product_nk", "store_nk",
-        convert_currency("line_revenue_brl", "brl_per_usd").alias("revenue_usd"),
-        "quantity",
-    )
-    return union_sources(br, us_order_lines(us_orders).select(*ORDER_LINE_COLUMNS))
+    """BR lines converted to USD stacked with US lines; ``keep_local`` adds the revenue before conversion, NULL for US lines."""
+    br, us = in_usd(header_line_join(br_orders, br_order_items), exchange_rates), us_order_lines(us_orders)
+    columns = list(ORDER_LINE_COLUMNS)
+    if keep_local:
+        us = us.withColumn(LOCAL_REVENUE, typed_null(br.schema[LOCAL_REVENUE].dataType))
+        columns.append(LOCAL_REVENUE)
+    return union_sources(br.select(*columns), us.select(*columns))
+
+
+def converted_again(lines: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Order lines, or sales made from them, at other exchange rates; they must hold the revenue before conversion."""
+    br = in_usd(lines.where(F.col("source_system") == BR), exchange_rates).select(*lines.columns)
+    return union_sources(br, lines.where(F.col("source_system") != BR))
 
 
 def paid_lines(br_orders: DataFrame, br_order_items: DataFrame, us_orders: DataFrame) -> DataFrame:

@@ -119,16 +119,19 @@ def lines_at_sale(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_his
     return unpack_keys(pit_products(pit_customers(lines, dim_c, long_history=long_history), dim_p, long_history=long_history), KEYS)
 
 
-def fact_sales(lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None) -> DataFrame:
+def fact_sales(
+    lines: DataFrame, dim_c: DataFrame, dim_p: DataFrame, long_history: int | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
     """One row per order line that matches a customer version and a product version.
 
     The calendar covers every order day, so the day's key is computed rather than
     looked up; lines without a time match no version.  Store keys are carried,
     not checked.  A NULL revenue stays NULL.  Pass stored dimensions: a join whose sides both come
-    straight from a shuffle lets Spark split a best-selling product's lines.
+    straight from a shuffle lets Spark split a best-selling product's lines.  ``extra`` names further
+    columns of the lines to keep.
     """
     matched = lines_at_sale(lines, dim_c, dim_p, long_history).withColumn("order_date_id", date_id(F.to_date("ordered_at")))
-    return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:])
+    return matched.select(surrogate_key("order_line_nk").alias("sales_fact_sk"), *FACT_COLUMNS[1:], *extra)
 
 
 def by_month(fact: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart.operators.temporal import point_in_time_join
-from chronomart.plans import erasure
+from chronomart.plans import erasure, lines, marts
 from chronomart.plans.publishing import publish
 from chronomart.plans.selective import fingerprint, rebuild
 from chronomart.plans.warehouse import CUSTOMER, STANDARD_SCHEDULE, customer_events, customer_masters, history_after, replay_history, versions_by_run
@@ -33,6 +34,40 @@ def test_only_what_depends_on_an_edit_is_rebuilt(spark, sf0001, tmp_path):
         assert rows(spark.newSession().table(f"kept_{relation}")) == rows(spark.table(f"full_{relation}"))
 
 
+def test_edits_outside_the_joins_are_applied_without_joining_again(spark, sf0001, tmp_path, monkeypatch):
+    raw, path = RawTables(spark, sf0001), f"{tmp_path}/warehouse"
+    rate = (F.col("brl_per_usd") + 1).cast(raw.exchange_rates.schema["brl_per_usd"].dataType)
+    edited = raw.replace(br_orders=raw.br_orders.withColumn("order_status", F.lit("moved")), exchange_rates=raw.exchange_rates.withColumn("brl_per_usd", rate))
+    rebuild(spark, raw, path, 1, views="joined_")
+
+    def joined(*args, **kwargs):
+        raise AssertionError("joined again")
+
+    with monkeypatch.context() as m:
+        m.setattr(lines, "header_line_join", joined)
+        m.setattr(marts, "lines_at_sale", joined)
+        done = {r.relation for r in rebuild(spark, edited, path, 2, views="joined_").where("rebuilt AND changed").collect()}
+    assert done == {"order_lines", "fact_sales", "sales_by_segment"}
+    rebuild(spark, edited, f"{tmp_path}/full", 1, views="anew_")
+    for relation, columns in (("order_lines", lines.ORDER_LINE_COLUMNS), ("fact_sales", marts.FACT_COLUMNS), ("sales_by_segment", None)):
+        found, anew = spark.table(f"joined_{relation}"), spark.table(f"anew_{relation}")
+        assert rows(found) == rows(anew) and found.columns == (columns or anew.columns)
+
+
+def test_prices_that_no_rate_showed_yet_are_not_lost(spark, sf0001, tmp_path):
+    """While the only rate is 0 no revenue shows, so a new price changes no sale before there is another rate.  Rates are made up for the test."""
+    raw, path = RawTables(spark, sf0001), f"{tmp_path}/warehouse"
+    rate = lambda value: spark.createDataFrame([(dt.date(2000, 1, 1), Decimal(value))], raw.exchange_rates.schema)
+    hidden = raw.replace(exchange_rates=rate(0), br_orders=raw.br_orders.where("order_purchase_timestamp IS NOT NULL"))
+    price = (F.col("price") + 1).cast(raw.br_order_items.schema["price"].dataType)
+    dearer = hidden.replace(br_order_items=raw.br_order_items.withColumn("price", price))
+    rated = dearer.replace(exchange_rates=rate(5))
+    done = [{r.relation: (r.rebuilt, r.changed) for r in rebuild(spark, t, path, n, views="priced_").collect()} for n, t in enumerate((hidden, dearer, rated), start=1)]
+    assert done[1]["order_lines"] == (True, False) and done[1]["fact_sales"] == (False, False) and done[2]["fact_sales"] == (True, True)
+    rebuild(spark, rated, f"{tmp_path}/full", 1, views="priced_anew_")
+    assert rows(spark.table("priced_fact_sales")) == rows(spark.table("priced_anew_fact_sales"))
+
+
 def test_fingerprints_tell_rows_but_not_their_order(spark):
     df = lambda *r: spark.createDataFrame(r, "a string, b string")
     one = fingerprint(df(("x", None), ("y", "z"), ("y", "z")))
